@@ -79,15 +79,15 @@ def list_files(spark: SparkSession, path: str, limit: int = 1) -> list[str]:
     return out
 
 
-def read_head(spark: SparkSession, path: str, n: int = 256) -> str:
-    """First ``n`` bytes of one file, decoded as UTF-8 (used to sniff a file layout)."""
+def read_first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
+    """The first line of one file (at most ``limit`` bytes), decoded as UTF-8; used to sniff a layout."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
         buf = bytearray()
-        while len(buf) < n:
+        while len(buf) < limit:
             b = stream.read()
-            if b < 0:
+            if b < 0 or b == 10:
                 break
             buf.append(b)
         return bytes(buf).decode("utf-8", errors="replace")

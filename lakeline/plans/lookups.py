@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakeline.config import scratch_dir
 from lakeline.functions.json import (
     field_text,
-    invalid_reason,
     json_kind,
+    json_value,
     object_fields,
     other_fields,
     to_timestamp_text,
@@ -22,33 +22,44 @@ from lakeline.sources.files import load
 KNOWN_FIELDS = ["cep", "city", "state", "address", "fetched_at"]
 
 
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Every landing row with its parse outcome, in one projection over the body.
+
+    ``reason`` is null for a body that is one JSON object, else ``not_json`` or ``not_object``.
+    The typed record columns are null when the body is not an object.
+    """
+    v = payloads.withColumn("_v", json_value(F.col("body")))
+    f = v.withColumn("_f", F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
+    fields = F.col("_f")
+    return f.select(
+        "landing_key", "landed_at", "body",
+        F.when(F.col("_v").isNull(), F.lit("not_json"))
+         .when(fields.isNull(), F.lit("not_object")).alias("reason"),
+        field_text(fields, "cep").alias("postal_code"),
+        field_text(fields, "city").alias("city"),
+        field_text(fields, "state").alias("state"),
+        field_text(fields, "address").alias("address"),
+        to_timestamp_text(field_text(fields, "fetched_at")).alias("fetched_at"),
+        other_fields(fields, KNOWN_FIELDS).alias("other_fields"),
+    )
+
+
 def lookup_records(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     """One typed record per payload whose whole body is one JSON object (copies kept).
 
     postal_code, city, state and address are the decoded top-level strings cep, city, state and
     address; fetched_at is read from ISO text.  Every other field survives in ``other_fields``.
     """
-    f = object_fields(F.col("body"))
-    parsed = payloads.withColumn("_f", f).where(F.col("_f").isNotNull())
-    cols = [
-        F.col("landing_key"),
-        F.col("landed_at"),
-        field_text(F.col("_f"), "cep").alias("postal_code"),
-        field_text(F.col("_f"), "city").alias("city"),
-        field_text(F.col("_f"), "state").alias("state"),
-        field_text(F.col("_f"), "address").alias("address"),
-        to_timestamp_text(field_text(F.col("_f"), "fetched_at")).alias("fetched_at"),
-        other_fields(F.col("_f"), KNOWN_FIELDS).alias("other_fields"),
-    ]
+    cols = ["landing_key", "landed_at", "postal_code", "city", "state", "address", "fetched_at",
+            "other_fields"]
     if keep_body:
-        cols.append(F.col("body"))
-    return parsed.select(*cols)
+        cols.append("body")
+    return parse_payloads(payloads).where(F.col("reason").isNull()).select(*cols)
 
 
 def quarantined(payloads: DataFrame) -> DataFrame:
     """Payloads that are not one JSON object, with reason ``not_json`` or ``not_object``."""
-    return (payloads.withColumn("reason", invalid_reason(F.col("body")))
-            .where(F.col("reason").isNotNull())
+    return (parse_payloads(payloads).where(F.col("reason").isNotNull())
             .select("landing_key", "body", "landed_at", "reason"))
 
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakeline.config import scratch_dir
 from lakeline.functions.money import exact_total, mean_amount
 from lakeline.functions.time import month_of
 from lakeline.operators.topk import top_k
 from lakeline.plans.lookups import latest_lookups, lookup_records, postal_history
-from lakeline.sources.files import load
+from lakeline.sinks.writers import export_result
+from lakeline.sources.files import load, read_csv
 
 
 def sales_preview(sales: DataFrame, n: int = 10) -> DataFrame:
@@ -145,6 +148,18 @@ def report_top_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(load(spark, root, "shoppers"), load(spark, root, "purchases"))
 
 
+# Typed columns of an exported sales-by-product result.
+SALES_BY_PRODUCT_EXPORT_SCHEMA = "product string, n_sales bigint, total_amount double, avg_amount double"
+
+
+def export_report_result_job(spark: SparkSession, root: str, result_root: str | None = None,
+                             query_id: str = "sales_by_product") -> DataFrame:
+    """Export sales by product as headered CSV under ``result_root/query_id`` and read it back."""
+    target = export_result(sales_by_product(load(spark, root, "purchases")),
+                           result_root or scratch_dir(spark, "results"), query_id)
+    return read_csv(spark, target, StructType.fromDDL(SALES_BY_PRODUCT_EXPORT_SCHEMA))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------------
 
 SALES_BY_PRODUCT_SQL = """
