@@ -43,48 +43,40 @@ def _union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> Dat
 
 # ---- discovery ----------------------------------------------------------------------------------
 
-def _is_partition_dir(name: str) -> bool:
-    return "=" in name
-
-
-def _dataset_format(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    """(format, layout) of the first data file under ``path``, or None without data files.
+def _dataset_format(spark: SparkSession, path: str, sample_files: int = 20) -> tuple[str, str] | None:
+    """(format, layout) sniffed from the first data files under ``path``; None without data files.
 
     JSON layouts: ``array`` (a top-level array per file), ``lines`` (one object per line) or
-    ``document`` (one possibly multi-line document per file).
+    ``document`` (one possibly multi-line document per file).  Only file names and first lines are
+    read, on the driver.
     """
-    files = list_files(spark, path, limit=1)
+    files = list_files(spark, path, limit=sample_files)
     if not files:
         return None
     name = files[0].rsplit("/", 1)[-1].lower()
-    if name.endswith(".parquet") or ".parquet" in name:
+    if ".parquet" in name:
         return "parquet", ""
-    if name.endswith(".csv") or ".csv" in name:
+    if ".csv" in name:
         return "csv", ""
-    first = read_first_line(spark, files[0]).strip()
-    if first.startswith("["):
+    layouts = set()
+    for f in files:
+        first = read_first_line(spark, f).strip()
+        if first.startswith("["):
+            layouts.add("array")
+            continue
+        try:
+            json.loads(first)
+            layouts.add("lines")
+        except ValueError:
+            layouts.add("document")
+    if layouts == {"array"}:
         return "json", "array"
-    try:
-        json.loads(first)
-        return "json", "lines"
-    except ValueError:
-        return "json", "document"
-
-
-def _datasets(spark: SparkSession, root: str, depth: int = 3) -> list[str]:
-    """Dataset folders under ``root``: folders whose children are data files or partitions."""
-    out = []
-    for name in list_dirs(spark, root):
-        path = f"{root.rstrip('/')}/{name}"
-        children = list_dirs(spark, path)
-        plain = [c for c in children if not _is_partition_dir(c)]
-        direct_files = [f for f in list_files(spark, path, limit=50)
-                        if f.rsplit("/", 2)[-2] == name]
-        if plain and not direct_files and depth > 0:
-            out.extend(_datasets(spark, path, depth - 1))
-        else:
-            out.append(path)
-    return out
+    return "json", "document" if "document" in layouts else "lines"
+
+
+def _datasets(spark: SparkSession, root: str) -> list[str]:
+    """Dataset folders: the direct sub-folders of ``root``, each read recursively."""
+    return [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root)]
 
 
 def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines",

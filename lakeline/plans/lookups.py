@@ -233,3 +233,14 @@ FROM (SELECT body FROM lookup_payloads
       WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'), json_each(body)
 GROUP BY key
 """
+
+MISSED_HOURLY_FETCHES_SQL = f"""
+WITH recs AS (SELECT postal_code, fetched_at FROM ({LOOKUP_RECORDS_SQL})),
+code AS (SELECT postal_code FROM recs WHERE postal_code IS NOT NULL
+         GROUP BY postal_code ORDER BY count(*) DESC, postal_code LIMIT 1),
+hours AS (SELECT DISTINCT date_trunc('hour', fetched_at) AS hour_start FROM recs
+          WHERE postal_code = (SELECT postal_code FROM code) AND fetched_at IS NOT NULL),
+grid AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+         FROM hours)
+SELECT hour_start FROM grid EXCEPT SELECT hour_start FROM hours
+"""

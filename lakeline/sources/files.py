@@ -44,14 +44,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
               layout: str = "lines") -> DataFrame:
-    """Read JSON files: ``lines`` (one object per line) or ``array`` (one top-level array per file).
+    """Read JSON files: ``lines`` (one object per line), ``array`` (one top-level array per file) or
+    ``document`` (one JSON document per file, possibly spread over many lines).
 
     The layout is declared, never guessed: reading JSON Lines as multi-line JSON keeps only the
     first record of each file.
     """
-    if layout not in ("lines", "array"):
+    if layout not in ("lines", "array", "document"):
         raise ValueError(f"unknown JSON layout {layout!r}")
-    r = spark.read.option("recursiveFileLookup", "true").option("multiLine", str(layout == "array").lower())
+    r = spark.read.option("recursiveFileLookup", "true").option("multiLine", str(layout != "lines").lower())
     if schema is not None:
         r = r.schema(schema).option("mode", "FAILFAST")
     return r.json(path)

@@ -33,7 +33,7 @@ def file_stream(spark: SparkSession, source: Source, max_files_per_trigger: int
 
     Landing sources give ``landing_key, body, landed_at`` with one row per file.
     """
-    r = spark.readStream
+    r = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source.fmt == "csv":
@@ -42,7 +42,7 @@ def file_stream(spark: SparkSession, source: Source, max_files_per_trigger: int
         return (r.options(**CSV_TEXT_OPTIONS).option("enforceSchema", "false").option("mode", "FAILFAST")
                 .schema(source.schema).csv(source.path))
     if source.fmt == "json":
-        return (r.option("multiLine", str(source.layout == "array").lower()).option("mode", "FAILFAST")
+        return (r.option("multiLine", str(source.layout != "lines").lower()).option("mode", "FAILFAST")
                 .schema(source.schema).json(source.path))
     if source.fmt == "landing":
         return (r.text(source.path, wholetext=True)

@@ -1,0 +1,120 @@
+"""Consolidation runs over small raw folders: snapshots, history, failures and the run log."""
+
+import os
+from datetime import datetime
+
+from lakeline.plans import catalog, pipeline
+from lakeline.schemas import LOOKUPS, PURCHASES, RUN_LOG, SHOPPERS, default_sources, with_lineage
+from tests.test_readers_writers import HEADER, SHOPPER_OBJS, write
+
+T1, T2 = datetime(2025, 1, 1, 6), datetime(2025, 1, 1, 8, 0, 0, 5)
+
+
+def raw(tmp):
+    write(f"{tmp}/raw/purchases/d1", "a.csv", HEADER
+          + "1,1,p,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00\n"
+          + "1,1,p,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00\n"
+          + "2,9,q,,2024-02-29,00420001,f1,2024-03-01T00:00:00\n")
+    write(f"{tmp}/raw/shoppers", "e1.json", "[\n  " + ",\n  ".join(SHOPPER_OBJS) + "\n]\n")
+    write(f"{tmp}/raw/postal/a", "p1.json", '{"cep": "00420001", "city": "X", "fetched_at": "2024-01-01T00:00:00"}')
+    write(f"{tmp}/raw/postal/b", "p2.json", '{\n "cep": "00420001"\n}\n')
+    write(f"{tmp}/raw/postal/c", "p3.json", '{"cep": "00420001"')
+    write(f"{tmp}/raw/postal/d", "p4.json", '[1]')
+    return f"{tmp}/raw"
+
+
+def run(spark, tmp, ts, keep_history=False, sources=None):
+    return pipeline.consolidate(spark, "consolidate", sources or default_sources(raw(tmp)),
+                                f"{tmp}/out", f"{tmp}/out/run_log", ts, keep_history).collect()
+
+
+def test_full_run_counts_and_lineage(spark, tmp):
+    (row,) = run(spark, tmp, T1)
+    assert (row.sales_count, row.customers_count, row.postal_count, row.status) == (3, 2, 2, "SUCCESS")
+    p = spark.read.parquet(f"{tmp}/out/purchases")
+    assert {r.processed_at for r in p.select("processed_at").distinct().collect()} == {"2025-01-01T06:00:00.000000"}
+    assert {r.source for r in p.select("source").distinct().collect()} == {"purchases"}
+    assert p.where("postal_code = '00420001'").count() == 3
+    q = spark.read.parquet(f"{tmp}/out/quarantine/lookups").collect()
+    assert sorted(r.reason for r in q) == ["not_json", "not_object"]
+
+
+def test_second_run_replaces_or_keeps_history(spark, tmp):
+    run(spark, tmp, T1)
+    run(spark, tmp, T2)
+    parts = spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().count()
+    assert parts == 1
+    assert spark.read.parquet(f"{tmp}/out/run_log").count() == 2
+
+
+def test_keep_history_leaves_both_snapshots(spark, tmp):
+    run(spark, tmp, T1, keep_history=True)
+    run(spark, tmp, T2, keep_history=True)
+    counts = pipeline.snapshot_counts(spark, f"{tmp}/out", ["purchases", "shoppers", "lookups"]).collect()
+    assert len(counts) == 6
+    assert {r.n_rows for r in counts if r.table_name == "purchases"} == {3}
+
+
+def test_failed_source_keeps_old_snapshot(spark, tmp):
+    run(spark, tmp, T1)
+    cols = HEADER.strip().split(",")
+    write(f"{tmp}/raw/purchases/d2", "b.csv", ",".join(reversed(cols)) + "\n" + "x" * 3 + "\n")
+    srcs = default_sources(f"{tmp}/raw")
+    (row,) = pipeline.consolidate(spark, "consolidate", srcs, f"{tmp}/out", f"{tmp}/out/run_log", T2).collect()
+    assert (row.status, row.sales_count, row.customers_count) == ("PARTIAL", 0, 2)
+    p = spark.read.parquet(f"{tmp}/out/purchases")
+    assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
+    assert p.count() == 3
+    s = spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().collect()
+    assert [r.processed_at for r in s] == ["2025-01-01T08:00:00.000005"]
+
+
+def test_missing_and_empty_sources(spark, tmp):
+    raw(tmp)
+    srcs = default_sources(f"{tmp}/raw")
+    srcs[1] = srcs[1].__class__("shoppers", "json", f"{tmp}/nowhere", SHOPPERS, layout="array")
+    (row,) = pipeline.consolidate(spark, "c", srcs, f"{tmp}/out", f"{tmp}/out/log", T1).collect()
+    assert (row.customers_count, row.status) == (0, "SUCCESS")
+    empty = [s.__class__(s.name, s.fmt, f"{tmp}/none-{s.name}", s.schema, s.layout) for s in srcs]
+    assert pipeline.consolidate(spark, "c", empty, f"{tmp}/out2", f"{tmp}/out2/log", T1).count() == 0
+    assert not os.path.exists(f"{tmp}/out2/log")
+
+
+def test_register_is_idempotent_and_sync_adds_partitions(spark, tmp):
+    run(spark, tmp, T1, keep_history=True)
+    tables = {"consolidated_purchases": (f"{tmp}/out/purchases", with_lineage(PURCHASES), ["processed_at"]),
+              "consolidated_lookups": (f"{tmp}/out/lookups", with_lineage(LOOKUPS), ["processed_at"]),
+              "run_log": (f"{tmp}/out/run_log", RUN_LOG, [])}
+    db = "t_" + os.path.basename(tmp).replace("-", "_")
+    first = sorted(catalog.register(spark, db, tables).collect())
+    assert sorted(catalog.register(spark, db, tables).collect()) == first
+    assert dict(first) == {"consolidated_purchases": 3, "consolidated_lookups": 2, "run_log": 1}
+    run(spark, tmp, T2, keep_history=True)
+    synced = catalog.sync_partitions(spark, f"{db}.consolidated_purchases").collect()
+    assert sorted((r.processed_at, r.n_rows) for r in synced) == [
+        ("2025-01-01T06:00:00.000000", 3), ("2025-01-01T08:00:00.000005", 3)]
+    assert catalog.run_sql(spark, "SELECT count(*) AS n FROM consolidated_purchases", db).first().n == 6
+
+
+def test_evolve_adds_widens_and_reports_vanished(spark, tmp):
+    path = f"{tmp}/t"
+    spark.createDataFrame([(1, "a", "v1")], "n int, gone string, processed_at string") \
+        .write.partitionBy("processed_at").parquet(path)
+    db = "e_" + os.path.basename(tmp).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    catalog.register_table(spark, f"{db}.t", path, spark.read.parquet(path).schema, ["processed_at"])
+    spark.createDataFrame([(2**40, "x", "v2")], "n bigint, added string, processed_at string") \
+        .write.mode("append").partitionBy("processed_at").parquet(path)
+    got = {r.column: r.change for r in catalog.evolve(spark, f"{db}.t", path, ["processed_at"]).collect()}
+    assert got == {"n": "widened", "gone": "vanished", "added": "added"}
+    rows = sorted(spark.table(f"{db}.t").select("n").collect())
+    assert [r.n for r in rows] == [1, 2**40]
+
+
+def test_discover_reports_each_dataset(spark, tmp):
+    run(spark, tmp, T1)
+    got = catalog.discover(spark, f"{tmp}/raw").collect()
+    datasets = {(r.dataset, r.format) for r in got}
+    assert ("purchases", "csv") in datasets and ("shoppers", "json:array") in datasets
+    cols = {(r.dataset, r.column) for r in got}
+    assert ("postal", "cep") in cols
