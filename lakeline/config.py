@@ -79,20 +79,15 @@ def list_files(spark: SparkSession, path: str, limit: int = 1) -> list[str]:
     return out
 
 
-def read_first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
-    """The first line of one file (at most ``limit`` bytes), decoded as UTF-8; used to sniff a layout."""
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of one file, decoded as UTF-8; used to sniff a file layout."""
     fs, p = _fs(spark, path)
-    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        buf = bytearray()
-        while len(buf) < limit:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
-            buf.append(b)
-        return bytes(buf).decode("utf-8", errors="replace")
+        return reader.readLine() or ""
     finally:
-        stream.close()
+        reader.close()
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:

@@ -180,6 +180,39 @@ def approx_amount_quantiles_by_product(purchases: DataFrame, accuracy: int = 100
                                       for i, name in enumerate(["p50", "p90", "p99"])]))
 
 
+def repaired_postal_code(code):
+    """Eight-digit form of a delivery code: spaces and hyphens removed, lost leading zeros restored.
+
+    Null when what is left is not one to eight ASCII digits.
+    """
+    digits = F.regexp_replace(code, r"[ -]", "")
+    return F.when(digits.rlike(r"\A[0-9]{1,8}\z"), F.lpad(digits, 8, "0"))
+
+
+def sales_by_repaired_postal_code(purchases: DataFrame) -> DataFrame:
+    """Sales per repaired delivery code, with how many rows needed a repair; null for unusable codes."""
+    fixed = repaired_postal_code(F.col("postal_code"))
+    return (purchases.where(F.col("postal_code").isNotNull())
+            .groupBy(fixed.alias("postal_code")).agg(
+                F.count(F.lit(1)).alias("n_sales"),
+                F.count_if(fixed.isNull() | (fixed != F.col("postal_code"))).alias("n_repaired"),
+                exact_total(F.col("amount")).alias("total_amount")))
+
+
+def late_purchase_share_by_day(purchases: DataFrame) -> DataFrame:
+    """Per sale day: rows and revenue, and the part that arrived at or after midnight two days later.
+
+    Shows how far back a daily report must be recomputed when late files arrive.
+    """
+    late = F.col("received_at") >= F.date_add("sale_date", 2).cast("timestamp_ntz")
+    return (purchases.where(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.count_if(late).alias("n_late"),
+        exact_total(F.col("amount")).alias("revenue"),
+        F.sum(F.when(late, F.col("amount"))).cast("double").alias("late_revenue"))
+        .withColumn("late_share", F.col("n_late") / F.col("n_sales")))
+
+
 # ---- jobs over a table root -------------------------------------------------------------------
 
 def orphan_purchases_job(spark: SparkSession, root: str) -> DataFrame:
@@ -242,6 +275,14 @@ def dedupe_purchase_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return count_copies(load(spark, root, "purchases").select(*PURCHASE_COLUMNS))
 
 
+def sales_by_repaired_postal_code_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_by_repaired_postal_code(load(spark, root, "purchases"))
+
+
+def late_purchase_share_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_purchase_share_by_day(load(spark, root, "purchases"))
+
+
 def approx_distinct_customers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers_by_month(load(spark, root, "purchases"))
 
@@ -374,3 +415,22 @@ SELECT l.state AS lookup_state, l.city AS lookup_city, count(*) AS n_sales,
 FROM purchases p JOIN ({_LATEST_LOOKUP_SQL}) l ON p.postal_code = l.postal_code
 GROUP BY 1, 2
 """
+
+SALES_BY_REPAIRED_POSTAL_CODE_SQL = """
+SELECT fixed AS postal_code, count(*) AS n_sales,
+       count(*) FILTER (WHERE fixed IS NULL OR fixed <> postal_code) AS n_repaired,
+       CAST(sum(amount) AS DOUBLE) AS total_amount
+FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(postal_code, '[ -]', '', 'g'), '[0-9]{1,8}')
+                     THEN lpad(regexp_replace(postal_code, '[ -]', '', 'g'), 8, '0') END AS fixed
+      FROM purchases WHERE postal_code IS NOT NULL)
+GROUP BY fixed
+"""
+
+LATE_PURCHASE_SHARE_BY_DAY_SQL = """
+SELECT sale_date, count(*) AS n_sales, count(*) FILTER (WHERE late) AS n_late,
+       CAST(sum(amount) AS DOUBLE) AS revenue, CAST(sum(amount) FILTER (WHERE late) AS DOUBLE) AS late_revenue,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM (SELECT *, received_at >= CAST(sale_date + INTERVAL 2 DAY AS TIMESTAMP) AS late FROM purchases
+      WHERE sale_date IS NOT NULL)
+GROUP BY sale_date
+"""

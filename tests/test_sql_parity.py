@@ -31,6 +31,8 @@ CASES = [
     (sales.malformed_postal_codes_job, sales.MALFORMED_POSTAL_CODES_SQL),
     (sales.dedupe_purchase_rows_job, sales.DEDUPE_PURCHASE_ROWS_SQL),
     (sales.latest_purchase_per_sale_job, sales.LATEST_PURCHASE_PER_SALE_SQL),
+    (sales.sales_by_repaired_postal_code_job, sales.SALES_BY_REPAIRED_POSTAL_CODE_SQL),
+    (sales.late_purchase_share_by_day_job, sales.LATE_PURCHASE_SHARE_BY_DAY_SQL),
     (customers.customers_by_state_current_job, customers.CUSTOMERS_BY_STATE_CURRENT_SQL),
     (customers.signups_by_month_job, customers.SIGNUPS_BY_MONTH_SQL),
     (customers.upsert_current_shoppers_job, customers.CURRENT_SHOPPERS_SQL),
