@@ -19,6 +19,11 @@ def landing_key(prefix: str, ts: Column) -> Column:
     return F.concat(F.lit(prefix), F.date_format(ts, "yyyyMMdd_HHmmss"))
 
 
+def landing_label(prefix: str, ts) -> str:
+    """Python-side ``landing_key`` of one batch time, identical to the column form."""
+    return prefix + ts.strftime("%Y%m%d_%H%M%S")
+
+
 def month_of(d: Column) -> Column:
     """First day of the month, typed as a date (``trunc`` keeps the date type)."""
     return F.trunc(d, "month")

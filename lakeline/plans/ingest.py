@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeline.config import work_root
 from lakeline.functions.json import json_value, stamp_fields
-from lakeline.functions.time import iso_text
+from lakeline.functions.time import iso_text, landing_label
 from lakeline.sinks.writers import land_json
 from lakeline.sources.http import Response, fetch, utc_clock
 
@@ -43,17 +43,21 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def ingest_api(spark: SparkSession, requests: DataFrame, landing_path: str,
                transport_factory: Callable[[], Callable[[dict], Response]],
-               clock: Callable[[dict], datetime] = utc_clock, partitions: int | None = None) -> DataFrame:
+               clock: Callable[[dict], datetime] = utc_clock, partitions: int | None = None,
+               prefix: str = "postal_") -> DataFrame:
     """Fetch every request once, land good payloads as one-line JSON, return one outcome per request.
 
     ``requests`` needs ``request_id`` and ``url``; other columns are passed to the transport.
-    Returns ``request_id, url, status_code, error, landed``.  Fails before any request when the
-    landing location is missing.
+    Payloads land under ``landing_path/<prefix><yyyyMMdd_HHmmss>`` of the run's start; Spark names
+    the files, so two runs in the same second both keep their payloads.  Returns
+    ``request_id, url, status_code, error, landed``.  Fails before any request when the landing
+    location is missing.
     """
     if not landing_path:
         raise ValueError("a landing location is required before fetching")
     work_root(spark)
+    label = landing_label(prefix, utc_clock({}))
     responses = fetch(requests, transport_factory, clock, partitions).checkpoint(eager=True)
     outcomes = classify(responses)
-    land_json(outcomes.where(F.col("landed")), landing_path)
+    land_json(outcomes.where(F.col("landed")), f"{landing_path.rstrip('/')}/{label}")
     return outcomes.select("request_id", "url", "status_code", "error", "landed")

@@ -22,50 +22,56 @@ from lakeline.sources.files import load
 KNOWN_FIELDS = ["cep", "city", "state", "address", "fetched_at"]
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Every landing row with its parse outcome, in one projection over the body.
+def parse_payloads(payloads: DataFrame, with_other_fields: bool = True) -> DataFrame:
+    """Every landing row with its parse outcome; each body is parsed exactly once.
 
     ``reason`` is null for a body that is one JSON object, else ``not_json`` or ``not_object``.
-    The typed record columns are null when the body is not an object.
+    The typed record columns are null when the body is not an object.  The parse runs in one
+    projection and is expanded with ``inline``: filters on the outcome then stay above the
+    expansion instead of being pushed down as further copies of the parse.
     """
-    v = payloads.withColumn("_v", json_value(F.col("body")))
-    f = v.withColumn("_f", F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-    fields = F.col("_f")
-    return f.select(
-        "landing_key", "landed_at", "body",
-        F.when(F.col("_v").isNull(), F.lit("not_json"))
-         .when(fields.isNull(), F.lit("not_object")).alias("reason"),
+    v = json_value(F.col("body"))
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    parts = [
+        F.when(v.isNull(), F.lit("not_json")).when(fields.isNull(), F.lit("not_object")).alias("reason"),
         field_text(fields, "cep").alias("postal_code"),
         field_text(fields, "city").alias("city"),
         field_text(fields, "state").alias("state"),
         field_text(fields, "address").alias("address"),
         to_timestamp_text(field_text(fields, "fetched_at")).alias("fetched_at"),
-        other_fields(fields, KNOWN_FIELDS).alias("other_fields"),
-    )
+    ]
+    if with_other_fields:
+        parts.append(other_fields(fields, KNOWN_FIELDS).alias("other_fields"))
+    else:
+        parts.append(F.lit(None).cast("map<string,string>").alias("other_fields"))
+    keep = ["landing_key", "landed_at", "body"]
+    return (payloads.select(*keep, F.struct(*parts).alias("_parsed"))
+            .select(*keep, F.inline(F.array(F.col("_parsed")))))
 
 
-def lookup_records(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
+def lookup_records(payloads: DataFrame, keep_body: bool = False, with_other_fields: bool = True) -> DataFrame:
     """One typed record per payload whose whole body is one JSON object (copies kept).
 
     postal_code, city, state and address are the decoded top-level strings cep, city, state and
-    address; fetched_at is read from ISO text.  Every other field survives in ``other_fields``.
+    address; fetched_at is read from ISO text.  Every other field survives in ``other_fields``
+    (left null when ``with_other_fields`` is false, for jobs that do not need it).
     """
     cols = ["landing_key", "landed_at", "postal_code", "city", "state", "address", "fetched_at",
             "other_fields"]
     if keep_body:
         cols.append("body")
-    return parse_payloads(payloads).where(F.col("reason").isNull()).select(*cols)
+    return parse_payloads(payloads, with_other_fields).where(F.col("reason").isNull()).select(*cols)
 
 
 def quarantined(payloads: DataFrame) -> DataFrame:
     """Payloads that are not one JSON object, with reason ``not_json`` or ``not_object``."""
-    return (parse_payloads(payloads).where(F.col("reason").isNotNull())
+    return (parse_payloads(payloads, with_other_fields=False).where(F.col("reason").isNotNull())
             .select("landing_key", "body", "landed_at", "reason"))
 
 
 def postal_history(payloads: DataFrame) -> DataFrame:
     """Every stored lookup snapshot, newest first (nulls last)."""
-    return (lookup_records(payloads)
+    return (lookup_records(payloads, with_other_fields=False)
             .select("postal_code", "city", "state", "address", "fetched_at")
             .orderBy(F.col("fetched_at").desc_nulls_last()))
 
@@ -75,7 +81,8 @@ def latest_lookups(payloads: DataFrame) -> DataFrame:
 
     Newest is the greatest fetched_at (null lowest), then landing_key, then body text.
     """
-    recs = lookup_records(payloads, keep_body=True).where(F.col("postal_code").isNotNull())
+    recs = (lookup_records(payloads, keep_body=True, with_other_fields=False)
+            .where(F.col("postal_code").isNotNull()))
     best = latest_per_key(recs.select("postal_code", "fetched_at", "landing_key", "body",
                                       "city", "state", "address"),
                           ["postal_code"], ["fetched_at", "landing_key", "body"],
@@ -89,7 +96,7 @@ def address_changes(payloads: DataFrame) -> DataFrame:
     Snapshots are ordered by fetched_at, landing_key and body; exact copies count once.  The
     pairing is bucketed by fetch day, so an hourly-fetched code is spread over many tasks.
     """
-    recs = (lookup_records(payloads, keep_body=True)
+    recs = (lookup_records(payloads, keep_body=True, with_other_fields=False)
             .where(F.col("postal_code").isNotNull() & F.col("fetched_at").isNotNull())
             .select("postal_code", "fetched_at", "landing_key", "body", "address", "city", "state")
             .distinct())
@@ -111,17 +118,23 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(json_kind(F.col("value")))).alias("value_types")))
 
 
-def hourly_gaps(spark: SparkSession, payloads: DataFrame, postal_code: str) -> DataFrame:
+def snapshot_hours(payloads: DataFrame) -> DataFrame:
+    """``postal_code, hour_start, n``: lookup records per code and whole UTC hour of fetch time."""
+    return (lookup_records(payloads, with_other_fields=False)
+            .where(F.col("postal_code").isNotNull() & F.col("fetched_at").isNotNull())
+            .groupBy("postal_code", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def hourly_gaps(spark: SparkSession, hours: DataFrame, postal_code: str) -> DataFrame:
     """Whole UTC hours, between the first and last snapshot of ``postal_code``, with no snapshot.
 
-    The hour grid is generated with ``spark.range`` over the span (its size follows the time span,
-    not the data) and anti-joined with the hours that hold a snapshot.
+    ``hours`` is ``snapshot_hours``.  The hour grid is generated with ``spark.range`` over the span
+    (its size follows the time span, not the data) and anti-joined with the hours that hold a
+    snapshot.
     """
-    recs = (lookup_records(payloads).where((F.col("postal_code") == postal_code)
-                                           & F.col("fetched_at").isNotNull())
-            .select(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour_start")))
-    seen = recs.distinct()
-    span = recs.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    seen = hours.where(F.col("postal_code") == postal_code).select("hour_start")
+    span = seen.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
     if span is None or span["lo"] is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz")
     lo, hi = span["lo"], span["hi"]
@@ -133,7 +146,7 @@ def hourly_gaps(spark: SparkSession, payloads: DataFrame, postal_code: str) -> D
 
 def busiest_code(payloads: DataFrame) -> str | None:
     """The postal code with the most lookup records, ties to the smaller code."""
-    top = (lookup_records(payloads).where(F.col("postal_code").isNotNull())
+    top = (lookup_records(payloads, with_other_fields=False).where(F.col("postal_code").isNotNull())
            .groupBy("postal_code").count()
            .orderBy(F.col("count").desc(), F.col("postal_code").asc()).limit(1).first())
     return None if top is None else top["postal_code"]
@@ -174,7 +187,7 @@ def missed_hourly_fetches_job(spark: SparkSession, root: str, postal_code: str |
     code = postal_code or busiest_code(payloads)
     if code is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz")
-    return hourly_gaps(spark, payloads, code)
+    return hourly_gaps(spark, snapshot_hours(payloads), code)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------------------

@@ -62,7 +62,7 @@ def sales_with_location(sales: DataFrame, payloads: DataFrame, latest_only: bool
     By default every snapshot of the code pairs with the sale; ``latest_only`` first reduces the
     lookups to the newest snapshot per code.
     """
-    lookups = latest_lookups(payloads) if latest_only else lookup_records(payloads)
+    lookups = latest_lookups(payloads) if latest_only else lookup_records(payloads, with_other_fields=False)
     lk = lookups.where(F.col("postal_code").isNotNull()).select(
         "postal_code", F.col("city").alias("lookup_city"), F.col("state").alias("lookup_state"),
         F.col("address").alias("lookup_address"))

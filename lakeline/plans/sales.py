@@ -49,7 +49,7 @@ def idle_shoppers(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def postal_codes_to_fetch(purchases: DataFrame, payloads: DataFrame) -> DataFrame:
     """Delivery codes used in sales that no lookup covers yet: the next request list."""
-    looked_up = (lookup_records(payloads).select("postal_code")
+    looked_up = (lookup_records(payloads, with_other_fields=False).select("postal_code")
                  .where(F.col("postal_code").isNotNull()).distinct())
     return (purchases.where(F.col("postal_code").isNotNull())
             .groupBy("postal_code")

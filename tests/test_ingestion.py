@@ -50,13 +50,21 @@ def test_outcomes_and_landing(spark, tmp):
     assert all(out[i].error for i in out if not out[i].landed)
     assert "500" in out[2].error and "404" in out[7].error
     assert out[1].error is None
-    lines = spark.read.text(landing).collect()
+    lines = spark.read.option("recursiveFileLookup", "true").text(landing).collect()
     docs = sorted((json.loads(r.value) for r in lines), key=lambda d: len(d))
     assert docs == [{"fetched_at": "2024-05-06T07:08:09.000010"},
                     {"cep": "01001000", "city": "São Paulo", "state": "SP", "fetched_at": "2024-05-06T07:08:09.000010"}]
     assert any("São" in r.value for r in lines)
 
 
+def test_two_runs_in_one_second_both_land(spark, tmp):
+    landing = f"{tmp}/landing"
+    one = spark.createDataFrame([(5, "https://lookup.invalid/5")], "request_id bigint, url string")
+    ingest_api(spark, one, landing, CannedTransport, canned_clock)
+    ingest_api(spark, one, landing, CannedTransport, canned_clock)
+    assert spark.read.option("recursiveFileLookup", "true").text(landing).count() == 2
+
+
 def test_missing_landing_location_fails_before_fetching(spark):
     calls = []
 
