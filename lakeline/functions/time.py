@@ -24,6 +24,17 @@ def landing_label(prefix: str, ts) -> str:
     return prefix + ts.strftime("%Y%m%d_%H%M%S")
 
 
+def hour_of(ts: Column) -> Column:
+    """Start of the whole hour of a zone-less timestamp, computed without any time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """A zoned timestamp (an instant) as the zone-less UTC wall-clock time, whatever the session zone."""
+    epoch = F.lit("1970-01-01T00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+
+
 def month_of(d: Column) -> Column:
     """First day of the month, typed as a date (``trunc`` keeps the date type)."""
     return F.trunc(d, "month")

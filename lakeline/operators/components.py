@@ -3,8 +3,8 @@
 Two nodes are connected when they share a token (an e-mail, a phone number ...), directly or
 through a chain.  The links are kept as a bipartite node-token graph, so a token shared by many
 nodes costs one edge per node rather than all pairs.  Labels are propagated as minimum node ids
-(node -> token -> node), with a pointer-jumping step that lets long chains converge in a
-logarithmic number of rounds.  Each round's labels are checkpointed to cut the lineage.
+(node -> token -> node), and a pointer-jumping step (a node takes its label's label) shortens long
+chains.  Each round's labels are checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -25,20 +25,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     work_root(spark)
     edges = links.select("node", "token").where(F.col("token").isNotNull()).distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    # A label only ever decreases, so an unchanged sum of labels means no label changed.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         token_min = (edges.join(labels, "node")
                      .groupBy("token").agg(F.min("label").alias("tlabel")))
         hop = (edges.join(token_min, "token")
                .groupBy("node").agg(F.min("tlabel").alias("label")))
         jump = hop.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        new = (hop.join(jump, "label", "left")
-               .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = (hop.join(jump, "label", "left")
+                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+                  .checkpoint())
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return (nodes.select("node").distinct()

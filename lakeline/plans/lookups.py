@@ -14,6 +14,7 @@ from lakeline.functions.json import (
     other_fields,
     to_timestamp_text,
 )
+from lakeline.functions.time import hour_of
 from lakeline.operators.latest import latest_per_key
 from lakeline.operators.sequence import with_previous
 from lakeline.sources.files import load
@@ -122,7 +123,7 @@ def snapshot_hours(payloads: DataFrame) -> DataFrame:
     """``postal_code, hour_start, n``: lookup records per code and whole UTC hour of fetch time."""
     return (lookup_records(payloads, with_other_fields=False)
             .where(F.col("postal_code").isNotNull() & F.col("fetched_at").isNotNull())
-            .groupBy("postal_code", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour_start"))
+            .groupBy("postal_code", hour_of(F.col("fetched_at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -140,7 +141,8 @@ def hourly_gaps(spark: SparkSession, hours: DataFrame, postal_code: str) -> Data
     lo, hi = span["lo"], span["hi"]
     n_hours = int((hi - lo).total_seconds() // 3600) + 1
     grid = (spark.range(n_hours)
-            .select(F.timestamp_add("HOUR", F.col("id"), F.lit(lo)).alias("hour_start")))
+            .select(F.timestamp_add("HOUR", F.col("id"), F.lit(lo.isoformat()).cast("timestamp_ntz"))
+                    .alias("hour_start")))
     return grid.join(seen, "hour_start", "left_anti")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeline.functions.time import utc_wall_clock
 from lakeline.schemas import Source
 
 # CSV options that keep text exactly as written: no trimming, RFC 4180 quote escaping.
@@ -67,7 +68,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return df.select(
         F.col("_metadata.file_name").alias("landing_key"),
         F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.plans.ingest import classify
 from lakeline.plans.lookups import parse_payloads
+from lakeline.functions.time import utc_wall_clock
 from lakeline.schemas import PURCHASES, Source
 from lakeline.sinks.writers import tag_lineage
 from lakeline.sources.files import CSV_TEXT_OPTIONS
@@ -47,7 +48,7 @@ def file_stream(spark: SparkSession, source: Source, max_files_per_trigger: int
     if source.fmt == "landing":
         return (r.text(source.path, wholetext=True)
                 .select(F.col("_metadata.file_name").alias("landing_key"), F.col("value").alias("body"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")))
+                        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at")))
     if source.fmt == "parquet":
         return r.schema(source.schema).parquet(source.path)
     raise ValueError(f"unknown source format {source.fmt!r}")
@@ -120,13 +121,14 @@ def daily_revenue_stream(rows: DataFrame, out_path: str, checkpoint: str, latene
                          trigger: dict | None = None) -> StreamingQuery:
     """Daily count and revenue by sale date, emitted once a day is closed.
 
-    A day closes when the newest sale date seen passes its end plus ``lateness``; rows for a closed
-    day arrive too late and are dropped by the watermark, which bounds the state to open days.
+    The watermark trails the newest sale date seen by ``lateness``; a day closes (and is written)
+    once the watermark passes it, and rows for a closed day are dropped.  State is therefore
+    bounded to the open days.  The day key is the sale date itself, so no time zone enters.
     """
-    ev = rows.withColumn("_event", F.col("sale_date").cast("timestamp"))
-    agg = (ev.withWatermark("_event", lateness).groupBy(F.window("_event", "1 day").alias("day"))
+    ev = rows.withColumn("_day", F.col("sale_date").cast("timestamp"))
+    agg = (ev.withWatermark("_day", lateness).groupBy("_day")
            .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("_total")))
-    out = agg.select(F.to_date(F.col("day.start")).alias("sale_date"), "n_sales",
+    out = agg.select(F.to_date("_day").alias("sale_date"), "n_sales",
                      F.col("_total").cast("double").alias("revenue"))
     w = (out.writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -56,3 +56,21 @@ def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     got = as_rows(job(spark, sf_dir).collect())
     exp = as_rows(duck(sf_dir).execute(sql).fetchall())
     assert got == exp
+
+
+TIME_SENSITIVE = [c for c in CASES if c[0].__name__ in {
+    "report_monthly_sales_job", "missed_hourly_fetches_job", "run_schedule_gaps_job", "fetch_outcomes_by_day_job",
+    "report_postal_lookups_job", "lookup_address_changes_job", "purchase_file_arrivals_job",
+    "late_purchase_share_by_day_job", "shopper_version_history_job"}]
+
+
+@pytest.mark.parametrize("job,sql", TIME_SENSITIVE, ids=[c[0].__name__ for c in TIME_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, job, sql):
+    sf_dir = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = as_rows(job(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == as_rows(duck(sf_dir).execute(sql).fetchall())
