@@ -16,21 +16,20 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared work folder, taken from ``spark.checkpoint.dir``.
+    """Return the shared work folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    A local session without the setting gets a new temporary folder, which is also installed as
-    the checkpoint folder.  A cluster session without it is an error, because a machine-local
-    folder is not visible to other executors.
+    A local session without either gets a new temporary folder, installed as its checkpoint
+    folder.  A cluster session without one is an error, because a machine-local folder is not
+    visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running lakeline jobs")
         root = tempfile.mkdtemp(prefix="lakeline-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

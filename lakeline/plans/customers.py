@@ -116,7 +116,7 @@ def signups_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return signups_by_month(load(spark, root, "shoppers"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+# ---- result SQL (DuckDB) -----------------------------------------------------------------------
 
 CURRENT_SHOPPERS_SQL = """
 SELECT customer_id, name, email, phone, postal_code, city, state, signup_date, exported_at FROM (

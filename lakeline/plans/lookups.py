@@ -192,7 +192,7 @@ def missed_hourly_fetches_job(spark: SparkSession, root: str, postal_code: str |
     return hourly_gaps(spark, snapshot_hours(payloads), code)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+# ---- result SQL (DuckDB) -----------------------------------------------------------------------
 
 # Payload rows whose body is one JSON object, with the known fields extracted.
 LOOKUP_RECORDS_SQL = """

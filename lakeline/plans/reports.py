@@ -160,7 +160,7 @@ def export_report_result_job(spark: SparkSession, root: str, result_root: str |
     return read_csv(spark, target, StructType.fromDDL(SALES_BY_PRODUCT_EXPORT_SCHEMA))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+# ---- result SQL (DuckDB) -----------------------------------------------------------------------
 
 SALES_BY_PRODUCT_SQL = """
 SELECT product, count(*) AS n_sales, CAST(sum(amount) AS DOUBLE) AS total_amount,

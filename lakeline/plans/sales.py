@@ -291,7 +291,7 @@ def approx_amount_quantiles_by_product_job(spark: SparkSession, root: str) -> Da
     return approx_amount_quantiles_by_product(load(spark, root, "purchases"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+# ---- result SQL (DuckDB) -----------------------------------------------------------------------
 
 _LOOKUP_CODES_SQL = """
 SELECT DISTINCT json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.cep') AS postal_code FROM lookup_payloads

@@ -3,7 +3,7 @@
 import os
 from datetime import datetime
 
-from lakeline.plans import catalog, pipeline
+from lakeline.plans import catalog, consolidation
 from lakeline.schemas import LOOKUPS, PURCHASES, RUN_LOG, SHOPPERS, default_sources, with_lineage
 from tests.test_readers_writers import HEADER, SHOPPER_OBJS, write
 
@@ -11,6 +11,7 @@ T1, T2 = datetime(2025, 1, 1, 6), datetime(2025, 1, 1, 8, 0, 0, 5)
 
 
 def raw(tmp):
+    # Made-up raw files for the test; p3 is deliberately truncated and p4 is an array.
     write(f"{tmp}/raw/purchases/d1", "a.csv", HEADER
           + "1,1,p,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00\n"
           + "1,1,p,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00\n"
@@ -24,7 +25,7 @@ def raw(tmp):
 
 
 def run(spark, tmp, ts, keep_history=False, sources=None):
-    return pipeline.consolidate(spark, "consolidate", sources or default_sources(raw(tmp)),
+    return consolidation.consolidate(spark, "consolidate", sources or default_sources(raw(tmp)),
                                 f"{tmp}/out", f"{tmp}/out/run_log", ts, keep_history).collect()
 
 
@@ -50,7 +51,7 @@ def test_second_run_replaces_or_keeps_history(spark, tmp):
 def test_keep_history_leaves_both_snapshots(spark, tmp):
     run(spark, tmp, T1, keep_history=True)
     run(spark, tmp, T2, keep_history=True)
-    counts = pipeline.snapshot_counts(spark, f"{tmp}/out", ["purchases", "shoppers", "lookups"]).collect()
+    counts = consolidation.snapshot_counts(spark, f"{tmp}/out", ["purchases", "shoppers", "lookups"]).collect()
     assert len(counts) == 6
     assert {r.n_rows for r in counts if r.table_name == "purchases"} == {3}
 
@@ -58,9 +59,10 @@ def test_keep_history_leaves_both_snapshots(spark, tmp):
 def test_failed_source_keeps_old_snapshot(spark, tmp):
     run(spark, tmp, T1)
     cols = HEADER.strip().split(",")
+    # A made-up file whose header lists the columns in another order.
     write(f"{tmp}/raw/purchases/d2", "b.csv", ",".join(reversed(cols)) + "\n" + "x" * 3 + "\n")
     srcs = default_sources(f"{tmp}/raw")
-    (row,) = pipeline.consolidate(spark, "consolidate", srcs, f"{tmp}/out", f"{tmp}/out/run_log", T2).collect()
+    (row,) = consolidation.consolidate(spark, "consolidate", srcs, f"{tmp}/out", f"{tmp}/out/run_log", T2).collect()
     assert (row.status, row.sales_count, row.customers_count) == ("PARTIAL", 0, 2)
     p = spark.read.parquet(f"{tmp}/out/purchases")
     assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
@@ -73,10 +75,10 @@ def test_missing_and_empty_sources(spark, tmp):
     raw(tmp)
     srcs = default_sources(f"{tmp}/raw")
     srcs[1] = srcs[1].__class__("shoppers", "json", f"{tmp}/nowhere", SHOPPERS, layout="array")
-    (row,) = pipeline.consolidate(spark, "c", srcs, f"{tmp}/out", f"{tmp}/out/log", T1).collect()
+    (row,) = consolidation.consolidate(spark, "c", srcs, f"{tmp}/out", f"{tmp}/out/log", T1).collect()
     assert (row.customers_count, row.status) == (0, "SUCCESS")
     empty = [s.__class__(s.name, s.fmt, f"{tmp}/none-{s.name}", s.schema, s.layout) for s in srcs]
-    assert pipeline.consolidate(spark, "c", empty, f"{tmp}/out2", f"{tmp}/out2/log", T1).count() == 0
+    assert consolidation.consolidate(spark, "c", empty, f"{tmp}/out2", f"{tmp}/out2/log", T1).count() == 0
     assert not os.path.exists(f"{tmp}/out2/log")
 
 

@@ -20,6 +20,7 @@ def write(path, name, text):
 
 
 def test_csv_keeps_codes_and_text(spark, tmp):
+    # Made-up rows: a zero-padded code and product text with spaces, a tab and a decomposed accent.
     write(f"{tmp}/day1", "a.csv", HEADER + '1,7," Cafe\\u0301\tX ",10.50,2024-01-31,00420001,f1,2024-02-01T00:00:00.000001\n'
           .replace("\\u0301", "́") + "2,,,,,,f1,2024-02-01T00:00:00\n")
     rows = sorted(read_csv(spark, tmp, PURCHASES).collect())
@@ -38,6 +39,7 @@ def test_csv_reordered_header_fails(spark, tmp):
 
 
 def test_csv_bad_number_fails(spark, tmp):
+    # Made-up file with a deliberately unparseable amount.
     write(tmp, "a.csv", HEADER + "1,7,p,abc,2024-01-01,00000001,f,2024-01-01T00:00:00\n")
     with pytest.raises(Exception):
         read_csv(spark, tmp, PURCHASES).collect()

@@ -1,4 +1,4 @@
-"""Each job over the given tables equals its reference SQL evaluated by DuckDB."""
+"""Each job over the given tables equals its result SQL evaluated by DuckDB."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_matches_result_sql(spark, data_dir, scale, job, sql):
     sf_dir = f"{data_dir}/{scale}"
     got = as_rows(job(spark, sf_dir).collect())
     exp = as_rows(duck(sf_dir).execute(sql).fetchall())
