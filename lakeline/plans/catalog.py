@@ -43,14 +43,14 @@ def _union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> Dat
 
 # ---- discovery ----------------------------------------------------------------------------------
 
-def _dataset_format(spark: SparkSession, path: str, sample_files: int = 20) -> tuple[str, str] | None:
+def _dataset_format(spark: SparkSession, path: str, sample_files: int | None = 32) -> tuple[str, str] | None:
     """(format, layout) sniffed from the first data files under ``path``; None without data files.
 
     JSON layouts: ``array`` (a top-level array per file), ``lines`` (one object per line) or
     ``document`` (one possibly multi-line document per file).  Only file names and first lines are
     read, on the driver.
     """
-    files = list_files(spark, path, limit=sample_files)
+    files = list_files(spark, path, limit=sample_files or 32)
     if not files:
         return None
     name = files[0].rsplit("/", 1)[-1].lower()
@@ -80,29 +80,34 @@ def _datasets(spark: SparkSession, root: str) -> list[str]:
 
 
 def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines",
-                 sampling_ratio: float = 1.0) -> StructType:
-    """Schema inferred by Spark's distributed readers (Parquet footers are merged)."""
+                 sample_files: int | None = 32) -> StructType:
+    """Schema inferred by Spark's readers.
+
+    Text formats are inferred from up to ``sample_files`` files of the dataset (``None`` reads all),
+    so discovery costs the same on a day of data as on years of it.  Parquet merges the footers of
+    every file, which reads metadata only.
+    """
     if fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(path).schema
+    paths = list_files(spark, path, limit=sample_files) if sample_files else [path]
     if fmt == "csv":
-        return (spark.read.options(header="true", inferSchema="true", samplingRatio=str(sampling_ratio),
-                                   recursiveFileLookup="true").csv(path).schema)
+        return (spark.read.options(header="true", inferSchema="true", recursiveFileLookup="true")
+                .csv(paths).schema)
     return (spark.read.option("multiLine", str(layout in ("array", "document")).lower())
-            .option("inferTimestamp", "true")
-            .option("samplingRatio", str(sampling_ratio)).option("recursiveFileLookup", "true")
-            .json(path).schema)
+            .option("inferTimestamp", "true").option("recursiveFileLookup", "true")
+            .json(paths).schema)
 
 
-def discover(spark: SparkSession, root: str, sampling_ratio: float = 1.0) -> DataFrame:
+def discover(spark: SparkSession, root: str, sample_files: int | None = 32) -> DataFrame:
     """One row per dataset column under ``root``: ``dataset, format, column, type``."""
     rows = []
     base = root.rstrip("/")
     for path in _datasets(spark, base):
-        kind = _dataset_format(spark, path)
+        kind = _dataset_format(spark, path, sample_files)
         if kind is None:
             continue
         fmt, layout = kind
-        schema = infer_schema(spark, path, fmt, layout, sampling_ratio)
+        schema = infer_schema(spark, path, fmt, layout, sample_files)
         rel = path[len(base) + 1:]
         label = f"{fmt}:{layout}" if layout else fmt
         rows.extend((rel, label, f.name, f.dataType.simpleString()) for f in schema.fields)
@@ -111,9 +116,30 @@ def discover(spark: SparkSession, root: str, sampling_ratio: float = 1.0) -> Dat
 
 # ---- registration -------------------------------------------------------------------------------
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a registered table, or None when the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return None if row is None else row[1]
+
+
+def _same_path(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.replace("file:///", "/").replace("file:/", "/").rstrip("/")
+    return norm(a) == norm(b)
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
                    partition_by: list[str] | None = None) -> None:
-    """Create an external Parquet table over ``path`` if absent and pick up its partitions."""
+    """Create an external Parquet table over ``path`` and pick up its partitions.
+
+    Registering the same table at the same path again changes nothing; at another path, the
+    table is re-pointed (dropping an external table removes only its catalog entry).
+    """
+    current = table_location(spark, name)
+    if current is not None and not _same_path(current, path):
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{path}'")
@@ -216,7 +242,7 @@ def evolve(spark: SparkSession, table: str, path: str, partition_cols: list[str]
             rows.append((f.name, None, f.dataType.simpleString(), "added"))
     if widened:
         data_cols = [(f.name, widened.get(f.name, f.dataType)) for f in old.fields if f.name not in parts]
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+        location = table_location(spark, table)
         spark.sql(f"DROP TABLE {table}")
         schema = StructType.fromJson({"type": "struct", "fields": [
             {"name": n, "type": t.jsonValue(), "nullable": True, "metadata": {}} for n, t in data_cols]

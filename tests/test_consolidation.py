@@ -120,3 +120,12 @@ def test_discover_reports_each_dataset(spark, tmp):
     assert ("purchases", "csv") in datasets and ("shoppers", "json:array") in datasets
     cols = {(r.dataset, r.column) for r in got}
     assert ("postal", "cep") in cols
+
+
+def test_register_at_new_location_repoints_table(spark, tmp):
+    db = "r_" + os.path.basename(tmp).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    for name, n in (("a", 1), ("b", 3)):
+        spark.range(n).write.parquet(f"{tmp}/{name}")
+        catalog.register_table(spark, f"{db}.t", f"{tmp}/{name}", spark.read.parquet(f"{tmp}/{name}").schema)
+        assert spark.table(f"{db}.t").count() == n
