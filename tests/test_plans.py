@@ -31,3 +31,17 @@ def test_top_k_is_take_ordered(spark, data_dir):
 def test_hot_key_aggregates_partially(spark, data_dir):
     text = plan(sales.sales_by_state_job(spark, f"{data_dir}/sf0.001"))
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_snapshot_write_needs_no_shuffle(spark, tmp):
+    from datetime import datetime
+
+    from lakeline.schemas import PURCHASES
+    from lakeline.sinks.writers import tag_lineage
+    from lakeline.sources.files import read_csv
+    from tests.test_readers_writers import HEADER, write
+
+    write(tmp, "a.csv", HEADER + "1,1,p,1.00,2024-01-01,00000001,f,2024-01-01T00:00:00\n")
+    tagged = tag_lineage(read_csv(spark, tmp, PURCHASES), "purchases", datetime(2025, 1, 1))
+    text = plan(tagged)
+    assert "Exchange" not in text and "processed_at" in text
