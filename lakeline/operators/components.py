@@ -23,25 +23,32 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 6
     """
     spark = nodes.sparkSession
     work_root(spark)
-    edges = links.select("node", "token").where(F.col("token").isNotNull()).distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    # A label only ever decreases, so an unchanged sum of labels means no label changed.
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        token_min = (edges.join(labels, "node")
-                     .groupBy("token").agg(F.min("label").alias("tlabel")))
-        hop = (edges.join(token_min, "token")
-               .groupBy("node").agg(F.min("tlabel").alias("label")))
-        jump = hop.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        labels = (hop.join(jump, "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-                  .checkpoint())
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # The edge list has a short lineage (one scan and a distinct), so it is cached, not written.
+    edges = links.select("node", "token").where(F.col("token").isNotNull()).distinct().persist()
+    labels = None
+    total = None
+    try:
+        for _ in range(max_rounds):
+            if labels is None:  # every node starts as its own label
+                token_min = edges.groupBy("token").agg(F.min("node").alias("tlabel"))
+            else:
+                token_min = (edges.join(labels, "node")
+                             .groupBy("token").agg(F.min("label").alias("tlabel")))
+            hop = (edges.join(token_min, "token")
+                   .groupBy("node").agg(F.min("tlabel").alias("label")))
+            jump = hop.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+            labels = (hop.join(jump, "label", "left")
+                      .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+                      .checkpoint())
+            # A label only ever decreases, so an unchanged sum of labels means no label changed.
+            new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+            if new_total == total:
+                break
+            total = new_total
+        else:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    finally:
+        edges.unpersist()
     return (nodes.select("node").distinct()
             .join(labels, "node", "left")
             .select("node", F.coalesce("label", "node").alias("component")))
