@@ -44,11 +44,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (metadata only), skipping hidden ones."""
     fs, p = _fs(spark, path)

@@ -35,15 +35,6 @@ def object_fields(body: Column) -> Column:
     return F.try_variant_get(json_value(body), "$", "map<string,variant>")
 
 
-def invalid_reason(body: Column) -> Column:
-    """``not_json``, ``not_object`` or null (the body is one JSON object)."""
-    v = json_value(body)
-    return (
-        F.when(v.isNull(), F.lit("not_json"))
-        .when(F.try_variant_get(v, "$", "map<string,variant>").isNull(), F.lit("not_object"))
-    )
-
-
 def field_text(fields: Column, key: str) -> Column:
     """A top-level field as decoded text; null when absent or JSON null."""
     return F.try_variant_get(fields[key], "$", "string")

@@ -81,3 +81,22 @@ def test_latest_lookup_ignores_late_older_snapshot(spark, tmp):
         latest_lookup_stream(file_stream(spark, src), out, ckpt)
     got = {r.postal_code: (r.city, r.n_snapshots) for r in spark.read.parquet(out).collect()}
     assert got == {"1": ("new", 2), "2": ("x", 1)}
+
+
+def test_api_stream_lands_each_good_payload_once(spark, tmp):
+    from lakeline.streaming.jobs import api_ingestion_stream
+    from tests.test_ingestion import ANSWERS, CannedTransport, canned_clock
+
+    schema = "request_id bigint, url string"
+    src = Source("requests", "parquet", f"{tmp}/in", spark.createDataFrame([], schema).schema)
+    ids = sorted(ANSWERS)
+    for i, part in enumerate((ids[:3], ids[3:], [])):
+        if part:
+            spark.createDataFrame([(r, f"https://lookup.invalid/{r}") for r in part], schema) \
+                .write.mode("append").parquet(f"{tmp}/in/{i}")
+        api_ingestion_stream(file_stream(spark, src, max_files_per_trigger=1), f"{tmp}/landing",
+                             f"{tmp}/outcomes", f"{tmp}/ckpt", CannedTransport, canned_clock)
+    out = spark.read.parquet(f"{tmp}/outcomes").collect()
+    assert sorted(r.request_id for r in out) == ids
+    assert {r.request_id for r in out if r.landed} == {1, 5}
+    assert spark.read.option("recursiveFileLookup", "true").text(f"{tmp}/landing").count() == 2
