@@ -24,6 +24,17 @@ def fetch_outcomes_by_day(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("n_transport_error"))
 
 
+def fetch_success_by_hour(responses: DataFrame) -> DataFrame:
+    """Requests and outcomes per hour of day (0-23) of requested_at, to pick the fetch schedule."""
+    ok = succeeded(F.col("status"), F.col("body"))
+    return (responses.groupBy(F.hour("requested_at").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(ok).alias("n_success"),
+        F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("n_http_error"),
+        F.count_if(F.col("status").isNull()).alias("n_transport_error"))
+        .withColumn("success_rate", F.col("n_success") / F.col("n_requests")))
+
+
 def fetch_retry_candidates(responses: DataFrame) -> DataFrame:
     """Codes whose latest request (by requested_at, then request_id) failed.
 
@@ -44,6 +55,10 @@ def fetch_outcomes_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return fetch_outcomes_by_day(load(spark, root, "fetch_responses"))
 
 
+def fetch_success_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_success_by_hour(load(spark, root, "fetch_responses"))
+
+
 def fetch_retry_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     return fetch_retry_candidates(load(spark, root, "fetch_responses"))
 
@@ -68,3 +83,12 @@ SELECT postal_code, request_id AS last_request_id, requested_at AS last_requeste
   FROM fetch_responses)
 WHERE rn = 1 AND NOT ok
 """
+
+FETCH_SUCCESS_BY_HOUR_SQL = f"""
+SELECT hour(requested_at) AS hour_of_day, count(*) AS n_requests,
+       count(*) FILTER (WHERE {_OK_SQL}) AS n_success,
+       count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS n_http_error,
+       count(*) FILTER (WHERE status IS NULL) AS n_transport_error,
+       count(*) FILTER (WHERE {_OK_SQL}) / count(*) AS success_rate
+FROM fetch_responses GROUP BY 1
+"""

@@ -91,6 +91,22 @@ def latest_lookups(payloads: DataFrame) -> DataFrame:
     return best.select("postal_code", "city", "state", "address", "fetched_at", "n_snapshots")
 
 
+def lookup_freshness(payloads: DataFrame, max_age_days: int = 30, as_of=None) -> DataFrame:
+    """Age of each code's newest snapshot at ``as_of`` and whether it needs a new fetch.
+
+    ``as_of`` defaults to the newest fetch time in the payloads (one scalar).  A code is stale when
+    its newest snapshot is older than ``max_age_days`` or has no readable fetch time.
+    """
+    latest = latest_lookups(payloads)
+    if as_of is None:
+        as_of = latest.agg(F.max("fetched_at")).first()[0]
+    ref = F.lit(as_of.isoformat() if as_of is not None else None).cast("timestamp_ntz")
+    age = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), ref) / 3.6e9
+    return latest.select(
+        "postal_code", "fetched_at", age.alias("age_hours"),
+        (F.col("fetched_at").isNull() | (age > max_age_days * 24)).alias("is_stale"))
+
+
 def address_changes(payloads: DataFrame) -> DataFrame:
     """Consecutive snapshots of a code whose (address, city, state) differ, nulls equal.
 
@@ -179,6 +195,10 @@ def lookup_address_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return address_changes(load(spark, root, "lookup_payloads"))
 
 
+def lookup_freshness_by_code_job(spark: SparkSession, root: str) -> DataFrame:
+    return lookup_freshness(load(spark, root, "lookup_payloads"))
+
+
 def lookup_payload_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return payload_fields(load(spark, root, "lookup_payloads"))
 
@@ -259,3 +279,11 @@ grid AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVA
          FROM hours)
 SELECT hour_start FROM grid EXCEPT SELECT hour_start FROM hours
 """
+
+LOOKUP_FRESHNESS_SQL = f"""
+WITH latest AS ({LATEST_LOOKUPS_SQL}),
+ref AS (SELECT max(fetched_at) AS as_of FROM latest)
+SELECT postal_code, fetched_at, (epoch_us(as_of) - epoch_us(fetched_at)) / 3.6e9 AS age_hours,
+       fetched_at IS NULL OR (epoch_us(as_of) - epoch_us(fetched_at)) / 3.6e9 > 720 AS is_stale
+FROM latest, ref
+"""

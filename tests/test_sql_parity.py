@@ -46,6 +46,8 @@ CASES = [
     (runs.run_schedule_gaps_job, runs.RUN_SCHEDULE_GAPS_SQL),
     (fetches.fetch_outcomes_by_day_job, fetches.FETCH_OUTCOMES_BY_DAY_SQL),
     (fetches.fetch_retry_candidates_job, fetches.FETCH_RETRY_CANDIDATES_SQL),
+    (fetches.fetch_success_by_hour_job, fetches.FETCH_SUCCESS_BY_HOUR_SQL),
+    (lookups.lookup_freshness_by_code_job, lookups.LOOKUP_FRESHNESS_SQL),
 ]
 
 
