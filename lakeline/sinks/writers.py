@@ -40,16 +40,23 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str, keep_history:
     """Write a processed snapshot partitioned by ``processed_at`` and return its row count.
 
     The rows are first written to a staging folder of this run, which fully reads and checks the
-    source; only then is the table replaced.  A source that fails mid-read therefore leaves the
+    source; only then is the table replaced.  In history mode without a row split, Spark's dynamic
+    partition overwrite gives the same protection in a single pass.  A source that fails mid-read therefore leaves the
     previous snapshot intact.  By default the table is overwritten as a whole (one current
     snapshot); with ``keep_history`` only the run's own partition is replaced and earlier snapshots
     stay.  ``keep`` selects the staged rows that form the table (the count covers only those) and
     ``columns`` its columns; ``on_staged`` receives the staged rows, for example to divert the
     others.  The count is observed during the staging write, not by a separate scan.
     """
-    staging = scratch_dir(spark, "staging")
     obs = Observation()
     counted = F.count_if(keep) if keep is not None else F.count(F.lit(1))
+    if keep_history and keep is None and on_staged is None and columns is None:
+        # Dynamic partition overwrite stages the output itself and swaps in the run's partition at
+        # job commit, so a failed read leaves every earlier partition intact: one pass suffices.
+        (df.observe(obs, counted.alias("n")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("processed_at").parquet(path))
+        return int(obs.get["n"] or 0)
+    staging = scratch_dir(spark, "staging")
     try:
         df.observe(obs, counted.alias("n")).write.mode("overwrite").parquet(staging)
         n = int(obs.get["n"] or 0)

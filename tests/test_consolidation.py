@@ -129,3 +129,17 @@ def test_register_at_new_location_repoints_table(spark, tmp):
         spark.range(n).write.parquet(f"{tmp}/{name}")
         catalog.register_table(spark, f"{db}.t", f"{tmp}/{name}", spark.read.parquet(f"{tmp}/{name}").schema)
         assert spark.table(f"{db}.t").count() == n
+
+
+def test_failed_source_in_history_mode_adds_no_partition(spark, tmp):
+    run(spark, tmp, T1, keep_history=True)
+    cols = HEADER.strip().split(",")
+    # A made-up file whose header lists the columns in another order.
+    write(f"{tmp}/raw/purchases/d2", "b.csv", ",".join(reversed(cols)) + "\n" + "x" * 3 + "\n")
+    (row,) = consolidation.consolidate(spark, "c", default_sources(f"{tmp}/raw"), f"{tmp}/out",
+                                       f"{tmp}/out/run_log", T2, keep_history=True).collect()
+    assert (row.status, row.sales_count) == ("PARTIAL", 0)
+    p = spark.read.parquet(f"{tmp}/out/purchases")
+    assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
+    assert p.count() == 3
+    assert spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().count() == 2
