@@ -183,10 +183,6 @@ def quarantine_bad_lookup_payloads_job(spark: SparkSession, root: str, out: str
     return spark.read.parquet(target)
 
 
-def report_postal_lookups_job(spark: SparkSession, root: str) -> DataFrame:
-    return postal_history(load(spark, root, "lookup_payloads"))
-
-
 def latest_lookup_per_code_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_lookups(load(spark, root, "lookup_payloads"))
 
