@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from lakeline.config import scratch_dir
 from lakeline.functions.money import exact_total, mean_amount
 from lakeline.functions.time import month_of
+from lakeline.operators.skew import skew_aware_join
 from lakeline.operators.topk import top_k
 from lakeline.plans.lookups import latest_lookups, lookup_records, postal_history
 from lakeline.sinks.writers import export_result
@@ -44,7 +45,7 @@ def sales_with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each sale with every customer record of its id; unmatched sales kept; newest first."""
     c = customers.select("customer_id", F.col("name").alias("customer_name"),
                          F.col("email").alias("customer_email"), "city", "state")
-    return (sales.join(c, "customer_id", "left")
+    return (skew_aware_join(sales, c, "customer_id", "left")
             .select("sale_id", "product", "amount", "sale_date", "customer_name", "customer_email",
                     "city", "state")
             .orderBy(F.col("sale_date").desc_nulls_last()))

@@ -16,6 +16,7 @@ from lakeline.functions.money import exact_total, mean_amount
 from lakeline.functions.time import month_of
 from lakeline.operators.dedupe import count_copies
 from lakeline.operators.latest import latest_per_key
+from lakeline.operators.skew import skew_aware_join
 from lakeline.operators.topk import top_k
 from lakeline.plans.customers import current_shoppers, identities
 from lakeline.plans.lookups import latest_lookups, lookup_records
@@ -123,7 +124,7 @@ def sales_with_current_customers(purchases: DataFrame, shoppers: DataFrame) -> D
     current = current_shoppers(shoppers).select(
         "customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"),
         "city", "state")
-    return (purchases.join(current, "customer_id", "left")
+    return (skew_aware_join(purchases, current, "customer_id", "left")
             .select("sale_id", "product", "amount", "sale_date", "customer_name", "customer_email",
                     "city", "state"))
 

@@ -128,3 +128,17 @@ def test_quantiles_are_group_values_within_rank_bounds(spark):
         ranks = [i + 1 for i, a in enumerate(srt) if a == v]
         assert min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
     assert got["empty"].n == 0 and got["empty"].p50 is None
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from lakeline.operators.skew import skew_aware_join
+
+    rng = random.Random(5)
+    left = [(rng.choice([1] * 30 + [2, 3, 4, None]), i) for i in range(300)]
+    right = [(1, "a"), (1, "b"), (2, "c"), (5, "d"), (None, "e")]
+    ldf = spark.createDataFrame(left, "k bigint, v bigint")
+    rdf = spark.createDataFrame(right, "k bigint, w string")
+    for how in ("inner", "left"):
+        got = sorted(skew_aware_join(ldf, rdf, "k", how, fraction=0.05, buckets=8).collect(), key=str)
+        exp = sorted(ldf.join(rdf, "k", how).collect(), key=str)
+        assert got == exp
