@@ -24,9 +24,13 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> DataFrame:
 
 def skew_aware_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
                     fraction: float = 0.01, buckets: int = 64) -> DataFrame:
-    """``left.join(right, key, how)`` for ``inner`` or ``left`` joins, with hot left keys salted."""
-    if how not in ("inner", "left"):
-        raise ValueError("skew_aware_join supports inner and left joins")
+    """``left.join(right, key, how)`` with hot left keys salted.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins whose result rows each come
+    from one left row, so salting the left side and replicating the right side is exact.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("skew_aware_join supports inner, left, left_semi and left_anti joins")
     hot = F.broadcast(hot_keys(left, key, fraction))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)).cast("int")
     left_hot = left.join(hot, key, "left_semi").withColumn("_salt", salt)

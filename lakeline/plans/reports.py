@@ -67,7 +67,7 @@ def sales_with_location(sales: DataFrame, payloads: DataFrame, latest_only: bool
     lk = lookups.where(F.col("postal_code").isNotNull()).select(
         "postal_code", F.col("city").alias("lookup_city"), F.col("state").alias("lookup_state"),
         F.col("address").alias("lookup_address"))
-    return (sales.where(F.col("postal_code").isNotNull()).join(lk, "postal_code")
+    return (skew_aware_join(sales.where(F.col("postal_code").isNotNull()), lk, "postal_code")
             .select("product", "amount", "sale_date", "lookup_city", "lookup_state", "lookup_address"))
 
 

@@ -36,7 +36,7 @@ def spend_per_customer(purchases: DataFrame) -> DataFrame:
 def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Purchase rows whose customer_id is null or matches no customer record."""
     known = shoppers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return (purchases.join(known, "customer_id", "left_anti")
+    return (skew_aware_join(purchases, known, "customer_id", "left_anti")
             .select("sale_id", "customer_id", "amount", "sale_date", "source_file"))
 
 

@@ -138,7 +138,7 @@ def test_skew_aware_join_equals_plain_join(spark):
     right = [(1, "a"), (1, "b"), (2, "c"), (5, "d"), (None, "e")]
     ldf = spark.createDataFrame(left, "k bigint, v bigint")
     rdf = spark.createDataFrame(right, "k bigint, w string")
-    for how in ("inner", "left"):
+    for how in ("inner", "left", "left_semi", "left_anti"):
         got = sorted(skew_aware_join(ldf, rdf, "k", how, fraction=0.05, buckets=8).collect(), key=str)
         exp = sorted(ldf.join(rdf, "k", how).collect(), key=str)
         assert got == exp
