@@ -3,7 +3,7 @@
 Raw CSV, JSON and landed API payloads are read with declared schemas, tagged with lineage,
 written as partitioned Parquet snapshots with a run log, registered in the Spark catalog and
 answered through DataFrame reports or Spark SQL.  Every operator is a DataFrame transformation,
-so Catalyst plans it and the cluster runs it; nothing is collected to the driver.
+so Catalyst plans it and the cluster runs it; only scalars and metadata reach the driver.
 """
 
 __version__ = "0.1.0"

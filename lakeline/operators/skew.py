@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> DataFrame:
-    """Non-null keys holding at least ``fraction`` of the rows of ``df`` (at most 1/fraction keys)."""
-    total = df.count()
-    threshold = max(2, int(fraction * total))
+    """Non-null keys holding at least ``fraction`` of the rows of ``df`` (at most 1/fraction keys).
+
+    The row total is a scalar subquery of the same plan, so no separate job or driver round trip
+    is needed to find the threshold.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(2), F.lit(fraction) * total)
     return (df.where(F.col(key).isNotNull()).groupBy(key).count()
             .where(F.col("count") >= threshold).select(key))
 
