@@ -94,13 +94,14 @@ def latest_lookups(payloads: DataFrame) -> DataFrame:
 def lookup_freshness(payloads: DataFrame, max_age_days: int = 30, as_of=None) -> DataFrame:
     """Age of each code's newest snapshot at ``as_of`` and whether it needs a new fetch.
 
-    ``as_of`` defaults to the newest fetch time in the payloads (one scalar).  A code is stale when
+    ``as_of`` defaults to the newest fetch time in the payloads (a scalar subquery of the plan).  A code is stale when
     its newest snapshot is older than ``max_age_days`` or has no readable fetch time.
     """
     latest = latest_lookups(payloads)
     if as_of is None:
-        as_of = latest.agg(F.max("fetched_at")).first()[0]
-    ref = F.lit(as_of.isoformat() if as_of is not None else None).cast("timestamp_ntz")
+        ref = latest.select(F.max("fetched_at")).scalar()
+    else:
+        ref = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     age = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), ref) / 3.6e9
     return latest.select(
         "postal_code", "fetched_at", age.alias("age_hours"),
