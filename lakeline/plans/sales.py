@@ -101,6 +101,25 @@ def revenue_by_lookup_city(purchases: DataFrame, payloads: DataFrame) -> DataFra
                  F.count(F.lit(1)).alias("n_codes")))
 
 
+def lookup_coverage_by_month(purchases: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per sale month: rows and revenue, and the part whose delivery code has any lookup.
+
+    Purchases are first reduced to one row per (month, code), so the join with the distinct lookup
+    codes never sees the raw rows of a hot code.
+    """
+    codes = (lookup_records(payloads, with_other_fields=False).select("postal_code")
+             .where(F.col("postal_code").isNotNull()).distinct().withColumn("_covered", F.lit(True)))
+    per_code = (purchases.groupBy(month_of(F.col("sale_date")).alias("month"), "postal_code")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spent")))
+    covered = F.coalesce(F.col("_covered"), F.lit(False))
+    return (per_code.join(codes, "postal_code", "left").groupBy("month").agg(
+        F.sum("n").alias("n_sales"),
+        F.sum(F.when(covered, F.col("n")).otherwise(0)).alias("n_covered"),
+        F.sum("spent").cast("double").alias("revenue"),
+        F.sum(F.when(covered, F.col("spent"))).cast("double").alias("covered_revenue"))
+        .withColumn("coverage", F.col("n_covered") / F.col("n_sales")))
+
+
 def latest_purchase_per_sale(purchases: DataFrame) -> DataFrame:
     """The most recently received version of each sale_id and its number of distinct versions.
 
@@ -248,6 +267,10 @@ def revenue_by_lookup_city_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_lookup_city(load(spark, root, "purchases"), load(spark, root, "lookup_payloads"))
 
 
+def lookup_coverage_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return lookup_coverage_by_month(load(spark, root, "purchases"), load(spark, root, "lookup_payloads"))
+
+
 def latest_purchase_per_sale_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_purchase_per_sale(load(spark, root, "purchases"))
 
@@ -435,3 +458,15 @@ FROM (SELECT *, received_at >= CAST(sale_date + INTERVAL 2 DAY AS TIMESTAMP) AS
       WHERE sale_date IS NOT NULL)
 GROUP BY sale_date
 """
+
+LOOKUP_COVERAGE_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', p.sale_date) AS DATE) AS month, count(*) AS n_sales,
+       count(*) FILTER (WHERE c.postal_code IS NOT NULL) AS n_covered,
+       CAST(sum(p.amount) AS DOUBLE) AS revenue,
+       CAST(sum(p.amount) FILTER (WHERE c.postal_code IS NOT NULL) AS DOUBLE) AS covered_revenue,
+       count(*) FILTER (WHERE c.postal_code IS NOT NULL) / count(*) AS coverage
+FROM purchases p
+LEFT JOIN (SELECT postal_code FROM ({_LOOKUP_CODES_SQL}) WHERE postal_code IS NOT NULL) c
+  ON p.postal_code = c.postal_code
+GROUP BY 1
+"""

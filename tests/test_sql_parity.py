@@ -25,6 +25,7 @@ CASES = [
     (sales.monthly_sales_by_product_job, sales.MONTHLY_SALES_BY_PRODUCT_SQL),
     (sales.daily_revenue_job, sales.DAILY_REVENUE_SQL),
     (sales.revenue_by_lookup_city_job, sales.REVENUE_BY_LOOKUP_CITY_SQL),
+    (sales.lookup_coverage_by_month_job, sales.LOOKUP_COVERAGE_BY_MONTH_SQL),
     (sales.net_sales_by_product_job, sales.NET_SALES_BY_PRODUCT_SQL),
     (sales.sales_with_current_customers_job, sales.SALES_WITH_CURRENT_CUSTOMERS_SQL),
     (sales.purchase_file_arrivals_job, sales.PURCHASE_FILE_ARRIVALS_SQL),
