@@ -7,8 +7,10 @@ shared storage; only a local session without the setting gets a fresh temporary
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,30 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lakeline`` importable in executor Python workers (once per application).
+
+    Python tasks that call lakeline code (the HTTP fetch) need the package on the workers; it is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="lakeline-pkg-"), "lakeline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root, unique to this call."""
     return f"{work_root(spark)}/lakeline/{label}-{uuid.uuid4().hex[:12]}"

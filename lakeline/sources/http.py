@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from lakeline.config import ship_package
+
 RESPONSE_FIELDS = [
     StructField("status", IntegerType()),
     StructField("body", StringType()),
@@ -64,6 +66,7 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Callable[[dict],
     result is lazy: every action on it repeats the requests, so materialise it once (for example
     with ``checkpoint``) before using it twice.
     """
+    ship_package(requests.sparkSession)
     schema = StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
     names = [f.name for f in requests.schema.fields]
 
