@@ -1,10 +1,11 @@
-"""Connected components of an entity graph given as (node, token) links.
+"""Connected components by alternating star contractions.
 
-Two nodes are connected when they share a token (an e-mail, a phone number ...), directly or
-through a chain.  The links are kept as a bipartite node-token graph, so a token shared by many
-nodes costs one edge per node rather than all pairs.  Labels are propagated as minimum node ids
-(node -> token -> node), and a pointer-jumping step (a node takes its label's label) shortens long
-chains.  Each round's labels are checkpointed to cut the lineage.
+Edges are kept as (node, smaller neighbour).  A round links each node's larger neighbours to its
+smallest neighbour, then does the same for its smaller ones, until every node points straight at
+the smallest id of its group.  A chain of n nodes takes about log n rounds.
+
+A node or token with very many edges is no bottleneck: its minimum is combined before the shuffle,
+and the join that hands the minimum back is a plain shuffle join, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -15,40 +16,41 @@ from pyspark.sql import functions as F
 from lakeline.config import work_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Return ``node, component`` where component is the smallest node id of the node's group.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Return ``node, component`` for every node of ``edges`` (columns ``a, b``; either order, repeats allowed).
+
+    ``component`` is the smallest id of the node's group.  Edges that hold a null or join a node to
+    itself are ignored, and nodes without another edge are left out.  Each round is checkpointed.
+    """
+    work_root(edges.sparkSession)
+    links = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"), "a", "b")
+             .where("a <> b").select("u", "v").distinct().checkpoint())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.where("v > u").join(least, "u")
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = least.withColumnRenamed("m", "v").unionByName(small).distinct().checkpoint()
+        new = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if new == state:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        state = new
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Group nodes that share a token (an e-mail, a phone number ...), directly or through a chain.
 
     ``nodes`` has one column ``node`` (every node, linked or not); ``links`` has ``node, token``.
-    Nodes without links are their own component.
+    Returns ``node, component``; nodes without links are their own component.  Each token links its
+    nodes to its smallest one, so a token shared by many nodes costs one edge per node.
     """
-    spark = nodes.sparkSession
-    work_root(spark)
-    # The edge list has a short lineage (one scan and a distinct), so it is cached, not written.
-    edges = links.select("node", "token").where(F.col("token").isNotNull()).distinct().persist()
-    labels = None
-    total = None
-    try:
-        for _ in range(max_rounds):
-            if labels is None:  # every node starts as its own label
-                token_min = edges.groupBy("token").agg(F.min("node").alias("tlabel"))
-            else:
-                token_min = (edges.join(labels, "node")
-                             .groupBy("token").agg(F.min("label").alias("tlabel")))
-            hop = (edges.join(token_min, "token")
-                   .groupBy("node").agg(F.min("tlabel").alias("label")))
-            jump = hop.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-            labels = (hop.join(jump, "label", "left")
-                      .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-                      .checkpoint())
-            # A label only ever decreases, so an unchanged sum of labels means no label changed.
-            new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-            if new_total == total:
-                break
-            total = new_total
-        else:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    finally:
-        edges.unpersist()
+    links = links.select("node", "token").where("token IS NOT NULL")
+    hubs = links.groupBy("token").agg(F.min("node").alias("a"))
+    labels = component_labels(links.join(hubs, "token").select("a", F.col("node").alias("b")))
     return (nodes.select("node").distinct()
             .join(labels, "node", "left")
-            .select("node", F.coalesce("label", "node").alias("component")))
+            .select("node", F.coalesce("component", "node").alias("component")))
