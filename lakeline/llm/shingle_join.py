@@ -10,9 +10,11 @@ prefix there.  Two sets of Jaccard similarity s share that prefix with probabili
 - is verified on the full sets.
 
 Equal sets are joined first.  A prefix that few sets share gives all its pairs.  One that many share
-links them to its smallest document alone.  Where that leaves more than one group behind a prefix,
-its documents are joined again by an exact prefix filter: under an order from rare to frequent
-shingles, similar sets must share one of their first quarter.
+links them to its smallest document alone, which can leave several groups behind it.  A link between
+such groups can have been missed only if all the prefixes that the pair agrees on are of this kind, so
+only documents with at least ``AGREE`` of them are looked at again.  Those that share such prefixes,
+directly or through others, form a family.  Families are cut into blocks, and every two blocks of one
+meet in a task, which filters and verifies the pairs between them and returns links alone.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakeline.config import ship_package, work_root
 from lakeline.llm.text import find_words, mix, slices
-from lakeline.operators.components import component_labels
+from lakeline.operators.components import component_labels, connected_components
 
 WORDS = 5
 PERCENT = 75
@@ -34,6 +36,8 @@ ORDERS = 32
 AGREE = 12
 #: A prefix shared by at most so many sets gives all its pairs.
 FEW = 8
+#: Documents of a block in the second pass.
+BLOCK = 256
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _ORDERS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
@@ -91,11 +95,7 @@ def verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         for batch in slices(batches, "text_b", 1 << 20):
             x, at_x = shingle_sets(batch.column("text_a"))
             y, at_y = shingle_sets(batch.column("text_b"))
-            linked = []
-            for i in range(batch.num_rows):
-                p, q = x[at_x[i] : at_x[i + 1]], y[at_y[i] : at_y[i + 1]]
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                linked.append(100 * both >= PERCENT * (len(p) + len(q) - both))
+            linked = [similar(x[at_x[i] : at_x[i + 1]], y[at_y[i] : at_y[i + 1]]) for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     texts = rows.select("id", "text")
@@ -113,28 +113,42 @@ def agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where((100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (same >= AGREE)).select("a", "b"))
 
 
-def rare_first_pairs(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs of different groups that share a shingle in the first quarter of both sets, rarest first.
-
-    ``members`` has id and component; the frequencies are counted over these documents alone.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=1 << 20):
-            hashes, first = shingle_sets(batch.column("text"))
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), batch.column("component").take(owner), pa.array(hashes.view(np.int64))],
-                                             ["id", "component", "token"])
-
-    tokens = rows.select("id", "text").join(members, "id").mapInArrow(run, "id long, component long, token long").checkpoint()
-    counts = (tokens.groupBy("token").agg(F.count("*").alias("f"), F.min("component").alias("x"), F.max("component").alias("y")).checkpoint())
-    ranked = tokens.join(counts, "token").groupBy("id", "component").agg(
-        F.sort_array(F.collect_list(F.struct("f", "token", (F.col("x") < F.col("y")).alias("mixed")))).alias("s"))
-    length = F.size("s") - F.ceil(F.size("s") * PERCENT / 100).cast("int") + 1
-    prefix = (ranked.select("id", "component", F.explode(F.slice("s", F.lit(1), length)).alias("s"))
-              .where("s.mixed").select("id", "component", F.col("s.token").alias("token")))
-    other = prefix.withColumnsRenamed({"id": "b", "component": "other"})
-    return (prefix.join(other, "token").where("component < other")
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+def similar(p: np.ndarray, q: np.ndarray) -> bool:
+    both = len(np.intersect1d(p, q, assume_unique=True))
+    return 100 * both >= PERCENT * (len(p) + len(q) - both)
+
+
+def links_of_blocks(table: pa.Table) -> pa.Table:
+    """Enough links between the documents of two blocks to connect all that are connected by links there."""
+    table = table.combine_chunks()
+    ids, group, block = (table.column(c).to_numpy() for c in ("id", "component", "block"))
+    tokens = np.asarray(table.column("tokens").combine_chunks().flatten()).reshape(-1, ORDERS)
+    hashes, first = shingle_sets(table.column("text").combine_chunks())
+    sizes = np.diff(first)
+    group = np.unique(group, return_inverse=True)[1]
+    one_block = block[0] == block.max() == block.min()
+    linked = []
+    for i in range(len(ids)):
+        agree = np.count_nonzero(tokens[i + 1 :] == tokens[i], axis=1) >= AGREE
+        sized = 100 * np.minimum(sizes[i + 1 :], sizes[i]) >= PERCENT * np.maximum(sizes[i + 1 :], sizes[i])
+        for j in np.flatnonzero(agree & sized & (one_block | (block[i + 1 :] != block[i]))) + i + 1:
+            if group[i] != group[j] and similar(hashes[first[i] : first[i + 1]], hashes[first[j] : first[j + 1]]):
+                linked.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    return pa.table({"a": pa.array([x[0] for x in linked], pa.int64()), "b": pa.array([x[1] for x in linked], pa.int64())})
+
+
+def links_in_families(rest: DataFrame, shared: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between different components of ``rest`` (id, component), whose prefixes are in ``shared`` (id, order, token)."""
+    families = connected_components(rest.select(F.col("id").alias("node")), shared.select(F.col("id").alias("node"), F.struct("order", "token").alias("token")))
+    families = families.select(F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = (families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+              .join(rest, "id").join(sets.select("id", "tokens"), "id"))
+    met = (placed.join(rows.select("id", "text"), "id")
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+    return met.groupBy("family", "i", "j").applyInArrow(links_of_blocks, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -153,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "tokens")
     keys = sets.select("id", F.posexplode("tokens").alias("order", "token"))
     prefixes = (keys.groupBy("order", "token").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1").checkpoint())
-    many = keys.join(prefixes.where(F.col("size") > FEW), ["order", "token"])
+    many = keys.join(prefixes.where(F.col("size") > FEW), ["order", "token"]).select("id", "order", "token", "hub").checkpoint()
     few = (keys.join(prefixes.where(F.col("size") <= FEW).select("order", "token"), ["order", "token"])
            .groupBy("order", "token").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     pairs = few.select(F.posexplode("ids").alias("i", "a"), "ids").select("a", F.explode(F.slice("ids", F.col("i") + 2, F.lit(FEW))).alias("b"))
@@ -161,15 +175,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     links = verified(agreeing(pairs.unionByName(stars), sets), rows).checkpoint()
     groups = component_labels(links)
 
-    def labelled(frame: DataFrame) -> DataFrame:
-        return frame.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-    members = labelled(many.select("id", "order", "token"))
+    members = (many.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", "order", "token", F.coalesce("component", "id").alias("component")))
     mixed = (members.groupBy("order", "token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("order", "token").checkpoint())
-    if not mixed.isEmpty():
-        rest = members.join(mixed, ["order", "token"]).select("id", "component").distinct()
-        more = verified(agreeing(rare_first_pairs(rest, rows), sets), rows).checkpoint()
+    shared = members.join(mixed, ["order", "token"])
+    rest = (shared.groupBy("id", "component").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= AGREE).select("id", "component").checkpoint())
+    if not rest.isEmpty():
+        more = links_in_families(rest, shared.join(rest.select("id"), "id", "left_semi"), sets, rows).checkpoint()
         groups = component_labels(links.unionByName(more))
     return (signed.join(classes, same, "left").select(F.col("id").alias("doc"), "n", F.coalesce("first", "id").alias("id"))
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
