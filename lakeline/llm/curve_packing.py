@@ -25,17 +25,19 @@ from pyspark.sql import functions as F
 from lakeline.config import ship_package
 from lakeline.llm.text import find_words, slices
 
-#: Runs of white space that byte-level tokenizers do not cut before a single space.
-LONG_GAP = re.compile(r"\s \s|\s \Z")
+#: Runs of white space that byte-level tokenizers may keep in one piece.
+LONG_GAP = re.compile(r"\s\s\s|\s\s\Z")
+#: Marks a word that has no space before it; texts that hold it are not split.
+BARE = "\0"
 DIMS, LEVELS = 4, 10
 
 
 class Tokenizer(dict):
     """A byte-level BPE tokenizer of the tokenizers library that remembers the ids of recent words.
 
-    Such a tokenizer starts a new unit at every space before a word, so a text's ids are those of
-    its words, each with the space before it.  Texts with longer gaps or with special tokens in them
-    are given to the library whole.
+    Such a tokenizer starts a new unit at every space before a word and at every line end, so a text's
+    ids are those of its words, each with the space before it, and of its line ends.  Texts with longer
+    gaps or with special tokens in them are given to the library whole.
     """
 
     def __init__(self, definition: str, keep_words: int = 1_000_000):
@@ -46,16 +48,17 @@ class Tokenizer(dict):
         self.keep_words = keep_words
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them without added special tokens."""
         if len(self) > self.keep_words:
             self.clear()
-        split = [[t] if LONG_GAP.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
+        split = [[t] if BARE in t or LONG_GAP.search(t) or any(s in t for s in self.special)
+                 else t.replace("\n", f" {BARE}\n {BARE}").split(" ") for t in texts]
         heads = self._library_ids([words[0] for words in split])
         new = list({w for words in split for w in words[1:] if w not in self})
-        self.update(zip(new, self._library_ids([" " + w for w in new]), strict=True))
+        self.update(zip(new, self._library_ids([w[1:] if w[:1] == BARE else " " + w for w in new]), strict=True))
         return [np.frombuffer(head + b"".join(map(self.__getitem__, words[1:])), "<u4") for head, words in zip(heads, split, strict=True)]
 
 
