@@ -10,7 +10,8 @@ prefix there.  Two sets of Jaccard similarity s share that prefix with probabili
 - is verified on the full sets.
 
 Equal sets are joined first.  A prefix that few sets share gives all its pairs.  One that many share
-links them to its smallest document alone, which can leave several groups behind it.  A link between
+names its smallest document as a hub, and each document is compared with the two hubs that it met most
+often.  This can leave several groups behind such a prefix.  A link between
 such groups can have been missed only if all the prefixes that the pair agrees on are of this kind, so
 only documents with at least ``AGREE`` of them are looked at again.  Those that share such prefixes,
 directly or through others, form a family.  Families are cut into blocks, and every two blocks of one
@@ -36,8 +37,9 @@ ORDERS = 32
 AGREE = 12
 #: A prefix shared by at most so many sets gives all its pairs.
 FEW = 8
-#: Documents of a block in the second pass.
-BLOCK = 256
+#: Hubs that a document is compared with in the first pass, and documents of a block in the second.
+HUBS = 2
+BLOCK = 512
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _ORDERS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
@@ -171,7 +173,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     few = (keys.join(prefixes.where(F.col("size") <= FEW).select("order", "token"), ["order", "token"])
            .groupBy("order", "token").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     pairs = few.select(F.posexplode("ids").alias("i", "a"), "ids").select("a", F.explode(F.slice("ids", F.col("i") + 2, F.lit(FEW))).alias("b"))
-    stars = many.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    hubs = many.where("hub < id").groupBy("id", "hub").agg(F.count("*").alias("n")).groupBy("id").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False), 1, HUBS).alias("hubs"))
+    stars = hubs.select(F.explode("hubs.hub").alias("a"), F.col("id").alias("b"))
     links = verified(agreeing(pairs.unionByName(stars), sets), rows).checkpoint()
     groups = component_labels(links)
 
