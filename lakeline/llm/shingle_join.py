@@ -108,7 +108,8 @@ def verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs that have enough first shingles in common and sizes that allow the similarity."""
-    side = sets.select("id", "n", "tokens")
+    # Seven bits of each shingle are enough here: a chance match only lets a pair through to the texts.
+    side = sets.select("id", "n", F.transform("tokens", lambda t: t.bitwiseAND(127).cast("tinyint")).alias("tokens"))
     same = F.size(F.filter(F.zip_with("tokens_a", "tokens_b", lambda x, y: x == y), lambda x: x))
     return (pairs.distinct().join(side.withColumnsRenamed({"id": "a", "n": "n_a", "tokens": "tokens_a"}), "a")
             .join(side.withColumnsRenamed({"id": "b", "n": "n_b", "tokens": "tokens_b"}), "b")

@@ -26,7 +26,7 @@ from lakeline.llm.text import find_words, slices
 WORD_BITS = 18
 #: Words that tell good from bad texts with at least this many standard errors become features.
 WORD_EVIDENCE = 4.0
-MAX_WORDS = 1000
+MAX_WORDS = 400
 
 
 @dataclass
@@ -75,7 +75,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def fit(texts: pa.Array, good: np.ndarray, steps: int = 300) -> Classifier:
     """Logistic regression on style and on the words that tell the classes apart."""
-    style, owner, word = features(texts)
+    found, at = [], 0
+    for part in slices([pa.record_batch({"text": texts})]):
+        style, owner, word = features(part.column("text"))
+        found.append((style, owner + at, word))
+        at += part.num_rows
+    style, owner, word = (np.concatenate(x) for x in zip(*found or [features(texts)], strict=True))
     total = np.bincount(word, minlength=1 << WORD_BITS)
     share = good.mean() if len(good) else 0.5
     gap = np.bincount(word, good[owner], 1 << WORD_BITS) - share * total
@@ -100,7 +105,7 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int = 300) -> Classifier:
     return Classifier(chosen, weights[: len(chosen)], center, spread, weights[len(chosen) :])
 
 
-def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 20_000) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000) -> Classifier:
     """Fit the classifier to at most ``sample`` labelled documents, picked by a hash of their id.
 
     ``good`` is a condition on ``labels`` (doc_id, ...); labels where it is null are passed over.
