@@ -99,15 +99,10 @@ def list_files(spark: SparkSession, path: str, limit: int = 1) -> list[str]:
     return out
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of one file, decoded as UTF-8; used to sniff a file layout."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` was committed, as told by its ``_SUCCESS`` marker."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:

@@ -12,8 +12,8 @@ def is_well_formed_code(code: Column) -> Column:
 
 
 def normal_email(email: Column) -> Column:
-    """Trimmed, lower-cased e-mail; null when empty."""
-    e = F.lower(F.trim(email))
+    """Lower-cased e-mail without white space around it; null when empty."""
+    e = F.lower(F.regexp_replace(email, r"\A\s+|\s+\z", ""))
     return F.when(e != "", e)
 
 

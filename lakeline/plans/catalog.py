@@ -7,8 +7,7 @@ counts are Spark aggregations.
 
 from __future__ import annotations
 
-import json
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,8 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from lakeline.config import list_dirs, list_files, read_first_line
-from lakeline.sources.files import read_parquet
+from lakeline.config import list_dirs, list_files
+from lakeline.functions.json import object_fields
 
 _REPORT_SCHEMA = "dataset string, format string, column string, type string"
 
@@ -43,14 +42,22 @@ def _union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> Dat
 
 # ---- discovery ----------------------------------------------------------------------------------
 
-def _dataset_format(spark: SparkSession, path: str, sample_files: int | None = 32) -> tuple[str, str] | None:
-    """(format, layout) sniffed from the first data files under ``path``; None without data files.
+def _json_layout(spark: SparkSession, path: str) -> str:
+    """``lines`` (a JSON object on every line), ``array`` (an array in every file) or ``document``.
 
-    JSON layouts: ``array`` (a top-level array per file), ``lines`` (one object per line) or
-    ``document`` (one possibly multi-line document per file).  Only file names and first lines are
-    read, on the driver.
+    Every file counts; the texts are looked at on the executors.
     """
-    files = list_files(spark, path, limit=sample_files or 32)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    filled = F.trim("value") != ""
+    if reader.text(path).where(filled & object_fields(F.col("value")).isNull()).isEmpty():
+        return "lines"
+    others = reader.text(path, wholetext=True).where(filled & ~F.col("value").rlike(r"\A\s*\["))
+    return "array" if others.isEmpty() else "document"
+
+
+def _dataset_format(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """(format, layout) of the data files under ``path``; None without data files."""
+    files = list_files(spark, path)
     if not files:
         return None
     name = files[0].rsplit("/", 1)[-1].lower()
@@ -58,20 +65,7 @@ def _dataset_format(spark: SparkSession, path: str, sample_files: int | None = 3
         return "parquet", ""
     if ".csv" in name:
         return "csv", ""
-    layouts = set()
-    for f in files:
-        first = read_first_line(spark, f).strip()
-        if first.startswith("["):
-            layouts.add("array")
-            continue
-        try:
-            json.loads(first)
-            layouts.add("lines")
-        except ValueError:
-            layouts.add("document")
-    if layouts == {"array"}:
-        return "json", "array"
-    return "json", "document" if "document" in layouts else "lines"
+    return "json", _json_layout(spark, path)
 
 
 def _datasets(spark: SparkSession, root: str) -> list[str]:
@@ -79,35 +73,26 @@ def _datasets(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{name}" for name in list_dirs(spark, root)]
 
 
-def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines",
-                 sample_files: int | None = 32) -> StructType:
-    """Schema inferred by Spark's readers.
-
-    Text formats are inferred from up to ``sample_files`` files of the dataset (``None`` reads all),
-    so discovery costs the same on a day of data as on years of it.  Parquet merges the footers of
-    every file, which reads metadata only.
-    """
+def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines") -> StructType:
+    """Schema inferred by Spark's readers from every file; for Parquet this reads the footers only."""
     if fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(path).schema
-    paths = list_files(spark, path, limit=sample_files) if sample_files else [path]
+    reader = spark.read.option("recursiveFileLookup", "true")
     if fmt == "csv":
-        return (spark.read.options(header="true", inferSchema="true", recursiveFileLookup="true")
-                .csv(paths).schema)
-    return (spark.read.option("multiLine", str(layout in ("array", "document")).lower())
-            .option("inferTimestamp", "true").option("recursiveFileLookup", "true")
-            .json(paths).schema)
+        return reader.options(header="true", inferSchema="true").csv(path).schema
+    return reader.option("multiLine", str(layout != "lines").lower()).option("inferTimestamp", "true").json(path).schema
 
 
-def discover(spark: SparkSession, root: str, sample_files: int | None = 32) -> DataFrame:
+def discover(spark: SparkSession, root: str) -> DataFrame:
     """One row per dataset column under ``root``: ``dataset, format, column, type``."""
     rows = []
     base = root.rstrip("/")
     for path in _datasets(spark, base):
-        kind = _dataset_format(spark, path, sample_files)
+        kind = _dataset_format(spark, path)
         if kind is None:
             continue
         fmt, layout = kind
-        schema = infer_schema(spark, path, fmt, layout, sample_files)
+        schema = infer_schema(spark, path, fmt, layout)
         rel = path[len(base) + 1:]
         label = f"{fmt}:{layout}" if layout else fmt
         rows.extend((rel, label, f.name, f.dataType.simpleString()) for f in schema.fields)
@@ -204,10 +189,30 @@ def widens(old: DataType, new: DataType) -> bool:
     return False
 
 
+def _merged_types(spark: SparkSession, path: str, levels: int) -> dict[str, DataType]:
+    """Column types over all files below ``path``, which has ``levels`` levels of partition folders.
+
+    All footers are merged in one distributed pass.  Only where files disagree on a type are the
+    partitions looked at one by one; the widest type counts, or else that of the newest partition.
+    """
+    try:
+        return {f.name: f.dataType for f in infer_schema(spark, path, "parquet").fields}
+    except Py4JJavaError as err:
+        if not levels or "CANNOT_MERGE_SCHEMAS" not in str(err):
+            raise
+    types: dict[str, DataType] = {}
+    for folder in list_dirs(spark, path):
+        for name, kind in _merged_types(spark, f"{path}/{folder}", levels - 1).items():
+            if name not in types or not widens(kind, types[name]):
+                types[name] = kind
+    return types
+
+
 def evolve(spark: SparkSession, table: str, path: str, partition_cols: list[str] | None = None) -> DataFrame:
     """Apply added and widened columns of the dataset at ``path`` to the registered ``table``.
 
-    The dataset's schema is the union of the newest partition's file schema and the table schema.
+    A column is added or widened if any file of the dataset calls for it, and has vanished if no file
+    of the newest partition holds it.
     Added columns are appended with ``ALTER TABLE ADD COLUMNS``; a widened column re-registers the
     table with the wider type (Parquet readers upcast older files).  Vanished columns stay in the
     table and are only reported.  Returns ``column, old_type, new_type, change``.
@@ -220,9 +225,10 @@ def evolve(spark: SparkSession, table: str, path: str, partition_cols: list[str]
         if not dirs:
             break
         newest = f"{newest}/{dirs[-1]}"
-    new = read_parquet(spark, newest).schema
+    held = set(infer_schema(spark, newest, "parquet").names)
+    merged = _merged_types(spark, path, len(parts))
     old_types = {f.name: f.dataType for f in old.fields}
-    new_types = {f.name: f.dataType for f in new.fields}
+    new_types = {n: t for n, t in merged.items() if n not in parts and (n in held or n not in old_types)}
     rows, added, widened = [], [], {}
     for f in old.fields:
         if f.name in parts:
@@ -236,10 +242,10 @@ def evolve(spark: SparkSession, table: str, path: str, partition_cols: list[str]
             rows.append((f.name, f.dataType.simpleString(), new_types[f.name].simpleString(), "widened"))
         else:
             rows.append((f.name, f.dataType.simpleString(), new_types[f.name].simpleString(), "incompatible"))
-    for f in new.fields:
-        if f.name not in old_types:
-            added.append(f)
-            rows.append((f.name, None, f.dataType.simpleString(), "added"))
+    for name, kind in new_types.items():
+        if name not in old_types:
+            added.append((name, kind))
+            rows.append((name, None, kind.simpleString(), "added"))
     if widened:
         data_cols = [(f.name, widened.get(f.name, f.dataType)) for f in old.fields if f.name not in parts]
         location = table_location(spark, table)
@@ -249,14 +255,21 @@ def evolve(spark: SparkSession, table: str, path: str, partition_cols: list[str]
             + [{"name": p, "type": old_types[p].jsonValue(), "nullable": True, "metadata": {}} for p in parts]})
         register_table(spark, table, location, schema, parts)
     if added:
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in added)
+        cols = ", ".join(f"{_quote(name)} {kind.simpleString()}" for name, kind in added)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(table)
     return spark.createDataFrame(rows, "column string, old_type string, new_type string, change string")
 
 
 def run_sql(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:
-    """Run ad hoc Spark SQL against the registered tables (optionally in ``database``)."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql)
+    """Run ad hoc Spark SQL against the registered tables (optionally in ``database``).
+
+    Names are resolved at once, so the session's current database is the same afterwards.
+    """
+    before = spark.catalog.currentDatabase()
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

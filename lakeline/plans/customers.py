@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeline.config import list_dirs, scratch_dir
+from lakeline.config import is_complete, list_dirs, scratch_dir
 from lakeline.functions.codes import normal_email, normal_phone
 from lakeline.functions.time import month_of
 from lakeline.operators.components import connected_components
@@ -28,13 +28,15 @@ def current_shoppers(shoppers: DataFrame) -> DataFrame:
 def upsert_current(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Merge exports into the current-customer table at ``path`` and return the new table.
 
-    The table is kept as numbered versions (``path/version=N``).  A merge reads the newest version,
-    applies the updates by customer_id and writes version N+1, so a failed merge leaves the table
-    readable.  Re-applying the same exports, in any batching, yields the same rows.
+    The table is kept as numbered versions (``path/version=N``).  A merge reads the newest committed
+    version, applies the updates by customer_id and writes a new one, so an interrupted merge leaves
+    the table readable and its unfinished version is passed over.  Re-applying the same exports, in
+    any batching, yields the same rows.
     """
-    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("version=")]
+    versions = sorted((int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("version=")), reverse=True)
     version = max(versions, default=0)
-    base = spark.read.schema(SHOPPERS).parquet(f"{path}/version={version}") if versions else None
+    newest = next((v for v in versions if is_complete(spark, f"{path}/version={v}")), None)
+    base = None if newest is None else spark.read.schema(SHOPPERS).parquet(f"{path}/version={newest}")
     merged = updates if base is None else base.unionByName(updates.select(*base.columns))
     current = current_shoppers(merged)
     current.write.mode("overwrite").parquet(f"{path}/version={version + 1}")

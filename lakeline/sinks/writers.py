@@ -22,11 +22,16 @@ from lakeline.sources.files import CSV_TEXT_OPTIONS
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def land_json(payloads: DataFrame, path: str, column: str = "payload") -> None:
-    """Append one-line JSON payloads to the landing folder, many payloads per file."""
+#: Payloads per landing file; readers take a landing file as a whole, so its size must stay bounded.
+PAYLOADS_PER_FILE = 10_000
+
+
+def land_json(payloads: DataFrame, path: str, column: str = "payload", mode: str = "append") -> None:
+    """Write one-line JSON payloads to the landing folder, many payloads per file."""
     if not path:
         raise ValueError("a landing location is required")
-    payloads.select(F.col(column).alias("value")).write.mode("append").text(path)
+    (payloads.select(F.col(column).alias("value")).write.mode(mode)
+     .option("maxRecordsPerFile", str(PAYLOADS_PER_FILE)).text(path))
 
 
 def tag_lineage(df: DataFrame, source: str, run_ts: datetime) -> DataFrame:
@@ -46,7 +51,8 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str, keep_history:
     snapshot); with ``keep_history`` only the run's own partition is replaced and earlier snapshots
     stay.  ``keep`` selects the staged rows that form the table (the count covers only those) and
     ``columns`` its columns; ``on_staged`` receives the staged rows, for example to divert the
-    others.  The count is observed during the staging write, not by a separate scan.
+    others.  The count is observed during the staging write, not by a separate scan.  If replacing
+    the table fails, the staged rows are kept and the error names their folder, so no rows are lost.
     """
     obs = Observation()
     counted = F.count_if(keep) if keep is not None else F.count(F.lit(1))
@@ -57,6 +63,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str, keep_history:
          .option("partitionOverwriteMode", "dynamic").partitionBy("processed_at").parquet(path))
         return int(obs.get["n"] or 0)
     staging = scratch_dir(spark, "staging")
+    replacing = False
     try:
         df.observe(obs, counted.alias("n")).write.mode("overwrite").parquet(staging)
         n = int(obs.get["n"] or 0)
@@ -67,11 +74,18 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str, keep_history:
         if columns is not None:
             table = table.select(*columns)
         mode = "dynamic" if keep_history else "static"
+        replacing = True
         (table.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("processed_at").parquet(path))
+        replacing = False
         return n
+    except Exception as err:
+        if replacing:
+            raise RuntimeError(f"could not write {path}; the new rows are kept in {staging}") from err
+        raise
     finally:
-        remove_own_dir(spark, staging)
+        if not replacing:
+            remove_own_dir(spark, staging)
 
 
 def append_run_log(spark: SparkSession, path: str, job_name: str, run_ts: datetime,

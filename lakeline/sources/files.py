@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeline.functions.json import json_value
 from lakeline.functions.time import utc_wall_clock
 from lakeline.schemas import Source
 
@@ -59,17 +60,28 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
     return r.json(path)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed payload files, one row per file: ``landing_key, body, landed_at``.
+def landed_payloads(files: DataFrame) -> DataFrame:
+    """One row per payload of whole landing files: ``landing_key, body, landed_at``.
 
-    ``landing_key`` is the file name and ``landed_at`` its modification time.
+    A file whose first line is a complete JSON value holds one payload per line, as ``land_json``
+    writes them; any other file is one payload, possibly over many lines.  ``landing_key`` is the
+    file name, with ``#<line>`` when the file holds several payloads, and ``landed_at`` the file's
+    modification time.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return df.select(
-        F.col("_metadata.file_name").alias("landing_key"),
-        F.col("value").alias("body"),
+    one = F.array(F.struct(F.col("value").alias("body"), F.lit("").alias("line")))
+    lines = F.filter(F.transform(F.split("value", r"\r?\n"), lambda x, i: F.struct(
+        x.alias("body"), F.concat(F.lit("#"), (i + 1).cast("string")).alias("line"))), lambda x: F.trim(x["body"]) != "")
+    many = (F.size(lines) > 1) & json_value(F.get(lines, F.lit(0))["body"]).isNotNull()
+    return files.select(
+        F.col("_metadata.file_name").alias("_file"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
-    )
+        F.inline(F.when(many, lines).otherwise(one)),
+    ).select(F.concat("_file", "line").alias("landing_key"), "body", "landed_at")
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed payload files, one row per payload (see :func:`landed_payloads`)."""
+    return landed_payloads(spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -37,17 +37,23 @@ class Response:
 
 
 class HttpTransport:
-    """GET with urllib3: bounded connection pool, request timeout, no automatic retries."""
+    """GET with urllib3: bounded connection pool, time limit, retries of failed connections, redirects.
 
-    def __init__(self, timeout: float = 10.0, headers: dict[str, str] | None = None, maxsize: int = 4):
+    An HTTP error status is an answer and is not retried.
+    """
+
+    def __init__(self, timeout: float = 10.0, headers: dict[str, str] | None = None, maxsize: int = 4,
+                 retries: int = 3, redirects: int = 5):
         import urllib3
 
         self._pool = urllib3.PoolManager(maxsize=maxsize, headers=headers or {})
         self._timeout = urllib3.Timeout(total=timeout)
+        self._retries = urllib3.Retry(total=retries + redirects, connect=retries, read=retries, other=retries,
+                                      redirect=redirects, status=0, backoff_factor=0.2, raise_on_redirect=False)
 
     def __call__(self, request: dict) -> Response:
         try:
-            r = self._pool.request("GET", request["url"], timeout=self._timeout, retries=False)
+            r = self._pool.request("GET", request["url"], timeout=self._timeout, retries=self._retries)
             return Response(int(r.status), r.data.decode("utf-8", errors="replace"), None)
         except Exception as e:
             return Response(None, None, f"{type(e).__name__}: {e}")
@@ -62,7 +68,8 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Callable[[dict],
           clock: Callable[[dict], datetime] = utc_clock, partitions: int | None = None) -> DataFrame:
     """Issue one GET per request row; returns the request columns plus status, body, error, fetched_at.
 
-    ``partitions`` bounds the number of concurrent tasks and so the load on the service.  The
+    The requests are spread over ``partitions`` tasks, by default one per core of the cluster; this
+    bounds the load on the service.  The
     result is lazy: every action on it repeats the requests, so materialise it once (for example
     with ``checkpoint``) before using it twice.
     """
@@ -82,5 +89,5 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Callable[[dict],
             res["fetched_at"] = pd.to_datetime(pd.Series([t for _, t in out], dtype="object"))
             yield res
 
-    src = requests.repartition(partitions) if partitions else requests
-    return src.mapInPandas(run, schema)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks).mapInPandas(run, schema)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeline.config import is_complete
 from lakeline.plans.ingest import classify
 from lakeline.plans.lookups import parse_payloads
-from lakeline.functions.time import utc_wall_clock
 from lakeline.schemas import PURCHASES, Source
-from lakeline.sinks.writers import tag_lineage
-from lakeline.sources.files import CSV_TEXT_OPTIONS
+from lakeline.sinks.writers import land_json, tag_lineage
+from lakeline.sources.files import CSV_TEXT_OPTIONS, landed_payloads
 from lakeline.sources.http import Response, fetch, utc_clock
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
@@ -32,7 +32,7 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
 def file_stream(spark: SparkSession, source: Source, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of new files in a raw folder, read with the source's declared schema.
 
-    Landing sources give ``landing_key, body, landed_at`` with one row per file.
+    Landing sources give ``landing_key, body, landed_at`` with one row per payload.
     """
     r = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -46,9 +46,7 @@ def file_stream(spark: SparkSession, source: Source, max_files_per_trigger: int
         return (r.option("multiLine", str(source.layout != "lines").lower()).option("mode", "FAILFAST")
                 .schema(source.schema).json(source.path))
     if source.fmt == "landing":
-        return (r.text(source.path, wholetext=True)
-                .select(F.col("_metadata.file_name").alias("landing_key"), F.col("value").alias("body"),
-                        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at")))
+        return landed_payloads(r.text(source.path, wholetext=True))
     if source.fmt == "parquet":
         return r.schema(source.schema).parquet(source.path)
     raise ValueError(f"unknown source format {source.fmt!r}")
@@ -121,14 +119,20 @@ def daily_revenue_stream(rows: DataFrame, out_path: str, checkpoint: str, latene
                          trigger: dict | None = None) -> StreamingQuery:
     """Daily count and revenue by sale date, emitted once a day is closed.
 
-    The watermark trails the newest sale date seen by ``lateness``; a day closes (and is written)
-    once the watermark passes it, and rows for a closed day are dropped.  State is therefore
-    bounded to the open days.  The day key is the sale date itself, so no time zone enters.
+    The watermark trails the newest day seen by ``lateness``; a day closes (and is written) once the
+    watermark passes it, and rows for a closed day are dropped.  State is therefore bounded to the
+    open days.  The day key is a date, so no time zone enters.
+
+    A sale dated after its arrival must not close the days before it.  Such sales, and those without
+    a date, count towards the day on which they arrived: they are written as rows of their own, with
+    that day in ``counted_on`` (null in all ordinary rows).
     """
-    ev = rows.withColumn("_day", F.col("sale_date").cast("timestamp"))
-    agg = (ev.withWatermark("_day", lateness).groupBy("_day")
+    arrived = F.col("received_at").cast("date")
+    ordinary = F.col("sale_date").isNotNull() & (F.col("sale_date") <= F.coalesce(arrived, "sale_date"))
+    ev = rows.withColumns({"_day": F.least("sale_date", arrived).cast("timestamp"), "counted_on": F.when(~ordinary, arrived)})
+    agg = (ev.withWatermark("_day", lateness).groupBy("_day", "sale_date", "counted_on")
            .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("_total")))
-    out = agg.select(F.to_date("_day").alias("sale_date"), "n_sales",
+    out = agg.select("sale_date", "counted_on", "n_sales",
                      F.col("_total").cast("double").alias("revenue"))
     w = (out.writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -143,15 +147,18 @@ def api_ingestion_stream(requests: DataFrame, landing_path: str, outcomes_path:
 
     Each micro-batch writes its landing files and outcomes under ``batch_id=<n>``, replacing that
     folder, so a batch replayed after a failure rewrites its own output instead of adding copies.
+    Its responses are stored beside the stream's checkpoint first; a replay reads them there and
+    sends no request again.
     """
     if not landing_path:
         raise ValueError("a landing location is required before fetching")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        responses = fetch(batch, transport_factory, clock).checkpoint(eager=True)
-        outcomes = classify(responses)
-        (outcomes.where(F.col("landed")).select(F.col("payload").alias("value"))
-         .write.mode("overwrite").text(f"{landing_path}/batch_id={batch_id}"))
+        spark, stored = batch.sparkSession, f"{checkpoint}/responses/batch_id={batch_id}"
+        if not is_complete(spark, stored):
+            fetch(batch, transport_factory, clock).write.mode("overwrite").parquet(stored)
+        outcomes = classify(spark.read.parquet(stored))
+        land_json(outcomes.where(F.col("landed")), f"{landing_path}/batch_id={batch_id}", mode="overwrite")
         (outcomes.select("request_id", "url", "status_code", "error", "landed")
          .write.mode("overwrite").parquet(f"{outcomes_path}/batch_id={batch_id}"))
 

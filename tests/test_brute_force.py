@@ -68,7 +68,7 @@ def test_parse_lookup_payloads_matches_python_json(spark, data_dir, scale):
 def normal_email(e):
     if e is None:
         return None
-    e = e.strip(" ").lower()
+    e = e.strip(" \t\n\r\x0b\x0c").lower()
     return e or None
 
 

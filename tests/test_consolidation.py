@@ -3,8 +3,11 @@
 import os
 from datetime import datetime
 
+import pytest
+
 from lakeline.plans import catalog, consolidation
 from lakeline.schemas import LOOKUPS, PURCHASES, RUN_LOG, SHOPPERS, default_sources, with_lineage
+from lakeline.sinks.writers import tag_lineage, write_snapshot
 from tests.test_readers_writers import HEADER, SHOPPER_OBJS, write
 
 T1, T2 = datetime(2025, 1, 1, 6), datetime(2025, 1, 1, 8, 0, 0, 5)
@@ -143,3 +146,37 @@ def test_failed_source_in_history_mode_adds_no_partition(spark, tmp):
     assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
     assert p.count() == 3
     assert spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().count() == 2
+
+
+def test_columns_of_any_partition_or_file_count(spark, tmp):
+    path, db = f"{tmp}/t", "m_" + os.path.basename(tmp).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    before = spark.catalog.currentDatabase()
+
+    def add(columns, day, *values):
+        spark.createDataFrame([values], columns).write.mode("append").parquet(f"{path}/processed_at={day}")
+
+    add("n int", "v1", 1)
+    catalog.register_table(spark, f"{db}.t", path, spark.read.parquet(path).schema, ["processed_at"])
+    add("n int, older string", "v1", 1, "x")
+    add("n int", "v2", 1)
+    add("n int, one_file double", "v2", 1, 2.0)
+    got = {r.column: r.change for r in catalog.evolve(spark, f"{db}.t", path, ["processed_at"]).collect()}
+    assert got == {"n": "unchanged", "older": "added", "one_file": "added"}
+    assert catalog.run_sql(spark, "SELECT older, one_file FROM t", db).count() == 2
+    assert spark.catalog.currentDatabase() == before
+
+
+def test_discovery_reads_every_file(spark, tmp):
+    for i in range(45):
+        write(f"{tmp}/raw/things/{i}", f"{i:02d}.json", '{"a": 1, "late": 2}' if i == 40 else '{"a": 1}')
+    got = {(r.format, r.column) for r in catalog.discover(spark, f"{tmp}/raw").collect()}
+    assert got == {("json:lines", "a"), ("json:lines", "late")}
+
+
+def test_rows_survive_a_failed_table_write(spark, tmp):
+    write(tmp, "taken", "a file where the table's folder should be")
+    rows = tag_lineage(spark.range(5), "s", T1)
+    with pytest.raises(RuntimeError) as err:
+        write_snapshot(spark, rows, f"{tmp}/taken/table")
+    assert spark.read.parquet(str(err.value).rsplit(" ", 1)[-1]).count() == 5

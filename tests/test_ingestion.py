@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.plans.consolidation import consolidate
 from lakeline.plans.ingest import ingest_api
 from lakeline.schemas import PURCHASES, Source
-from lakeline.sources.http import Response
+from lakeline.sources.http import Response, fetch
 from lakeline.streaming.jobs import ingest_new_files
 from tests.test_readers_writers import HEADER, write
 
@@ -33,6 +34,11 @@ class CannedTransport:
         return Response(status, body, error)
 
 
+class CodeTransport:
+    def __call__(self, request):
+        return Response(200, f'{{"cep": "{request["request_id"]:08d}"}}', None)
+
+
 def canned_clock(_request):
     return FETCHED
 
@@ -65,6 +71,28 @@ def test_two_runs_in_one_second_both_land(spark, tmp):
     assert spark.read.option("recursiveFileLookup", "true").text(landing).count() == 2
 
 
+def test_landed_payloads_reach_the_lookup_table(spark, tmp):
+    """Many payloads per landing file, plus a payload over several lines, each give one lookup."""
+    # Made-up requests whose answers all carry another code.
+    requests = spark.range(40).select(F.col("id").alias("request_id"), F.lit("https://lookup.invalid/").alias("url"))
+    ingest_api(spark, requests, f"{tmp}/landing", CodeTransport, canned_clock, partitions=2)
+    write(f"{tmp}/landing/b", "one.json", '{\n "cep": "99999999"\n}\n')
+    source = Source("lookups", "landing", f"{tmp}/landing")
+    (run,) = consolidate(spark, "c", [source], f"{tmp}/out", f"{tmp}/out/run_log", FETCHED).collect()
+    assert (run.postal_count, run.status) == (41, "SUCCESS")
+    codes = {f"{i:08d}" for i in [*range(40), 99999999]}
+    assert {r.postal_code for r in spark.read.parquet(f"{tmp}/out/lookups").collect()} == codes
+    ingest_new_files(spark, source, f"{tmp}/stream", f"{tmp}/ckpt")
+    rows = spark.read.parquet(f"{tmp}/stream").collect()
+    assert len(rows) == len({r.landing_key for r in rows}) == 41 and {r.postal_code for r in rows} == codes
+
+
+def test_requests_of_one_partition_are_spread(spark):
+    one = spark.range(40).coalesce(1).selectExpr("id AS request_id", "'x' AS url")
+    tasks = fetch(one, CodeTransport, canned_clock).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > 1
+
+
 def test_missing_landing_location_fails_before_fetching(spark):
     calls = []
 

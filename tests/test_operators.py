@@ -1,12 +1,13 @@
 """Operators checked against brute-force Python versions on small made-up data."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakeline.operators.components import connected_components
+from lakeline.operators.components import component_labels, connected_components
 from lakeline.operators.latest import latest_per_key
 from lakeline.operators.sequence import with_previous
 from lakeline.plans.customers import current_shoppers, identities, upsert_current, version_history
@@ -49,9 +50,25 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == brute_components(nodes, links)
 
 
+def test_long_chain_is_one_group(spark):
+    """A thousand ids linked in falling order, and one token that very many ids share."""
+    edges = spark.range(999).selectExpr("1000 - id AS a", "999 - id AS b").unionByName(spark.range(2000, 7000).selectExpr("id AS a", "2000L AS b"))
+    got = component_labels(edges).groupBy("component").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 1000), (2000, 5000)]
+
+
+def test_unfinished_customer_version_is_passed_over(spark, tmp):
+    t = datetime(2024, 1, 1)
+    rows = [(i, "n", None, None, None, None, None, None, t) for i in range(4)]
+    upsert_current(spark, spark.createDataFrame(rows, CUST_SCHEMA), tmp)
+    os.makedirs(f"{tmp}/version=2")  # what a merge leaves behind that was stopped halfway
+    merged = upsert_current(spark, spark.createDataFrame([(9, *rows[0][1:])], CUST_SCHEMA), tmp)
+    assert sorted(r.customer_id for r in merged.collect()) == [0, 1, 2, 3, 9]
+
+
 def test_identities_normalize_and_chain(spark):
     t = datetime(2024, 1, 1)
-    rows = [(1, "a", " A@x.COM ", "(11) 9999-0000", None, None, None, None, t),
+    rows = [(1, "a", "\t A@x.COM ", "(11) 9999-0000", None, None, None, None, t),
             (2, "b", "a@x.com", None, None, None, None, None, t),
             (3, "c", "c@x", "11 99990000", None, None, None, None, t),
             (4, "d", "", "", None, None, None, None, t),

@@ -1,9 +1,14 @@
 """Streaming jobs across micro-batches and restarts give the batch answers."""
 
+import os
+import uuid
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from lakeline.schemas import PURCHASES, Source
+from lakeline.sources.http import Response
 from lakeline.streaming.jobs import (
     daily_revenue_stream,
     dedupe_stream,
@@ -69,6 +74,22 @@ def test_daily_revenue_closes_days(spark, tmp):
     assert got[T0.date()] == len(purchase_rows(0, 10))
 
 
+def test_sales_dated_ahead_close_no_day_early(spark, tmp):
+    """One file a day; each holds sales of the last three days, one dated five days ahead and one undated."""
+    out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
+    src = Source("purchases", "parquet", f"{tmp}/in", PURCHASES)
+    for day in range(12):
+        at = T0 + timedelta(days=day)
+        dates = [*[(at - timedelta(days=d)).date() for d in (0, 1, 2)], (at + timedelta(days=5)).date(), None]
+        land(spark, f"{tmp}/in/{day}", [(day, 1, "a", Decimal(1), d, "00000001", "f", at) for d in dates])
+        daily_revenue_stream(file_stream(spark, src), out, ckpt, lateness="3 days")
+    rows = spark.read.parquet(out).collect()
+    days = {r.sale_date: r.n_sales for r in rows if r.counted_on is None}
+    assert days == {(T0 + timedelta(days=d)).date(): {-2: 1, -1: 2}.get(d, 3) for d in range(-2, 9)}
+    ahead = [(r.sale_date - r.counted_on).days for r in rows if r.counted_on and r.sale_date]
+    assert ahead == [5] * 9 and sum(r.sale_date is None for r in rows) == 9
+
+
 def test_latest_lookup_ignores_late_older_snapshot(spark, tmp):
     schema = "landing_key string, body string, landed_at timestamp_ntz"
     newer = [("k2", '{"cep": "1", "city": "new", "fetched_at": "2024-02-01T00:00:00"}', T0)]
@@ -100,3 +121,31 @@ def test_api_stream_lands_each_good_payload_once(spark, tmp):
     assert sorted(r.request_id for r in out) == ids
     assert {r.request_id for r in out if r.landed} == {1, 5}
     assert spark.read.option("recursiveFileLookup", "true").text(f"{tmp}/landing").count() == 2
+
+
+def test_replayed_api_batch_sends_no_request_again(spark, tmp):
+    """A batch that stops after its requests were answered is finished from the stored answers."""
+    from lakeline.streaming.jobs import api_ingestion_stream
+    from tests.test_ingestion import canned_clock
+
+    calls = f"{tmp}/calls"
+    os.makedirs(calls)
+
+    class Counting:
+        def __call__(self, request):
+            with open(f"{calls}/{uuid.uuid4().hex}", "w"):
+                return Response(200, "{}", None)
+
+    schema = "request_id bigint, url string"
+    src = Source("requests", "parquet", f"{tmp}/in", spark.createDataFrame([], schema).schema)
+    spark.createDataFrame([(i, "https://lookup.invalid/") for i in range(5)], schema).write.parquet(f"{tmp}/in/0")
+    blocked = f"{tmp}/blocked"
+    with open(blocked, "w"):
+        pass  # a file where the outcomes' folder should be makes the batch fail after the fetch
+    run = [f"{tmp}/landing", f"{tmp}/ckpt", Counting, canned_clock]
+    with pytest.raises(Exception):
+        api_ingestion_stream(file_stream(spark, src), run[0], blocked, *run[1:])
+    assert len(os.listdir(calls)) == 5
+    api_ingestion_stream(file_stream(spark, src), run[0], f"{tmp}/outcomes", *run[1:])
+    assert len(os.listdir(calls)) == 5
+    assert spark.read.parquet(f"{tmp}/outcomes").count() == 5
