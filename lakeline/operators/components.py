@@ -23,22 +23,20 @@ def component_labels(edges: DataFrame) -> DataFrame:
     itself are ignored, and nodes without another edge are left out.  Each round is checkpointed.
     """
     work_root(edges.sparkSession)
-    links = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"), "a", "b")
-             .where("a <> b").select("u", "v").distinct().checkpoint())
-    state = None
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).checkpoint()
     while True:
+        # Stars are complete when every node has one smaller neighbour, which has none itself.
+        ends = (links.unionByName(links.select(F.col("v").alias("u"), "v"))
+                .groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most")))
+        if ends.where("least < most").isEmpty():
+            return ends.select(F.col("u").alias("node"), F.col("least").alias("component"))
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = (both.where("v > u").join(least, "u")
-                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = least.withColumnRenamed("m", "v").unionByName(small).distinct().checkpoint()
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if new == state:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        state = new
+        # One link comes of each at most, so repeated ones need no removal.
+        links = least.withColumnRenamed("m", "v").unionByName(small).checkpoint()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
