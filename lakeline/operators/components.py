@@ -26,17 +26,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).checkpoint()
     while True:
         # Stars are complete when every node has one smaller neighbour, which has none itself.
-        ends = (links.unionByName(links.select(F.col("v").alias("u"), "v"))
+        ends = (links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), "v"))))
                 .groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most")))
         if ends.where("least < most").isEmpty():
             return ends.select(F.col("u").alias("node"), F.col("least").alias("component"))
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        large = links.join(least.withColumnRenamed("u", "v"), "v", "left").select("u", F.coalesce("m", "v").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        # One link comes of each at most, so repeated ones need no removal.
-        links = least.withColumnRenamed("m", "v").unionByName(small).checkpoint()
+        # Of a node's links, the one to its smallest neighbour stays and the others join that neighbour to the rest.
+        links = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).checkpoint()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
