@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lakeline.config import ship_package, work_root
 from lakeline.llm.text import find_words, mix, slices
-from lakeline.operators.components import component_labels, connected_components
+from lakeline.operators.components import component_labels
 
 WORDS = 5
 PERCENT = 75
@@ -141,13 +141,14 @@ def links_of_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in linked], pa.int64()), "b": pa.array([x[1] for x in linked], pa.int64())})
 
 
-def links_in_families(rest: DataFrame, shared: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links between different components of ``rest`` (id, component), whose prefixes are in ``shared`` (id, order, token)."""
-    families = connected_components(rest.select(F.col("id").alias("node")), shared.select(F.col("id").alias("node"), F.struct("order", "token").alias("token")))
-    families = families.select(F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
+def links_in_families(rest: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between different components of ``rest`` (id, component, hubs); documents that share a prefix share its hub."""
+    families = component_labels(rest.select("id", F.explode("hubs").alias("hub")).select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    families = (rest.join(families.withColumnRenamed("node", "id").withColumnRenamed("component", "family"), "id", "left")
+                .select("id", "component", F.coalesce("family", "id").alias("family")).checkpoint())
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = (families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-              .join(rest, "id").join(sets.select("id", "tokens"), "id"))
+              .join(sets.select("id", "tokens"), "id"))
     met = (placed.join(rows.select("id", "text"), "id")
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
@@ -165,31 +166,29 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = signatures(rows).checkpoint()
     same = ["n", "a", "b"]
-    classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    classes = classes.checkpoint()
-    sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "tokens")
+    sets = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")).checkpoint()
     keys = sets.select("id", F.posexplode("tokens").alias("order", "token"))
-    prefixes = (keys.groupBy("order", "token").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1").checkpoint())
-    many = keys.join(prefixes.where(F.col("size") > FEW), ["order", "token"]).select("id", "order", "token", "hub").checkpoint()
-    few = (keys.join(prefixes.where(F.col("size") <= FEW).select("order", "token"), ["order", "token"])
-           .groupBy("order", "token").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    prefixes = keys.groupBy("order", "token").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1")
+    met = keys.join(prefixes, ["order", "token"]).checkpoint()
+    many = met.where(F.col("size") > FEW)
+    few = met.where(F.col("size") <= FEW).groupBy("order", "token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     pairs = few.select(F.posexplode("ids").alias("i", "a"), "ids").select("a", F.explode(F.slice("ids", F.col("i") + 2, F.lit(FEW))).alias("b"))
     hubs = many.where("hub < id").groupBy("id", "hub").agg(F.count("*").alias("n")).groupBy("id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False), 1, HUBS).alias("hubs"))
     stars = hubs.select(F.explode("hubs.hub").alias("a"), F.col("id").alias("b"))
-    links = verified(agreeing(pairs.unionByName(stars), sets), rows).checkpoint()
-    groups = component_labels(links)
+    links = verified(agreeing(pairs.unionByName(stars), sets), rows)
+    groups = component_labels(links).checkpoint()
 
     members = (many.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "order", "token", F.coalesce("component", "id").alias("component")))
+               .select("id", "order", "token", "hub", F.coalesce("component", "id").alias("component")))
     mixed = (members.groupBy("order", "token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("order", "token").checkpoint())
-    shared = members.join(mixed, ["order", "token"])
-    rest = (shared.groupBy("id", "component").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= AGREE).select("id", "component").checkpoint())
+             .where("x < y").select("order", "token"))
+    rest = (members.join(mixed, ["order", "token"]).groupBy("id", "component").agg(F.count("*").alias("n"), F.collect_set("hub").alias("hubs"))
+            .where(F.col("n") >= AGREE).drop("n").checkpoint())
     if not rest.isEmpty():
-        more = links_in_families(rest, shared.join(rest.select("id"), "id", "left_semi"), sets, rows).checkpoint()
-        groups = component_labels(links.unionByName(more))
-    return (signed.join(classes, same, "left").select(F.col("id").alias("doc"), "n", F.coalesce("first", "id").alias("id"))
+        more = links_in_families(rest, sets, rows)
+        groups = component_labels(groups.toDF("a", "b").unionByName(more))
+    first = sets.select(*same, F.col("id").alias("first"))
+    return (signed.join(first, same, "left").select(F.col("id").alias("doc"), "n", F.coalesce("first", "id").alias("id"))
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
