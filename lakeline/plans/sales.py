@@ -138,6 +138,31 @@ def net_sales_by_product(purchases: DataFrame) -> DataFrame:
         mean_amount(F.col("amount")).alias("avg_amount")))
 
 
+def repeat_purchase_rate_by_cohort(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per signup month: customers, buyers, and the share who buy again within 30, 90 and 365 days.
+
+    A resent sale counts once, as its latest version, and a customer by their latest record.  Sales are
+    counted per customer and day first, so one with very many sales is at most one row a day from there.
+    """
+    sales = (latest_per_key(purchases.select("sale_id", "received_at", "source_file", "amount", "customer_id", "sale_date"), ["sale_id"],
+                            ["received_at", "source_file", "amount", "customer_id", "sale_date"])
+             .where("sale_date IS NOT NULL AND customer_id IS NOT NULL"))
+    days = sales.groupBy("customer_id", "sale_date").agg(F.count(F.lit(1)).alias("n"))
+    # The second sale is on the first day if that has several, else on the next day with any.
+    buyers = (days.groupBy("customer_id").agg(F.min(F.struct("sale_date", "n")).alias("first"))
+              .select("customer_id", F.col("first.sale_date").alias("first_day"), F.col("first.n").alias("n_first")))
+    later = (days.join(buyers, "customer_id").where("sale_date > first_day")
+             .groupBy("customer_id").agg(F.min(F.datediff("sale_date", "first_day")).alias("gap")))
+    waits = buyers.join(later, "customer_id", "left").select("customer_id", F.when(F.col("n_first") > 1, 0).otherwise(F.col("gap")).alias("wait"))
+    order = ["exported_at", "email", "phone", "name", "postal_code", "city", "state", "signup_date"]
+    cohorts = (latest_per_key(shoppers.select("customer_id", *order).where("customer_id IS NOT NULL"), ["customer_id"], order)
+               .select("customer_id", month_of(F.col("signup_date")).alias("cohort_month")))
+    joined = cohorts.join(waits.withColumn("buyer", F.lit(1)), "customer_id", "left")
+    return joined.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count("buyer").alias("n_buyers"),
+        *[(F.count_if(F.col("wait") <= n) / F.count(F.lit(1))).alias(f"rate_{n}d") for n in (30, 90, 365)])
+
+
 def sales_with_current_customers(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Every purchase row with its buyer's current name, e-mail, city and state."""
     current = current_shoppers(shoppers).select(
@@ -279,6 +304,10 @@ def net_sales_by_product_job(spark: SparkSession, root: str) -> DataFrame:
     return net_sales_by_product(load(spark, root, "purchases"))
 
 
+def repeat_purchase_rate_by_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_purchase_rate_by_cohort(load(spark, root, "purchases"), load(spark, root, "shoppers"))
+
+
 def sales_with_current_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_with_current_customers(load(spark, root, "purchases"), load(spark, root, "shoppers"))
 
@@ -470,3 +499,25 @@ LEFT JOIN (SELECT postal_code FROM ({_LOOKUP_CODES_SQL}) WHERE postal_code IS NO
   ON p.postal_code = c.postal_code
 GROUP BY 1
 """
+
+REPEAT_PURCHASE_RATE_BY_COHORT_SQL = """
+WITH sales AS (
+    SELECT customer_id, sale_id, sale_date FROM purchases
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY received_at DESC NULLS LAST, source_file DESC NULLS LAST,
+        amount DESC NULLS LAST, customer_id DESC NULLS LAST, sale_date DESC NULLS LAST) = 1),
+ranked AS (
+    SELECT customer_id, sale_date, row_number() OVER (PARTITION BY customer_id ORDER BY sale_date, sale_id) AS i
+    FROM sales WHERE sale_date IS NOT NULL),
+waits AS (
+    SELECT customer_id, max(sale_date) FILTER (WHERE i = 2) - min(sale_date) FILTER (WHERE i = 1) AS wait
+    FROM ranked GROUP BY customer_id),
+customers AS (
+    SELECT customer_id, signup_date FROM shoppers WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY exported_at DESC NULLS LAST, email DESC NULLS LAST,
+        phone DESC NULLS LAST, name DESC NULLS LAST, postal_code DESC NULLS LAST, city DESC NULLS LAST,
+        state DESC NULLS LAST, signup_date DESC NULLS LAST) = 1)
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, count(*) AS n_customers, count(w.customer_id) AS n_buyers,
+    count(*) FILTER (WHERE wait <= 30) / count(*) AS rate_30d, count(*) FILTER (WHERE wait <= 90) / count(*) AS rate_90d,
+    count(*) FILTER (WHERE wait <= 365) / count(*) AS rate_365d
+FROM customers c LEFT JOIN waits w ON c.customer_id = w.customer_id GROUP BY 1
+"""

@@ -67,3 +67,20 @@ def test_orphans_keep_null_and_unknown_ids(spark):
     c = spark.createDataFrame([(1, "a", None, None, None, None, None, None, T)], CUST_SCHEMA)
     s = sales_df(spark, [(1, 1, "p", "1", None, None), (2, None, "p", "1", None, None), (3, 5, "p", "1", None, None)])
     assert sorted(r.sale_id for r in sales.orphan_purchases(s, c).collect()) == [2, 3]
+
+
+def test_customers_who_buy_again_by_signup_month(spark):
+    def sale(i, c, day, received=T):
+        return (i, c, "p", Decimal("1"), day, None, "f", received)
+
+    first = date(2024, 1, 10)
+    purchases = spark.createDataFrame([
+        sale(1, 1, first), sale(1, 1, date(2024, 1, 20), datetime(2024, 3, 2)),  # sent again: one sale, the later date
+        sale(2, 2, first), sale(3, 2, first),  # twice on one day
+        sale(4, 3, first), sale(5, 3, date(2024, 2, 10)), sale(6, 3, None),  # 31 days later
+        sale(7, None, first), sale(8, 99, first)], SALES_SCHEMA)
+    people = [(c, None, None, None, None, None, None, day, at) for c, day, at in [
+        (1, date(2023, 5, 2), T), (2, date(2023, 5, 9), T), (3, date(2023, 4, 1), T), (3, date(2023, 5, 1), datetime(2024, 3, 2)),
+        (4, date(2023, 5, 30), T), (5, None, T)]]
+    got = {tuple(r) for r in sales.repeat_purchase_rate_by_cohort(purchases, spark.createDataFrame(people, CUST_SCHEMA)).collect()}
+    assert got == {(date(2023, 5, 1), 4, 3, 0.25, 0.5, 0.5), (None, 1, 0, 0.0, 0.0, 0.0)}

@@ -28,6 +28,7 @@ CASES = [
     (sales.lookup_coverage_by_month_job, sales.LOOKUP_COVERAGE_BY_MONTH_SQL),
     (sales.net_sales_by_product_job, sales.NET_SALES_BY_PRODUCT_SQL),
     (sales.sales_with_current_customers_job, sales.SALES_WITH_CURRENT_CUSTOMERS_SQL),
+    (sales.repeat_purchase_rate_by_cohort_job, sales.REPEAT_PURCHASE_RATE_BY_COHORT_SQL),
     (sales.purchase_file_arrivals_job, sales.PURCHASE_FILE_ARRIVALS_SQL),
     (sales.malformed_postal_codes_job, sales.MALFORMED_POSTAL_CODES_SQL),
     (sales.dedupe_purchase_rows_job, sales.DEDUPE_PURCHASE_ROWS_SQL),
