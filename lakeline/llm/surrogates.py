@@ -7,10 +7,12 @@ entity has one surrogate everywhere, whatever its spelling, and the key cannot b
 - letters become letters of the same case and script, digits become digits, and all other
   characters stay where they are;
 - mail domains end in one reserved for examples, so no surrogate can be written to;
-- a first name is replaced by one of the same gender and script.
+- a first name is replaced by one of the same gender and script; a single name after a title is a
+  family name.
 
 Two entities must not share a surrogate, and no surrogate may be an entity of the corpus.  Entities
-that break this are drawn again until none does.
+that break this are drawn again until none does.  Family names and mail addresses get a letter
+longer each time, so that short ones cannot run out.
 """
 
 from __future__ import annotations
@@ -88,17 +90,19 @@ def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Colum
     lists = [FIRST_NAMES[g, s] for s in ("cyrillic", "latin") for g in ("male", "female")]
     names = F.element_at(F.array(*[F.array(*map(F.lit, names)) for names in lists]), first + 1)
     given = F.element_at(names, (number(0, "name") % F.size(names) + 1).cast("int"))
-    family = F.when(person.contains(" "), F.concat(F.lit(" "), drawn(F.regexp_extract(person, r" (.*)", 1)))).otherwise("")
+    family = F.regexp_extract(person, r"(\p{L}+)\z", 1)
+    family = drawn(F.concat(family, F.repeat(F.right(family, F.lit(1)), attempt)))
+    local = F.concat(F.regexp_extract(entity, r"\A([^@]*)@", 1), F.repeat(F.lit("a"), attempt))
     kind = kind_of(entity)
     domain = F.concat(drawn(F.regexp_extract(entity, r"@(.*)\.", 1), "domain"), F.lit(".example."), F.regexp_extract(entity, r"([^.]*)\z", 1))
     octets = F.array_join(F.array(*[(number(i) % 254 + 1).cast("string") for i in range(4)]), ".")
     digits = "0123456789abcdef"
     hexadecimal = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), lambda i: _pick(number(i), digits)), "")
     country = F.regexp_extract(entity, r"\A\+[0-9]{1,3}", 0)
-    return (F.when(kind == "email", F.concat(drawn(F.regexp_extract(entity, r"\A([^@]*)@", 1)), F.lit("@"), domain))
+    return (F.when(kind == "email", F.concat(drawn(local), F.lit("@"), domain))
             .when(kind == "ip", octets).when(kind == "secret", hexadecimal)
             .when(kind == "phone", F.concat(country, drawn(F.substr(entity, F.length(country) + 1, F.length(entity)))))
-            .when(kind == "name", F.concat(title, given, family)).otherwise(drawn(entity)))
+            .when(kind == "name", F.concat(title, F.when(person.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), family)).otherwise(drawn(entity)))
 
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
