@@ -1,7 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
-E-mail addresses, phone, card and IP numbers, long hexadecimal secrets and names after a title are
-found by one pattern.  A surrogate is drawn from a keyed hash of the entity's plain form, so an
+E-mail addresses, phone, card and IP numbers, secret keys and names after a title are found by one
+pattern.  A number grouped like a card counts as one only if its check digit is right.  A surrogate is drawn from a keyed hash of the entity's plain form, so an
 entity has one surrogate everywhere, whatever its spelling, and the key cannot be read back:
 
 - letters become letters of the same case and script, digits become digits, and all other
@@ -24,16 +24,31 @@ from lakeline.config import work_root
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ -]?)?\([0-9]{2,4}\)[ -]?[0-9]{3,5}[ -]?[0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9A-Za-z])"
-SECRET = r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,}(?![0-9A-Za-z])"
+#: Digits after an area code.
+LOCAL = r"(?:[0-9]{6,8}|[0-9]{3,4}[ -][0-9]{4}|[0-9]{2,3}(?:[ -][0-9]{2}){2,3}|[0-9]{3}[ -][0-9]{3})(?![0-9])"
+PHONE = r"(?<![0-9A-Za-z]|[0-9][.,-])(?:" + "|".join([
+    r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{2,4}\)[ -]?[0-9]{3,5}[ -]?[0-9]{4}",
+    r"(?:\+1[ .-]?|1[ .-])?[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3}[ -])[0-9]{4}",
+    r"(?:\+|00(?=[0-9]{1,6}[ ./-]))[1-9](?:[ ./-]?(?:\([0-9]{1,5}\)[ ./-]?)?[0-9]){7,12}", r"\+[1-9][0-9]{13,14}",
+    rf"(?:\(0[0-9]{{1,4}}\)[ ./-]?|0[1-9][0-9]{{1,3}}[ /-]){LOCAL}", r"0[1-9] (?!19|20)[0-9]{4} [0-9]{4}",
+    r"0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})",
+]) + ")(?![0-9])"
+#: What a phone number keeps: the country code, or the zero or one before an area code.
+DIALLED = (r"\A(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ ./-]?\(0\))?|1(?=[ .-])|\(?0)")
+#: 13 to 19 digits in one piece, in fours, or in groups of 4, 6 and 4 or 5.
+CARD = (r"(?<![0-9A-Za-z])(?:[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})"
+        r"(?![0-9A-Za-z])")
+HEXADECIMAL = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
+#: Keys of mixed case with digits: 32 characters, or 20 after an underscore; and access key ids.
+KEY = (r"(?<![0-9A-Za-z])(?:(?=[0-9A-Za-z]{32}|(?<=_)[0-9A-Za-z]{20})(?=[0-9A-Z]*[a-z])(?=[0-9a-z]*[A-Z])(?=[A-Za-z]*[0-9])[0-9A-Za-z]+"
+       r"|A[KS]IA[0-9A-Z]{16})(?![0-9A-Za-z])")
 TITLES = {"male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"], "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]}
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join([EMAIL, IP, PHONE, CARD, SECRET, NAME])
+ENTITY = "|".join([EMAIL, IP, PHONE, CARD, HEXADECIMAL, KEY, NAME])
 
 
 def entities_in(text: str) -> Column:
-    """All entities of a text in order.  Texts without any digit, @ or title are not searched."""
+    """All finds of the pattern in a text in order.  Texts without any digit, @ or title are not searched."""
     may = F.col(text).rlike("[0-9@]")
     for title in TITLES["male"] + TITLES["female"]:
         may = may | F.col(text).contains(title)
@@ -50,14 +65,24 @@ FIRST_NAMES = {
 LOWER = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
 
 
+def digits_of(text: Column) -> Column:
+    """The digits of a text alone."""
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
 def kind_of(entity: Column) -> Column:
-    return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"\A{IP}\z"), "ip").when(entity.rlike(r"\A[+(]"), "phone")
-            .when(entity.rlike(rf"\A{CARD}\z"), "card").when(entity.rlike(r"\A[0-9a-f]{32,}\z"), "secret").otherwise("name"))
+    """The kind of a find; a ``number`` only looks like a card and is no personal data."""
+    valid = F.call_function("luhn_check", digits_of(entity))
+    return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"\A{IP}\z"), "ip").when(entity.rlike(rf"\A{PHONE}\z"), "phone")
+            .when(entity.rlike(rf"\A{CARD}\z"), F.when(valid, "card").otherwise("number"))
+            .when(entity.rlike(rf"\A{HEXADECIMAL}\z"), "secret").when(entity.rlike(r"\A[0-9A-Za-z]+\z"), "key").otherwise("name"))
 
 
 def plain_form(entity: Column) -> Column:
-    """What spellings of one entity share: digits alone for phones and cards, else lower case."""
-    return F.when(entity.rlike(rf"\A(?:{PHONE}|{CARD})\z"), F.regexp_replace(entity, "[^0-9]", "")).otherwise(F.lower(entity))
+    """What spellings of one entity share: digits (after a + if international) for phones and cards, keys as they are, else lower case."""
+    dialled = F.regexp_replace(F.regexp_replace(entity, r"\A(?:00|(?=1[ .-]))", "+"), r"\(0\)|[^0-9+]", "")
+    return (F.when(entity.rlike(r"\A[0-9 ()+./-]+\z") & ~entity.rlike(rf"\A{IP}\z"), dialled)
+            .when(entity.rlike(r"\A[0-9A-Za-z]+\z") & ~entity.rlike(rf"\A{HEXADECIMAL}\z"), entity).otherwise(F.lower(entity)))
 
 
 def _pick(number: Column, choices: str) -> Column:
@@ -98,10 +123,17 @@ def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Colum
     octets = F.array_join(F.array(*[(number(i) % 254 + 1).cast("string") for i in range(4)]), ".")
     digits = "0123456789abcdef"
     hexadecimal = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), lambda i: _pick(number(i), digits)), "")
-    country = F.regexp_extract(entity, r"\A\+[0-9]{1,3}", 0)
+    hexadecimal = F.when(entity.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal)
+    kept = F.regexp_extract(entity, DIALLED, 0)
+    # Counted from the end, digits fall on the same places however the country code is written.
+    phone = F.concat(kept, F.reverse(drawn(F.reverse(F.substr(entity, F.length(kept) + 1, F.length(entity))))))
+    # The issuer's digit stays, and the last one is the check digit of those before it.
+    card = F.concat(F.left(entity, F.lit(1)), drawn(F.substr(entity, F.lit(2), F.length(entity) - 2)))
+    check = F.filter(F.array(*map(F.lit, "0123456789")), lambda d: F.call_function("luhn_check", F.concat(digits_of(card), d)))
     return (F.when(kind == "email", F.concat(drawn(local), F.lit("@"), domain))
             .when(kind == "ip", octets).when(kind == "secret", hexadecimal)
-            .when(kind == "phone", F.concat(country, drawn(F.substr(entity, F.length(country) + 1, F.length(entity)))))
+            .when(kind == "phone", phone)
+            .when(kind == "card", F.concat(card, check[0])).when(kind == "number", entity)
             .when(kind == "name", F.concat(title, F.when(person.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), family)).otherwise(drawn(entity)))
 
 
@@ -126,7 +158,7 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", doc_id:
     null, and a text without entities stays as it is.
     """
     work_root(docs.sparkSession)
-    entities = (docs.select(F.explode(entities_in(text)).alias("entity")).groupBy(plain_form(F.col("entity")).alias("plain"))
+    entities = (docs.select(F.explode(entities_in(text)).alias("entity")).where(kind_of(F.col("entity")) != "number").groupBy(plain_form(F.col("entity")).alias("plain"))
                 .agg(F.min("entity").alias("entity")))
     again = redraws(entities, key)
     names = docs.columns
