@@ -15,7 +15,7 @@ from lakeline.llm import curve_packing, exact_dedup, jobs, shingle_join, site_qu
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are probably junk or toxic."""
-    classifier = site_quality.train(docs, jobs.table(spark, root, "labels"), jobs.wanted_text())
+    classifier = site_quality.train(docs, jobs.table(spark, root, "labels"), jobs.wanted_text(), toxic=jobs.toxic_text())
     kept = site_quality.judge_documents(docs, classifier).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 

@@ -43,6 +43,11 @@ def wanted_text() -> Column:
     return (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
 
 
+def toxic_text() -> Column:
+    """Labels of toxic texts."""
+    return F.col("toxic") == 1
+
+
 def encode_sentencepiece_job(spark: SparkSession, root: str) -> DataFrame:
     """Count and digest the ids of every document, and the text decoded from them."""
     return sentencepiece_codec.encoded_digests(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
@@ -78,7 +83,7 @@ def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
 def site_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a document is wanted, from its text and its site."""
     docs = table(spark, root, "documents")
-    return site_quality.judge_documents(docs, site_quality.train(docs, table(spark, root, "labels"), wanted_text()))
+    return site_quality.judge_documents(docs, site_quality.train(docs, table(spark, root, "labels"), wanted_text(), toxic=toxic_text()))
 
 
 def packed_sequences_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ A logistic classifier reads each whole text.  Sites are judged by hierarchical e
   the hosts, or the paths, differ from their priors.
 
 The odds of a document are those of its text, times those of its path over those of the corpus.
+Where labels tell which texts are toxic, a model of its own drops those, however good the rest is.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.config import ship_package, work_root
+from lakeline.llm import toxicity
 from lakeline.llm.text import find_words, slices
 
 WORD_BITS = 18
@@ -31,13 +33,14 @@ MAX_WORDS = 400
 
 @dataclass
 class Classifier:
-    """``words``: hashed words with a weight each; ``style``: weights of the style features and a constant."""
+    """``words``: hashed words with a weight each; ``style``: weights of the style features and a constant; ``toxicity``: drops toxic texts."""
 
     words: np.ndarray
     word_weights: np.ndarray
     center: np.ndarray
     spread: np.ndarray
     style: np.ndarray
+    toxicity: toxicity.Toxicity | None = None
 
     def odds(self, texts: pa.Array) -> np.ndarray:
         """Log-odds of each text being good."""
@@ -105,15 +108,20 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int = 300) -> Classifier:
     return Classifier(chosen, weights[: len(chosen)], center, spread, weights[len(chosen) :])
 
 
-def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000, toxic: Column | None = None, lang: str = "lang") -> Classifier:
     """Fit the classifier to at most ``sample`` labelled documents, picked by a hash of their id.
 
     ``good`` is a condition on ``labels`` (doc_id, ...); labels where it is null are passed over.
+    ``toxic`` is another condition, null where nothing is known; with it, toxic texts of each language are told apart as well.
     """
     ship_package(docs.sparkSession)
-    picked = labels.select("doc_id", good.alias("good")).where("good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "good").toArrow().sort_by("doc_id")
-    return fit(rows.column("text").combine_chunks(), rows.column("good").to_numpy().astype(float))
+    picked = labels.select("doc_id", good.alias("good"), (F.lit(None).cast("boolean") if toxic is None else toxic).alias("toxic")).where("good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (docs.select("doc_id", "text", F.col(lang).cast("string").alias("lang")).join(F.broadcast(picked), "doc_id")
+            .select("doc_id", "text", "lang", "good", "toxic").toArrow().sort_by("doc_id"))
+    classifier = fit(rows.column("text").combine_chunks(), rows.column("good").to_numpy().astype(float))
+    rows = rows.filter(rows.column("toxic").is_valid())
+    classifier.toxicity = toxicity.fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(float), rows.column("lang").to_pylist())
+    return classifier
 
 
 def _posteriors(groups: DataFrame, prior: Column) -> DataFrame:
@@ -128,10 +136,11 @@ def _posteriors(groups: DataFrame, prior: Column) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, classifier: Classifier, host: str = "source", path: str = "lang", threshold: float = 0.3,
-                    text: str = "text", key: str = "doc_id") -> DataFrame:
+                    text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
     """One row per document: key, text_quality, site_quality, quality (probabilities) and kept.
 
-    A null host or path is a site of its own.  A document without words is not kept.
+    A null host or path is a site of its own.  A document without words is not kept, nor is a toxic one;
+    ``lang`` is the column with its language.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -142,11 +151,13 @@ def judge_documents(docs: DataFrame, classifier: Classifier, host: str = "source
         for batch in slices(batches):
             n = np.diff(find_words(batch.column("text")).first)
             odds = np.where(n > 0, np.clip(classifier.odds(batch.column("text")), -30, 30), -30)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "host", "path")), pa.array(odds)], ["key", "host", "path", "odds"])
+            toxic = classifier.toxicity.toxic(batch.column("text"), batch.column("lang")) if classifier.toxicity else np.zeros(len(n), bool)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "host", "path")), pa.array(odds), pa.array(toxic)],
+                                             ["key", "host", "path", "odds", "toxic"])
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                       F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.col(text).alias("text"))
-    rows = rows.mapInArrow(run, f"key {kind}, host string, path string, odds double").checkpoint()
+                       F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    rows = rows.mapInArrow(run, f"key {kind}, host string, path string, odds double, toxic boolean").checkpoint()
     p = 1 / (1 + F.exp(-F.col("odds")))
     paths = rows.groupBy("host", "path").agg(F.sum(p).alias("good"), F.count("*").alias("n"))
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
@@ -156,5 +167,5 @@ def judge_documents(docs: DataFrame, classifier: Classifier, host: str = "source
     site = F.greatest(F.least("posterior", F.lit(1 - 1e-6)), F.lit(1e-6))
     odds = F.col("odds") + F.log(site / (1 - site)) - float(np.log(corpus / (1 - corpus)))
     return (rows.join(sites.select("host", "path", "posterior"), ["host", "path"])
-            .select(F.col("key").alias(key), p.alias("text_quality"), site.alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"))
-            .withColumn("kept", F.col("quality") >= threshold))
+            .select(F.col("key").alias(key), p.alias("text_quality"), site.alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"), "toxic")
+            .withColumn("kept", (F.col("quality") >= threshold) & ~F.col("toxic")).drop("toxic"))
