@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from lakeline.llm import (
     curve_packing,
     exact_dedup,
+    fill_in_middle,
     inner_product_search,
+    lexical_search,
     masked_lm,
+    repeated_lines,
     repeated_passages,
     sentencepiece_codec,
     shingle_join,
@@ -100,3 +103,18 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten best other vectors, by inner product, of every vector whose id is divisible by 100."""
     vectors = inner_product_search.integer_vectors(table(spark, root, "embeddings"))
     return inner_product_search.top_by_inner_product(vectors, F.col("id") % 100 == 0)
+
+
+def benchmark_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that share most words with each benchmark item."""
+    return lexical_search.search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that an earlier document holds."""
+    return repeated_lines.kept_line_digests(table(spark, root, "documents"))
+
+
+def fill_in_middle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents rearranged to train a model to fill gaps."""
+    return fill_in_middle.fill_in_middle_digests(table(spark, root, "documents"))
