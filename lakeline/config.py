@@ -105,6 +105,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Declare what was written to ``path`` complete."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run (staging areas only)."""
     fs, p = _fs(spark, path)

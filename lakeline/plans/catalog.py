@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from lakeline.config import list_dirs, list_files
 from lakeline.functions.json import object_fields
+from lakeline.versions import table_path
 
 _REPORT_SCHEMA = "dataset string, format string, column string, type string"
 
@@ -87,13 +88,14 @@ def discover(spark: SparkSession, root: str) -> DataFrame:
     """One row per dataset column under ``root``: ``dataset, format, column, type``."""
     rows = []
     base = root.rstrip("/")
-    for path in _datasets(spark, base):
+    for dataset in _datasets(spark, base):
+        path = table_path(spark, dataset)
         kind = _dataset_format(spark, path)
         if kind is None:
             continue
         fmt, layout = kind
         schema = infer_schema(spark, path, fmt, layout)
-        rel = path[len(base) + 1:]
+        rel = dataset[len(base) + 1:]
         label = f"{fmt}:{layout}" if layout else fmt
         rows.extend((rel, label, f.name, f.dataType.simpleString()) for f in schema.fields)
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
@@ -137,14 +139,15 @@ def register(spark: SparkSession, database: str, tables: dict[str, tuple[str, St
              prefix: str = "") -> DataFrame:
     """Register tables ``{name: (path, schema, partition columns)}`` in ``database``.
 
-    Creates the database if absent.  Idempotent: registering again in the same session changes
+    Creates the database if absent.  A path with versions is registered at its current one, so register
+    again after a refresh.  Idempotent: registering again in the same session changes
     nothing.  Returns ``table_name, n_rows`` with one row per table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     frames = []
     for name, (path, schema, parts) in tables.items():
         full = f"{_quote(database)}.{_quote(prefix + name)}"
-        register_table(spark, full, path, schema, parts)
+        register_table(spark, full, table_path(spark, path), schema, parts)
         frames.append(spark.table(full).groupBy().count()
                       .select(F.lit(prefix + name).alias("table_name"), F.col("count").alias("n_rows")))
     return _union_all(spark, frames, "table_name string, n_rows bigint")

@@ -1,11 +1,12 @@
 """Consolidation: raw sources to processed Parquet snapshots plus one run-log row per run.
 
 Each source is read with its declared layout and schema, checked for emptiness with a short
-``isEmpty`` probe, tagged with lineage and written through a staging folder (see
+``isEmpty`` probe, tagged with lineage and written as a new version of its table (see
 ``write_snapshot``), which also yields its row count.  Sources are independent: a source that is
 missing or empty counts 0 and keeps its previous output; a source that fails marks the run
 ``PARTIAL`` and keeps its previous output as well.  Lookup payloads that are not one JSON object
-are set aside in a quarantine table instead of entering the processed table.
+are set aside in a quarantine table instead of entering the processed table, and so are the rows with
+unreadable values of a CSV source that allows it, with their text and the names of the bad columns.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeline.plans.lookups import parse_payloads
 from lakeline.schemas import LOOKUPS, RUN_LOG, Source, with_lineage
 from lakeline.sinks.writers import append_run_log, tag_lineage, write_snapshot
-from lakeline.sources.files import read_or_empty
+from lakeline.sources.files import read_or_empty, read_table
 
 # Processed table columns of the lookup source (records plus lineage).
 LOOKUP_TABLE_COLUMNS = [f.name for f in with_lineage(LOOKUPS).fields]
@@ -41,21 +42,23 @@ def consolidate_source(spark: SparkSession, source: Source, table_path: str, run
     if err:
         out.error = err
         return out
+
+    def divert(rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processed_at").parquet(quarantine_path))
+
     try:
         if df.isEmpty():
             return out
+        set_aside = divert if quarantine_path else None
         if source.fmt == "landing":
-            tagged = tag_lineage(parse_payloads(df), source.name, run_ts)
-            keep = F.col("reason").isNull()
-
-            def divert(staged: DataFrame) -> None:
-                if quarantine_path:
-                    (staged.where(~keep).select("landing_key", "body", "landed_at", "reason", "processed_at")
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("processed_at").parquet(quarantine_path))
-
-            out.rows = write_snapshot(spark, tagged, table_path, keep_history, keep=keep,
-                                      columns=LOOKUP_TABLE_COLUMNS, on_staged=divert)
+            rows = tag_lineage(parse_payloads(df), source.name, run_ts)
+            out.rows = write_snapshot(
+                spark, rows, table_path, keep_history, F.col("reason").isNull(), LOOKUP_TABLE_COLUMNS,
+                set_aside and (lambda bad: set_aside(bad.select("landing_key", "body", "landed_at", "reason", "processed_at"))))
+        elif source.set_aside:
+            rows = tag_lineage(df, source.name, run_ts)
+            out.rows = write_snapshot(spark, rows, table_path, keep_history, F.col("bad_text").isNull(),
+                                      [c for c in rows.columns if c not in ("bad_text", "bad_columns")], set_aside)
         else:
             out.rows = write_snapshot(spark, tag_lineage(df, source.name, run_ts), table_path, keep_history)
         out.written = True
@@ -68,8 +71,8 @@ def consolidate(spark: SparkSession, job_name: str, sources: list[Source], proce
                 run_log_path: str, run_ts: datetime, keep_history: bool = False) -> DataFrame:
     """Refresh one processed table per source and log the run; returns the run-log row.
 
-    Tables go to ``<processed_root>/<source name>``; rejected lookup payloads to
-    ``<processed_root>/quarantine/<source name>``.  No row is logged (and an empty frame is
+    Tables go to ``<processed_root>/<source name>`` (read them with ``read_table``); what was set aside
+    to ``<processed_root>/quarantine/<source name>``.  No row is logged (and an empty frame is
     returned) when every source is empty without error.
     """
     root = processed_root.rstrip("/")
@@ -86,7 +89,7 @@ def consolidate(spark: SparkSession, job_name: str, sources: list[Source], proce
 def snapshot_counts(spark: SparkSession, processed_root: str, tables: list[str]) -> DataFrame:
     """Rows per table and ``processed_at`` snapshot, read from the processed folders."""
     root = processed_root.rstrip("/")
-    frames = [spark.read.parquet(f"{root}/{t}").groupBy("processed_at").count()
+    frames = [read_table(spark, f"{root}/{t}").groupBy("processed_at").count()
               .select(F.lit(t).alias("table_name"), F.col("processed_at").cast("string"),
                       F.col("count").alias("n_rows"))
               for t in tables]

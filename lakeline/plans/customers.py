@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeline.config import is_complete, list_dirs, scratch_dir
+from lakeline.config import scratch_dir
 from lakeline.functions.codes import normal_email, normal_phone
 from lakeline.functions.time import month_of
 from lakeline.operators.components import connected_components
 from lakeline.operators.latest import latest_per_key
 from lakeline.schemas import SHOPPERS
 from lakeline.sources.files import load
+from lakeline.versions import current_version, publish
 
 # Order that decides which record of a customer is current: latest export first, then the
 # greatest attribute tuple (nulls lowest) among records of the same export time.
@@ -33,14 +34,10 @@ def upsert_current(spark: SparkSession, updates: DataFrame, path: str) -> DataFr
     the table readable and its unfinished version is passed over.  Re-applying the same exports, in
     any batching, yields the same rows.
     """
-    versions = sorted((int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("version=")), reverse=True)
-    version = max(versions, default=0)
-    newest = next((v for v in versions if is_complete(spark, f"{path}/version={v}")), None)
-    base = None if newest is None else spark.read.schema(SHOPPERS).parquet(f"{path}/version={newest}")
+    newest = current_version(spark, path)
+    base = None if newest is None else spark.read.schema(SHOPPERS).parquet(newest)
     merged = updates if base is None else base.unionByName(updates.select(*base.columns))
-    current = current_shoppers(merged)
-    current.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
-    return spark.read.schema(SHOPPERS).parquet(f"{path}/version={version + 1}")
+    return spark.read.schema(SHOPPERS).parquet(publish(current_shoppers(merged), path))
 
 
 def version_history(shoppers: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ class Source:
 
     fmt is ``csv``, ``json`` or ``landing`` (one JSON payload per file).  layout applies to JSON:
     ``lines`` for JSON Lines, ``array`` for files holding one top-level array.  renames maps raw
-    column names (for example from another language) to ours and is applied after the read.
+    column names (for example from another language) to ours and is applied after the read.  With
+    set_aside, CSV rows that hold unreadable values are set aside instead of failing the source.
     """
 
     name: str
@@ -95,6 +96,7 @@ class Source:
     schema: StructType | None = None
     layout: str = "lines"
     renames: dict[str, str] = field(default_factory=dict)
+    set_aside: bool = False
 
 
 def default_sources(raw_root: str) -> list[Source]:

@@ -13,10 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.config import remove_own_dir, scratch_dir
 from lakeline.functions.time import iso_literal
 from lakeline.schemas import RUN_LOG
 from lakeline.sources.files import CSV_TEXT_OPTIONS
+from lakeline.versions import UNMARKED, current_version, next_version, switch_to
 
 # Timestamps in exported CSV: ISO text with six fraction digits, no zone.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -41,51 +41,38 @@ def tag_lineage(df: DataFrame, source: str, run_ts: datetime) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, path: str, keep_history: bool = False,
                    keep: Column | None = None, columns: list[str] | None = None,
-                   on_staged: Callable[[DataFrame], None] | None = None) -> int:
+                   set_aside: Callable[[DataFrame], None] | None = None) -> int:
     """Write a processed snapshot partitioned by ``processed_at`` and return its row count.
 
-    The rows are first written to a staging folder of this run, which fully reads and checks the
-    source; only then is the table replaced.  In history mode without a row split, Spark's dynamic
-    partition overwrite gives the same protection in a single pass.  A source that fails mid-read therefore leaves the
-    previous snapshot intact.  By default the table is overwritten as a whole (one current
-    snapshot); with ``keep_history`` only the run's own partition is replaced and earlier snapshots
-    stay.  ``keep`` selects the staged rows that form the table (the count covers only those) and
-    ``columns`` its columns; ``on_staged`` receives the staged rows, for example to divert the
-    others.  The count is observed during the staging write, not by a separate scan.  If replacing
-    the table fails, the staged rows are kept and the error names their folder, so no rows are lost.
+    The rows are written once, as the next version of the table (see ``lakeline.versions``), and
+    readers switch to it when all is done.  A source that fails midway therefore leaves the previous
+    snapshot as it was.  With ``keep_history`` the run's own partition is added to the current version,
+    or replaced there; Spark moves it in place only after the last row was written.
+
+    ``keep`` selects the rows that form the table (the count covers only those) and ``columns`` its
+    columns.  The others go to ``set_aside``, before the switch; the source is read a second time for
+    them, only if there are any.  Without a single row to keep, the previous snapshot stays.
     """
-    obs = Observation()
-    counted = F.count_if(keep) if keep is not None else F.count(F.lit(1))
-    if keep_history and keep is None and on_staged is None and columns is None:
-        # Dynamic partition overwrite stages the output itself and swaps in the run's partition at
-        # job commit, so a failed read leaves every earlier partition intact: one pass suffices.
-        (df.observe(obs, counted.alias("n")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("processed_at").parquet(path))
-        return int(obs.get["n"] or 0)
-    staging = scratch_dir(spark, "staging")
-    replacing = False
-    try:
-        df.observe(obs, counted.alias("n")).write.mode("overwrite").parquet(staging)
-        n = int(obs.get["n"] or 0)
-        staged = spark.read.parquet(staging)
-        if on_staged is not None:
-            on_staged(staged)
-        table = staged.where(keep) if keep is not None else staged
-        if columns is not None:
-            table = table.select(*columns)
-        mode = "dynamic" if keep_history else "static"
-        replacing = True
-        (table.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("processed_at").parquet(path))
-        replacing = False
-        return n
-    except Exception as err:
-        if replacing:
-            raise RuntimeError(f"could not write {path}; the new rows are kept in {staging}") from err
-        raise
-    finally:
-        if not replacing:
-            remove_own_dir(spark, staging)
+    seen = Observation()
+    kept = F.lit(True) if keep is None else keep
+    table = df.observe(seen, F.count_if(kept).alias("kept"), F.count_if(~kept).alias("others"))
+    if keep is not None:
+        table = table.where(keep)
+    if columns is not None:
+        table = table.select(*columns)
+    current = current_version(spark, path) if keep_history else None
+    if current:
+        folder, writer = current, table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        folder = next_version(spark, path)
+        writer = table.write.options(**UNMARKED)
+    writer.partitionBy("processed_at").parquet(folder)
+    counts = seen.get
+    if counts["others"] and set_aside is not None:
+        set_aside(df.where(~kept))
+    if counts["kept"] and not current:
+        switch_to(spark, folder)
+    return counts["kept"]
 
 
 def append_run_log(spark: SparkSession, path: str, job_name: str, run_ts: datetime,

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeline.functions.json import json_value
 from lakeline.functions.time import utc_wall_clock
 from lakeline.schemas import Source
+from lakeline.versions import table_path
 
 # CSV options that keep text exactly as written: no trimming, RFC 4180 quote escaping.
 CSV_TEXT_OPTIONS = {
@@ -44,6 +45,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return r.csv(path)
 
 
+def read_csv_with_faults(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headered CSV files whose rows may hold values that are not of their column's type.
+
+    The columns of ``schema`` are followed by ``bad_columns`` and ``bad_text``, both null for a good row.
+    A bad row has null in place of each unreadable value; ``bad_columns`` names those columns in
+    alphabetical order, and ``bad_text`` is the row's text in the file.  A row with too many or too few
+    fields is bad as well, with the columns that it lacks, if any, as bad ones.  An empty field is a null and no
+    fault.  Rows are judged by the same reader as in :func:`read_csv`, and a reordered header still
+    fails the read.
+    """
+    rows = (spark.read.options(**CSV_TEXT_OPTIONS).option("recursiveFileLookup", "true").option("enforceSchema", "false")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "bad_text")
+            .schema(StructType([*schema.fields, StructField("bad_text", StringType())])).csv(path))
+    fields = F.split(F.regexp_replace("bad_text", r'"(?:[^"]|"")*"', "x"), ",", -1)
+    as_text = F.from_csv("bad_text", ", ".join(f"`{f.name}` string" for f in schema.fields), {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "header"})
+    # One struct for the whole row, so that its text is split once and not once for each column.
+    unread = F.transform(F.array(F.struct(as_text.alias("raw"), F.size(fields).alias("n"))), lambda x: F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNull() & (x["raw"][f.name].isNotNull() | (x["n"] <= i)), F.lit(f.name)) for i, f in enumerate(schema.fields)])))
+    return rows.select(*schema.names, F.when(F.col("bad_text").isNotNull(), F.array_sort(unread[0])).alias("bad_columns"), "bad_text")
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
               layout: str = "lines") -> DataFrame:
     """Read JSON files: ``lines`` (one object per line), ``array`` (one top-level array per file) or
@@ -93,9 +115,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_table(spark: SparkSession, name_or_path: str, schema: StructType | None = None) -> DataFrame:
-    """A processed table by catalog name, or by path when the argument contains a slash."""
+    """A processed table by catalog name, or by path when the argument contains a slash (its current version)."""
     if "/" in name_or_path:
-        return read_parquet(spark, name_or_path, schema)
+        return read_parquet(spark, table_path(spark, name_or_path), schema)
     return spark.table(name_or_path)
 
 
@@ -107,7 +129,8 @@ def load(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Read one declared source with its layout and schema, then apply its renames."""
     if source.fmt == "csv":
-        df = read_csv(spark, source.path, source.schema)
+        read = read_csv_with_faults if source.set_aside else read_csv
+        df = read(spark, source.path, source.schema)
     elif source.fmt == "json":
         df = read_json(spark, source.path, source.schema, source.layout)
     elif source.fmt == "landing":

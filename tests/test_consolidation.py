@@ -4,10 +4,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeline.plans import catalog, consolidation
-from lakeline.schemas import LOOKUPS, PURCHASES, RUN_LOG, SHOPPERS, default_sources, with_lineage
+from lakeline.schemas import LOOKUPS, PURCHASES, RUN_LOG, SHOPPERS, Source, default_sources, with_lineage
 from lakeline.sinks.writers import tag_lineage, write_snapshot
+from lakeline.sources.files import read_table
 from tests.test_readers_writers import HEADER, SHOPPER_OBJS, write
 
 T1, T2 = datetime(2025, 1, 1, 6), datetime(2025, 1, 1, 8, 0, 0, 5)
@@ -35,7 +37,7 @@ def run(spark, tmp, ts, keep_history=False, sources=None):
 def test_full_run_counts_and_lineage(spark, tmp):
     (row,) = run(spark, tmp, T1)
     assert (row.sales_count, row.customers_count, row.postal_count, row.status) == (3, 2, 2, "SUCCESS")
-    p = spark.read.parquet(f"{tmp}/out/purchases")
+    p = read_table(spark, f"{tmp}/out/purchases")
     assert {r.processed_at for r in p.select("processed_at").distinct().collect()} == {"2025-01-01T06:00:00.000000"}
     assert {r.source for r in p.select("source").distinct().collect()} == {"purchases"}
     assert p.where("postal_code = '00420001'").count() == 3
@@ -46,7 +48,7 @@ def test_full_run_counts_and_lineage(spark, tmp):
 def test_second_run_replaces_or_keeps_history(spark, tmp):
     run(spark, tmp, T1)
     run(spark, tmp, T2)
-    parts = spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().count()
+    parts = read_table(spark, f"{tmp}/out/shoppers").select("processed_at").distinct().count()
     assert parts == 1
     assert spark.read.parquet(f"{tmp}/out/run_log").count() == 2
 
@@ -67,10 +69,10 @@ def test_failed_source_keeps_old_snapshot(spark, tmp):
     srcs = default_sources(f"{tmp}/raw")
     (row,) = consolidation.consolidate(spark, "consolidate", srcs, f"{tmp}/out", f"{tmp}/out/run_log", T2).collect()
     assert (row.status, row.sales_count, row.customers_count) == ("PARTIAL", 0, 2)
-    p = spark.read.parquet(f"{tmp}/out/purchases")
+    p = read_table(spark, f"{tmp}/out/purchases")
     assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
     assert p.count() == 3
-    s = spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().collect()
+    s = read_table(spark, f"{tmp}/out/shoppers").select("processed_at").distinct().collect()
     assert [r.processed_at for r in s] == ["2025-01-01T08:00:00.000005"]
 
 
@@ -142,10 +144,10 @@ def test_failed_source_in_history_mode_adds_no_partition(spark, tmp):
     (row,) = consolidation.consolidate(spark, "c", default_sources(f"{tmp}/raw"), f"{tmp}/out",
                                        f"{tmp}/out/run_log", T2, keep_history=True).collect()
     assert (row.status, row.sales_count) == ("PARTIAL", 0)
-    p = spark.read.parquet(f"{tmp}/out/purchases")
+    p = read_table(spark, f"{tmp}/out/purchases")
     assert [r.processed_at for r in p.select("processed_at").distinct().collect()] == ["2025-01-01T06:00:00.000000"]
     assert p.count() == 3
-    assert spark.read.parquet(f"{tmp}/out/shoppers").select("processed_at").distinct().count() == 2
+    assert read_table(spark, f"{tmp}/out/shoppers").select("processed_at").distinct().count() == 2
 
 
 def test_columns_of_any_partition_or_file_count(spark, tmp):
@@ -174,9 +176,47 @@ def test_discovery_reads_every_file(spark, tmp):
     assert got == {("json:lines", "a"), ("json:lines", "late")}
 
 
-def test_rows_survive_a_failed_table_write(spark, tmp):
-    write(tmp, "taken", "a file where the table's folder should be")
+def test_interrupted_write_leaves_the_table_as_it_was(spark, tmp):
     rows = tag_lineage(spark.range(5), "s", T1)
-    with pytest.raises(RuntimeError) as err:
-        write_snapshot(spark, rows, f"{tmp}/taken/table")
-    assert spark.read.parquet(str(err.value).rsplit(" ", 1)[-1]).count() == 5
+    assert write_snapshot(spark, rows, f"{tmp}/table") == 5
+
+    def stop(_rows):
+        raise RuntimeError("stopped before the switch")
+
+    with pytest.raises(RuntimeError):
+        write_snapshot(spark, tag_lineage(spark.range(9), "s", T2), f"{tmp}/table", keep=F.col("id") > 1, set_aside=stop)
+    broken = tag_lineage(spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("bad row")))), "s", T2)
+    with pytest.raises(Exception, match="bad row"):
+        write_snapshot(spark, broken, f"{tmp}/table")
+    assert sorted(r.id for r in read_table(spark, f"{tmp}/table").collect()) == [0, 1, 2, 3, 4]
+    assert write_snapshot(spark, tag_lineage(spark.range(2), "s", T2), f"{tmp}/table") == 2
+    assert {(r.id, r.processed_at) for r in read_table(spark, f"{tmp}/table").collect()} == {(0, "2025-01-01T08:00:00.000005"), (1, "2025-01-01T08:00:00.000005")}
+
+
+def test_unreadable_rows_are_set_aside(spark, tmp):
+    # Made-up rows: unreadable values in several columns, a quoted comma, a field too few and one too many.
+    bad = ['2,x,"a, ""b""",n/a,2024-01-31,1,f1,2024-02-01T00:00:00', "3,1,p,1.00,00/00/0000,1,f1,soon", "4,1,p,1.00,2024-01-31,1,f1",
+           "5,1,p,1.00,2024-01-31,1,f1,2024-02-01T00:00:00,extra", "x,1,p,1.00,2024-01-31,1,f1,2024-02-01T00:00:00"]
+    good = ["1,1, p ,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00", "1,1, p ,0.10,2024-01-31,00420001,f1,2024-02-01T00:00:00", "6,,,,,,f1,"]
+    write(f"{tmp}/in/a", "a.csv", HEADER + "\n".join(bad[:2] + good) + "\n")
+    write(f"{tmp}/in/b", "b.csv", HEADER + "\n".join(bad[2:] + bad[4:]) + "\n")
+    source = Source("purchases", "csv", f"{tmp}/in", PURCHASES, set_aside=True)
+    (row,) = run(spark, tmp, T1, sources=[source])
+    assert (row.sales_count, row.status) == (3, "SUCCESS")
+    table = read_table(spark, f"{tmp}/out/purchases")
+    assert table.columns == [f.name for f in with_lineage(PURCHASES).fields]
+    assert sorted((r.sale_id, r.product) for r in table.collect()) == [(1, " p "), (1, " p "), (6, None)]
+    aside = spark.read.parquet(f"{tmp}/out/quarantine/purchases").collect()
+    assert sorted(r.bad_text for r in aside) == sorted(bad + bad[4:])
+    assert {r.bad_text: r.bad_columns for r in aside} == dict(zip(bad, [["amount", "customer_id"], ["received_at", "sale_date"], ["received_at"], [], ["sale_id"]], strict=True))
+    assert {r.sale_id: (r.product, r.amount is None) for r in aside if r.sale_id} == {2: ('a, "b"', True), 3: ("p", False), 4: ("p", False), 5: ("p", False)}
+
+
+def test_source_of_unreadable_rows_only_keeps_the_old_table(spark, tmp):
+    write(f"{tmp}/in", "a.csv", HEADER + "1,1,p,0.10,2024-01-31,1,f1,2024-02-01T00:00:00\n")
+    source = Source("purchases", "csv", f"{tmp}/in", PURCHASES, set_aside=True)
+    run(spark, tmp, T1, sources=[source])
+    write(f"{tmp}/in", "a.csv", HEADER + "1,1,p,unreadable,2024-01-31,1,f1,2024-02-01T00:00:00\n")
+    run(spark, tmp, T2, sources=[source])
+    assert read_table(spark, f"{tmp}/out/purchases").count() == 1
+    assert spark.read.parquet(f"{tmp}/out/quarantine/purchases").count() == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeline.plans.consolidation import consolidate
 from lakeline.plans.ingest import ingest_api
 from lakeline.schemas import PURCHASES, Source
+from lakeline.sources.files import read_table
 from lakeline.sources.http import Response, fetch
 from lakeline.streaming.jobs import ingest_new_files
 from tests.test_readers_writers import HEADER, write
@@ -81,7 +82,7 @@ def test_landed_payloads_reach_the_lookup_table(spark, tmp):
     (run,) = consolidate(spark, "c", [source], f"{tmp}/out", f"{tmp}/out/run_log", FETCHED).collect()
     assert (run.postal_count, run.status) == (41, "SUCCESS")
     codes = {f"{i:08d}" for i in [*range(40), 99999999]}
-    assert {r.postal_code for r in spark.read.parquet(f"{tmp}/out/lookups").collect()} == codes
+    assert {r.postal_code for r in read_table(spark, f"{tmp}/out/lookups").collect()} == codes
     ingest_new_files(spark, source, f"{tmp}/stream", f"{tmp}/ckpt")
     rows = spark.read.parquet(f"{tmp}/stream").collect()
     assert len(rows) == len({r.landing_key for r in rows}) == 41 and {r.postal_code for r in rows} == codes

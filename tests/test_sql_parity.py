@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.plans import customers, fetches, lookups, reports, runs, sales
+from lakeline.plans import customers, fetches, lookups, products, reports, runs, sales, sales_view
 from tests.conftest import as_rows, duck
 
 CASES = [
@@ -50,6 +50,10 @@ CASES = [
     (fetches.fetch_retry_candidates_job, fetches.FETCH_RETRY_CANDIDATES_SQL),
     (fetches.fetch_success_by_hour_job, fetches.FETCH_SUCCESS_BY_HOUR_SQL),
     (lookups.lookup_freshness_by_code_job, lookups.LOOKUP_FRESHNESS_SQL),
+    (sales_view.build_consolidated_sales_view_job, sales_view.SALES_VIEW_SQL),
+    (products.standardize_product_names_job, products.STANDARD_NAMES_SQL),
+    (products.products_bought_together_job, products.BOUGHT_TOGETHER_SQL),
+    (runs.stale_source_periods_job, runs.STALE_PERIODS_SQL),
 ]
 
 
