@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,23 +24,29 @@ RESPONSE_FIELDS = [
     StructField("status", IntegerType()),
     StructField("body", StringType()),
     StructField("error", StringType()),
+    StructField("location", StringType()),
     StructField("fetched_at", TimestampNTZType()),
 ]
 
 
 @dataclass
 class Response:
-    """What one request produced: an HTTP status and body, or a transport error."""
+    """What one request produced: an HTTP status and body, or a transport error.
+
+    ``location`` is the full URL that a redirect names, if the transport did not follow it.
+    """
 
     status: int | None = None
     body: str | None = None
     error: str | None = None
+    location: str | None = None
 
 
 class HttpTransport:
     """GET with urllib3: bounded connection pool, time limit, retries of failed connections, redirects.
 
-    An HTTP error status is an answer and is not retried.
+    An HTTP error status is an answer and is not retried.  With ``retries`` and ``redirects`` of 0 every
+    call is one attempt, for callers that count attempts themselves.
     """
 
     def __init__(self, timeout: float = 10.0, headers: dict[str, str] | None = None, maxsize: int = 4,
@@ -54,7 +61,8 @@ class HttpTransport:
     def __call__(self, request: dict) -> Response:
         try:
             r = self._pool.request("GET", request["url"], timeout=self._timeout, retries=self._retries)
-            return Response(int(r.status), r.data.decode("utf-8", errors="replace"), None)
+            target = r.headers.get("Location") if 300 <= r.status < 400 else None
+            return Response(int(r.status), r.data.decode("utf-8", errors="replace"), None, target and urljoin(request["url"], target))
         except Exception as e:
             return Response(None, None, f"{type(e).__name__}: {e}")
 
@@ -66,7 +74,7 @@ def utc_clock(_request: dict) -> datetime:
 
 def fetch(requests: DataFrame, transport_factory: Callable[[], Callable[[dict], Response]],
           clock: Callable[[dict], datetime] = utc_clock, partitions: int | None = None) -> DataFrame:
-    """Issue one GET per request row; returns the request columns plus status, body, error, fetched_at.
+    """Issue one GET per request row; returns the request columns plus status, body, error, location, fetched_at.
 
     The requests are spread over ``partitions`` tasks, by default one per core of the cluster; this
     bounds the load on the service.  The
@@ -86,6 +94,7 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Callable[[dict],
             res["status"] = pd.array([o.status for o, _ in out], dtype="Int32")
             res["body"] = [o.body for o, _ in out]
             res["error"] = [o.error for o, _ in out]
+            res["location"] = [o.location for o, _ in out]
             res["fetched_at"] = pd.to_datetime(pd.Series([t for _, t in out], dtype="object"))
             yield res
 

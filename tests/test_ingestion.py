@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline.plans.consolidation import consolidate
-from lakeline.plans.ingest import ingest_api
+from lakeline.plans.ingest import ingest_api, ingest_api_with_retries
 from lakeline.schemas import PURCHASES, Source
 from lakeline.sources.files import read_table
 from lakeline.sources.http import Response, fetch
@@ -135,3 +135,43 @@ def test_incremental_landing_files_parse_and_skip_bad(spark, tmp):
     assert [r.postal_code for r in rows] == ["01001000", "02002000"]
     assert json.loads(rows[1].other_fields["extra"]) == {"k": 1}
     assert not os.path.exists(f"{tmp}/unused")
+
+
+class FlakyTransport:
+    """Made-up service: request n fails n times; 9 is always redirected, 8 once; calls leave a file each."""
+
+    def __init__(self, calls):
+        self.calls = calls
+
+    def __call__(self, request):
+        number, attempt = int(request["request_id"]), int(request["attempt"])
+        open(f"{self.calls}/{number}-{attempt}-{request['url'].rsplit('/', 1)[-1]}", "x").close()
+        if number == 9 or (number == 8 and attempt == 1):
+            return Response(301, "", None, f"https://lookup.invalid/moved{attempt}")
+        if number < 8 and attempt <= number:
+            return Response(None, None, "connection reset")
+        return Response(404 if number == 7 else 200, f'{{"cep": "{number}"}}')
+
+
+def test_only_failed_requests_are_tried_again(spark, tmp):
+    os.makedirs(f"{tmp}/calls")
+    calls = f"{tmp}/calls"
+    requests = spark.createDataFrame([(i, f"https://lookup.invalid/{i}") for i in (0, 1, 3, 4, 8, 9)], "request_id bigint, url string")
+
+    def run():
+        out = ingest_api_with_retries(spark, requests, f"{tmp}/landing", f"{tmp}/runs/r1", lambda: FlakyTransport(calls), canned_clock, pause=0, partitions=2)
+        return {r.request_id: (r.url, r.n_attempts, r.http_status, r.status_code, r.landed) for r in out.collect()}
+
+    want = {0: (1, 200, 200, True), 1: (2, 200, 200, True), 3: (4, 200, 200, True), 4: (4, None, 500, False), 8: (2, 200, 200, True), 9: (4, 301, 500, False)}
+    want = {i: (f"https://lookup.invalid/{i}", *row) for i, row in want.items()}
+    assert run() == want
+    sent = sorted(os.listdir(calls))
+    assert len(sent) == 17 and "8-2-moved1" in sent and "9-4-moved3" in sent
+    # Started again after a stop: the rounds that were stored send nothing, the last one is repeated.
+    os.remove(f"{tmp}/runs/r1/attempt=4/_SUCCESS")
+    for name in sent:
+        if name[2] == "4":
+            os.remove(f"{calls}/{name}")
+    assert run() == want and sorted(os.listdir(calls)) == sent
+    lines = spark.read.option("recursiveFileLookup", "true").text(f"{tmp}/landing").collect()
+    assert sorted(json.loads(r.value)["cep"] for r in lines) == ["0", "1", "3", "8"]
