@@ -2,7 +2,8 @@
 
 A document's hashed word counts are projected to four dimensions, where similar documents lie close
 together.  Its position on a Hilbert curve through that space is its sort key.  The documents are
-range-sorted by it and laid end to end, so a sequence holds neighbours on the curve.  A document that
+range-sorted by it, with bounds from a sample, and laid end to end, so a sequence holds neighbours on
+the curve.  A document that
 does not fit is cut, so every sequence is full.  What is left at the end of a range is cut into
 sequences whose lengths are powers of two, which need no padding either.
 """
@@ -17,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -30,6 +32,10 @@ LONG_GAP = re.compile(r"\s\s\s|\s\s\Z")
 #: Marks a word that has no space before it; texts that hold it are not split.
 BARE = "\0"
 DIMS, LEVELS = 4, 10
+#: Documents with one place on the curve are ordered by so many bits of a hash of their key.
+TIE_BITS = 62 - DIMS * LEVELS
+#: Text in one range, and about how many documents are sampled to find the bounds of the ranges.
+RANGE_BYTES, SAMPLE = 128 << 20, 20_000
 
 
 class Tokenizer(dict):
@@ -45,11 +51,26 @@ class Tokenizer(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the unit of parallel work
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.line_end = self.library.encode("\n", add_special_tokens=False).ids
         self.keep_words = keep_words
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words.  They go to the library as the lines of one text, which costs far less than a text each.
+
+        Its ids are cut at the line ends.  A word that ends in white space would merge with its line end, so it goes alone.
+        """
+        texts = [w[1:] if w[:1] == BARE else " " + w for w in words]
+        alone = [i for i, t in enumerate(texts) if len(self.line_end) != 1 or t[-1:].isspace()]
+        self.update(zip([words[i] for i in alone], self._library_ids([texts[i] for i in alone]), strict=True))
+        lines = [i for i, t in enumerate(texts) if len(self.line_end) == 1 and not t[-1:].isspace()]
+        ids = self._library_ids(["\n".join([texts[i] for i in lines] + [""])])[0]
+        ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
+        starts = [0, *(ends + 4).tolist()]
+        self.update((words[i], ids[a:b]) for i, a, b in zip(lines, starts, ends.tolist(), strict=False))
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them without added special tokens."""
         if len(self) > self.keep_words:
@@ -57,8 +78,7 @@ class Tokenizer(dict):
         split = [[t] if BARE in t or LONG_GAP.search(t) or any(s in t for s in self.special)
                  else t.replace("\n", f" {BARE}\n {BARE}").split(" ") for t in texts]
         heads = self._library_ids([words[0] for words in split])
-        new = list({w for words in split for w in words[1:] if w not in self})
-        self.update(zip(new, self._library_ids([w[1:] if w[:1] == BARE else " " + w for w in new]), strict=True))
+        self.learn(list({w for words in split for w in words[1:] if w not in self}))
         return [np.frombuffer(head + b"".join(map(self.__getitem__, words[1:])), "<u4") for head, words in zip(heads, split, strict=True)]
 
 
@@ -132,25 +152,46 @@ class Layout:
             self.size -= size
 
 
+def range_bounds(placed: DataFrame, parts: int | None) -> np.ndarray:
+    """Upper bounds of ranges with about as much text each, from sampled documents (place, size, share of all)."""
+    sample = placed.toPandas().sort_values("place")
+    size = sample["size"].to_numpy(np.float64) + 1
+    if parts is None:
+        whole = size.sum() / sample["share"].iloc[0] if len(sample) else 0
+        parts = max(placed.sparkSession.sparkContext.defaultParallelism, int(whole // RANGE_BYTES) + 1)
+    at = np.searchsorted(np.cumsum(size), size.sum() * np.arange(1, parts) / parts)
+    return sample["place"].to_numpy(np.int64)[at] if len(sample) else np.zeros(parts - 1, np.int64)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0, text: str = "text",
                    key: str = "doc_id", parts: int | None = None) -> DataFrame:
     """Pack every whole document, ended by ``end_id``, into sequences of at most ``length`` ids.
 
     One row per piece: key, start, length, ids (little-endian unsigned 32-bit), doc_tokens,
-    sequence_id, offset.  A null or empty text is its end id alone.  Equal documents share a curve
-    key and are ordered by ``key``, so a large group of copies is spread over several ranges.
+    sequence_id, offset.  A null or empty text is its end id alone.  Equal documents share a place on the
+    curve and are ordered by a hash of ``key``, so a large group of copies is spread over several ranges.
+    There are ``parts`` ranges, by default one for each 128 MB of text, or for each core if that is more.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     spark = docs.sparkSession
     ship_package(spark)
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[key].dataType.simpleString()
     fields = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
+    def places(batch: pa.RecordBatch) -> np.ndarray:
+        return (curve_keys(batch.column("text")) << TIE_BITS) | batch.column("tie").to_numpy(zero_copy_only=False)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            size = pc.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(places(batch)), size, pa.array(np.full(len(size), share))], ["place", "size", "share"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(curve_keys(batch.column("text")))], ["key", "text", "curve"])
+            at = places(batch)
+            part = np.searchsorted(bounds, at).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text"), pa.array(at), pa.array(part)], ["key", "text", "place", "part"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(definition)
@@ -171,9 +212,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
         if layout.size:
             yield rows([1 << i for i in reversed(range(layout.size.bit_length())) if layout.size >> i & 1], key_type)
 
-    placed = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-              .mapInArrow(place, f"key {kind}, text string, curve long"))
-    ordered = placed.repartitionByRange(parts, "curve", "key").sortWithinPartitions("curve", "key").drop("curve")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(1 << TIE_BITS)).alias("tie"))
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    bounds = range_bounds(rows.sample(share, seed=1).mapInArrow(measure, "place long, size long, share double"), parts)
+    ordered = (rows.mapInArrow(place, f"key {kind}, text string, place long, part int").repartitionById(len(bounds) + 1, "part")
+               .sortWithinPartitions("place", "key").select("key", "text"))
     return ordered.mapInArrow(
         pack, f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     ).withColumnRenamed("key", key)

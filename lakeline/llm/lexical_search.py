@@ -191,7 +191,7 @@ def _answer(rows: DataFrame, items: list[set[bytes]], k: int) -> DataFrame:
         held = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *held.tolist()]), pa.array([docs, words, *holding[held].tolist()])], ["word", "n"])
 
-    sums = {r["word"]: r["n"] for r in rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toLocalIterator()}
+    sums = {r["word"]: r["n"] for r in rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     corpus = Corpus(sums.get(-2, 0), sums.get(-1, 0), np.array([sums.get(i, 0) for i in range(len(numbers))], np.int64))
     sent = spark.sparkContext.broadcast((numbers, [np.array(sorted(map(numbers.get, words)), np.int64) for words in items], corpus))
 

@@ -112,7 +112,7 @@ def find_repeated(rows: DataFrame, shortest: int) -> RepeatedLines:
 
     shards = (rows.select("text").mapInArrow(send, "shard int, hashes binary").repartition("shard").sortWithinPartitions("shard")
               .mapInArrow(fill, "shard int, twice binary"))
-    return RepeatedLines({r["shard"]: bytes(r["twice"]) for r in shards.toLocalIterator()})
+    return RepeatedLines({r["shard"]: bytes(r["twice"]) for r in shards.collect()})
 
 
 def drop_repeated_lines(docs: DataFrame, shortest: int = 10, text: str = "text", key: str = "doc_id") -> DataFrame:

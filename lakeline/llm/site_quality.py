@@ -13,6 +13,7 @@ Where labels tell which texts are toxic, a model of its own drops those, however
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,14 +114,32 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000
 
     ``good`` is a condition on ``labels`` (doc_id, ...); labels where it is null are passed over.
     ``toxic`` is another condition, null where nothing is known; with it, toxic texts of each language are told apart as well.
+    The models are fitted on the executors, each in a task of its own that reads the sample; only weights come to the driver.
     """
     ship_package(docs.sparkSession)
     picked = labels.select("doc_id", good.alias("good"), (F.lit(None).cast("boolean") if toxic is None else toxic).alias("toxic")).where("good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    models = 1 + toxicity.FOLDS
     rows = (docs.select("doc_id", "text", F.col(lang).cast("string").alias("lang")).join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "text", "lang", "good", "toxic").toArrow().sort_by("doc_id"))
-    classifier = fit(rows.column("text").combine_chunks(), rows.column("good").to_numpy().astype(float))
-    rows = rows.filter(rows.column("toxic").is_valid())
-    classifier.toxicity = toxicity.fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(float), rows.column("lang").to_pylist())
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(models - 1))).alias("model"))
+            .repartitionById(models, "model").sortWithinPartitions("doc_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if not found:
+            return
+        rows = pa.Table.from_batches(found)
+        model = rows.column("model")[0].as_py()
+        if model == 0:
+            fitted = fit(rows.column("text").combine_chunks(), rows.column("good").to_numpy().astype(float))
+        else:
+            rows = rows.filter(rows.column("toxic").is_valid())
+            fitted = toxicity.fit_fold(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(float), rows.column("lang").to_pylist(), model - 1)
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.int32()), pa.array([pickle.dumps(fitted)], pa.binary())], ["model", "fitted"])
+
+    fitted = {r["model"]: pickle.loads(bytes(r["fitted"])) for r in rows.mapInArrow(run, "model int, fitted binary").collect()}
+    classifier = fitted.pop(0, None) or fit(pa.array([], pa.string()), np.empty(0))
+    folds = [f for f in fitted.values() if f]
+    classifier.toxicity = toxicity.join_folds(folds) if folds else None
     return classifier
 
 

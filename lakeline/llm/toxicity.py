@@ -66,19 +66,38 @@ def _sums(source: np.ndarray, target: np.ndarray, values: np.ndarray, size: int,
     return total
 
 
-def _weights(owner: np.ndarray, part: np.ndarray, toxic: np.ndarray, used: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Logistic regression on the ``used`` texts by accelerated gradient steps."""
-    size = 1 << PART_BITS
+def same_texts(owner: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Join parts that occur in exactly the same texts; training treats them alike.
+
+    Most parts are in one text or two, so few groups are left.  Returns the (text, group) pairs, the parts
+    of each group, and the group of each part (-1 if it does not occur).
+    """
+    order = np.argsort(part, kind="stable")
+    owner, part = owner[order], part[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    tags = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(owner.astype(np.uint64) + np.uint64(1)))])
+    ends = np.append(first[1:], len(part))
+    _, chosen, group, parts = np.unique(tags[ends] - tags[first], return_index=True, return_inverse=True, return_counts=True)
+    sizes = (ends - first)[chosen]
+    at = np.repeat(first[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    group_of = np.full(1 << PART_BITS, -1)
+    group_of[part[first]] = group
+    return owner[at], np.repeat(np.arange(len(chosen)), sizes), parts, group_of
+
+
+def _weights(owner: np.ndarray, group: np.ndarray, parts: np.ndarray, toxic: np.ndarray, used: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Weight of a part of each group: logistic regression on the ``used`` texts by accelerated gradient steps."""
+    size = len(parts)
     share = toxic[used].mean()
-    total = _sums(owner, part, used.astype(float), size)
-    scale = (_sums(owner, part, toxic * used, size) - share * total) ** 2 / (share * total + 1)
-    scale /= np.sqrt(_sums(part, owner, scale**2, len(toxic))[used].max()) + 1e-9
+    total = _sums(owner, group, used.astype(float), size)
+    scale = (_sums(owner, group, toxic * used, size) - share * total) ** 2 / (share * total + 1)
+    scale /= np.sqrt(_sums(group, owner, parts * scale**2, len(toxic))[used].max()) + 1e-9
     new = old = np.zeros(size + 1)
     for k in range(steps):
         at = new + k / (k + 3) * (new - old)
-        odds = _sums(part, owner, scale * at[:-1], len(toxic)) + at[-1]
+        odds = _sums(group, owner, parts * scale * at[:-1], len(toxic)) + at[-1]
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic) * used
-        slope = np.append(scale * _sums(owner, part, error, size), error.sum()) / used.sum()
+        slope = np.append(scale * _sums(owner, group, error, size), error.sum()) / used.sum()
         slope[:-1] += 1e-5 * at[:-1]
         old, new = new, at - 2 * slope
     return new[:-1] * scale
@@ -93,8 +112,18 @@ def _limit(score: np.ndarray, toxic: np.ndarray) -> float:
     return float(np.inf if best == 0 else (score[best] + max(score[best + 1], score[best] - 1)) / 2)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str | None]) -> Toxicity | None:
-    """Fit the model to labelled texts; None if there are not two of each label."""
+@dataclass
+class Fold:
+    """A model of all labelled texts but one part of them, and its scores of that part."""
+
+    weights: np.ndarray
+    score: np.ndarray
+    toxic: np.ndarray
+    languages: list[str | None]
+
+
+def fit_fold(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], fold: int) -> Fold | None:
+    """The model that leaves out part ``fold`` of the texts; None if there are not two of each label."""
     if min(toxic.sum(), len(toxic) - toxic.sum()) < 2:
         return None
     found, at = [], 0
@@ -104,14 +133,23 @@ def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str | None]) -> Toxi
         at += batch.num_rows
     owner, part = (np.concatenate(x) for x in zip(*found, strict=True))
     del found
-    # Each label is dealt evenly to all parts; a part is scored by the model of the others.
+    owner, group, parts, group_of = same_texts(owner, part)
+    # Each label is dealt evenly to all parts.
     dealt = np.empty(len(toxic), int)
     dealt[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % FOLDS
-    models = [_weights(owner, part, toxic, dealt != i) for i in range(FOLDS)]
-    score = np.choose(dealt, [_sums(part, owner, w, len(toxic)) for w in models])
+    out = dealt == fold
+    weights = _weights(owner, group, parts, toxic, ~out)
+    score = _sums(group, owner, parts * weights, len(toxic))[out]
+    return Fold(np.append(weights, 0)[group_of].astype(np.float32), score, toxic[out], [x for x, o in zip(languages, out, strict=True) if o])
+
+
+def join_folds(folds: list[Fold]) -> Toxicity:
+    """The mean of all models, with limits from texts that a model scored without having seen them."""
+    score, toxic = np.concatenate([f.score for f in folds]), np.concatenate([f.toxic for f in folds])
+    languages = [x for f in folds for x in f.languages]
     limits: dict[str | None, float] = {None: _limit(score, toxic)}
     for language in set(languages) - {None}:
         mine = np.array([x == language for x in languages])
         if toxic[mine].sum() >= OWN_LIMIT:
             limits[language] = _limit(score[mine], toxic[mine])
-    return Toxicity(np.mean(models, axis=0).astype(np.float32), limits)
+    return Toxicity(np.mean([f.weights for f in folds], axis=0), limits)
