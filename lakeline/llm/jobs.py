@@ -7,6 +7,7 @@ secret key for surrogates is the session setting ``spark.lakeline.surrogateKey``
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The configured secret; without one, surrogates are stable but anyone can recompute them."""
-    return spark.conf.get("spark.lakeline.surrogateKey", "no secret set")
+    """The configured secret.  Without one, a random key serves this run only, so other runs give other surrogates."""
+    return spark.conf.get("spark.lakeline.surrogateKey", None) or secrets.token_hex(16)
 
 
 def wanted_text() -> Column:

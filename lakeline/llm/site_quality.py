@@ -7,7 +7,8 @@ A logistic classifier reads each whole text.  Sites are judged by hierarchical e
 - a path or host with few documents stays close to its prior.  How close is estimated from how much
   the hosts, or the paths, differ from their priors.
 
-The odds of a document are those of its text, times those of its path over those of the corpus.
+The odds of a document are those of its text, times those of its path over those of the corpus.  The
+document itself is left out of its path and host, so that its own text does not count twice.
 Where labels tell which texts are toxic, a model of its own drops those, however good the rest is.
 """
 
@@ -143,15 +144,13 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000
     return classifier
 
 
-def _posteriors(groups: DataFrame, prior: Column) -> DataFrame:
-    """Shrink ``good / n`` of each group towards ``prior`` by a strength estimated from all groups."""
-    groups = groups.withColumn("prior", prior)
-    gap = F.pow(F.col("good") / F.col("n") - F.col("prior"), 2)
-    noise = F.col("prior") * (1 - F.col("prior"))
+def _strength(groups: DataFrame, prior: Column) -> float:
+    """How many documents a group's prior is worth, from how much ``good / n`` of all groups differs from theirs."""
+    gap = F.pow(F.col("good") / F.col("n") - prior, 2)
+    noise = prior * (1 - prior)
     found = groups.agg(F.sum(F.col("n") * gap - noise).alias("between"), F.sum("n").alias("n"), F.avg(noise).alias("noise")).first()
     between = max((found["between"] or 0) / max(found["n"] or 1, 1), 1e-6)
-    strength = min(max((found["noise"] or 0) / between, 1.0), 1e4)
-    return groups.withColumn("posterior", (F.col("good") + strength * F.col("prior")) / (F.col("n") + strength))
+    return min(max((found["noise"] or 0) / between, 1.0), 1e4)
 
 
 def judge_documents(docs: DataFrame, classifier: Classifier, host: str = "source", path: str = "lang", threshold: float = 0.3,
@@ -181,10 +180,18 @@ def judge_documents(docs: DataFrame, classifier: Classifier, host: str = "source
     paths = rows.groupBy("host", "path").agg(F.sum(p).alias("good"), F.count("*").alias("n"))
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     corpus = min(max(total if total is not None else 0.5, 1e-6), 1 - 1e-6)
-    hosts = _posteriors(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), F.lit(corpus))
-    sites = _posteriors(paths.join(hosts.select("host", F.col("posterior").alias("above")), "host"), F.col("above"))
-    site = F.greatest(F.least("posterior", F.lit(1 - 1e-6)), F.lit(1e-6))
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    host_strength = _strength(hosts, F.lit(corpus))
+    sites = paths.join(hosts.select("host", F.col("good").alias("host_good"), F.col("n").alias("host_n")), "host")
+
+    def above(own: Column) -> Column:
+        return (F.col("host_good") - own + host_strength * corpus) / (F.col("host_n") - (own > 0).cast("int") + host_strength)
+
+    path_strength = _strength(sites, above(F.lit(0.0)))
+    # A document is judged by the others of its site; its own text counts once.
+    site = (F.col("good") - p + path_strength * above(p)) / (F.col("n") - 1 + path_strength)
+    site = F.greatest(F.least(site, F.lit(1 - 1e-6)), F.lit(1e-6))
     odds = F.col("odds") + F.log(site / (1 - site)) - float(np.log(corpus / (1 - corpus)))
-    return (rows.join(sites.select("host", "path", "posterior"), ["host", "path"])
+    return (rows.join(sites, ["host", "path"])
             .select(F.col("key").alias(key), p.alias("text_quality"), site.alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"), "toxic")
             .withColumn("kept", (F.col("quality") >= threshold) & ~F.col("toxic")).drop("toxic"))

@@ -1,18 +1,20 @@
 """Replacement of personal data by keyed surrogates of the same kind.
 
-E-mail addresses, phone, card and IP numbers, secret keys and names after a title are found by one
-pattern.  A number grouped like a card counts as one only if its check digit is right.  A surrogate is drawn from a keyed hash of the entity's plain form, so an
+E-mail addresses, phone, card and IP numbers, secret keys and names are found by one pattern.  A name
+follows a title or begins with a common first name.  A number grouped like a card counts as one only if
+its check digit is right.  A surrogate is drawn from a keyed hash of the entity's plain form, so an
 entity has one surrogate everywhere, whatever its spelling, and the key cannot be read back:
 
 - letters become letters of the same case and script, digits become digits, and all other
   characters stay where they are;
 - mail domains end in one reserved for examples, so no surrogate can be written to;
-- a first name is replaced by one of the same gender and script; a single name after a title is a
-  family name.
+- the words of a name are entities of their own, so a person keeps one surrogate with or without title
+  and first name.  The last word is the family name.  First names are replaced by others of the same
+  gender and script; titles, particles such as ``van`` and the dots of initials stay.
 
-Two entities must not share a surrogate, and no surrogate may be an entity of the corpus.  Entities
-that break this are drawn again until none does.  Family names and mail addresses get a letter
-longer each time, so that short ones cannot run out.
+Two entities must not share a surrogate, and no surrogate may be an entity of the corpus, except for
+first names, which are common to many people anyway.  Entities that break this are drawn again until
+none does.  Names, mail addresses and phone numbers get longer with repeated draws, so none can run out.
 """
 
 from __future__ import annotations
@@ -42,27 +44,38 @@ HEXADECIMAL = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}
 #: Keys of mixed case with digits: 32 characters, or 20 after an underscore; and access key ids.
 KEY = (r"(?<![0-9A-Za-z])(?:(?=[0-9A-Za-z]{32}|(?<=_)[0-9A-Za-z]{20})(?=[0-9A-Z]*[a-z])(?=[0-9a-z]*[A-Z])(?=[A-Za-z]*[0-9])[0-9A-Za-z]+"
        r"|A[KS]IA[0-9A-Z]{16})(?![0-9A-Za-z])")
-TITLES = {"male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"], "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]}
-NAME = rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+TITLES = {
+    "male": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία"],
+    "any": ["Dr", "Prof", "Professor", "Доктор"],
+}
+#: Common first names by script and gender.  They tell names in a text and stand in for other first names.
+FIRST_NAMES = {
+    ("latin", "male"): ["Adam", "Andrew", "Anthony", "Bruno", "Charles", "Daniel", "David", "Edward", "Emil", "Felix", "George", "Hans", "Henry", "Hugo",
+                        "James", "John", "Juan", "Karl", "Luis", "Martin", "Michael", "Oscar", "Paul", "Peter", "Pierre", "Richard", "Robert", "Simon",
+                        "Thomas", "Victor", "William"],
+    ("latin", "female"): ["Alice", "Anna", "Anne", "Barbara", "Clara", "Diana", "Elena", "Elizabeth", "Emma", "Helena", "Jane", "Jennifer", "Jessica",
+                          "Julia", "Karen", "Laura", "Linda", "Lisa", "Maria", "Marie", "Marta", "Mary", "Nina", "Patricia", "Sara", "Sarah", "Sofia",
+                          "Susan", "Vera"],
+    ("cyrillic", "male"): ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел", "Роман", "Юрий"],
+    ("cyrillic", "female"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Юлия"],
+    ("greek", "male"): ["Αλέξανδρος", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος", "Πέτρος"],
+    ("greek", "female"): ["Άννα", "Ελένη", "Ιωάννα", "Κατερίνα", "Μαρία", "Σοφία"],
+}
+#: Letters that stand in for others of their script; letters of further scripts become Latin ones.
+LOWER = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+#: A part of a name, such as Stone, STONE, McDonald, O'Brien, Anne-Marie or J., and what may stand between parts.
+NAME_WORD = r"\p{Lu}(?:\.|\p{L}*+(?:['’-]\p{Lu}\p{L}*+)*+)"
+PARTICLES = ["al", "bin", "da", "de", "del", "den", "der", "di", "du", "la", "van", "von"]
+MORE_WORDS = rf"(?: (?:(?:{'|'.join(PARTICLES)}) ){{0,2}}{NAME_WORD})"
+NAME = (rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.?{MORE_WORDS}{{1,4}}"
+        rf"|(?:{'|'.join(n for names in FIRST_NAMES.values() for n in names)})(?:-{NAME_WORD})?{MORE_WORDS}{{1,3}})")
 ENTITY = "|".join([EMAIL, IP, PHONE, CARD, HEXADECIMAL, KEY, NAME])
 
 
 def entities_in(text: str) -> Column:
-    """All finds of the pattern in a text in order.  Texts without any digit, @ or title are not searched."""
-    may = F.col(text).rlike("[0-9@]")
-    for title in TITLES["male"] + TITLES["female"]:
-        may = may | F.col(text).contains(title)
-    return F.when(may, F.regexp_extract_all(text, F.lit(ENTITY), 0)).otherwise(F.array().cast("array<string>"))
-
-
-#: First names by gender and script.
-FIRST_NAMES = {
-    ("male", "latin"): ["Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon", "Victor"],
-    ("female", "latin"): ["Alice", "Clara", "Diana", "Emma", "Flora", "Helena", "Julia", "Laura", "Marta", "Nina", "Sara", "Vera"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел", "Роман", "Юрий"],
-    ("female", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Юлия"],
-}
-LOWER = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
+    """All finds of the pattern in a text in order.  Texts without any digit, @ or name are not searched further."""
+    return F.when(F.col(text).rlike(f"[0-9@]|{NAME}"), F.regexp_extract_all(text, F.lit(ENTITY), 0)).otherwise(F.array().cast("array<string>"))
 
 
 def digits_of(text: Column) -> Column:
@@ -85,18 +98,47 @@ def plain_form(entity: Column) -> Column:
             .when(entity.rlike(r"\A[0-9A-Za-z]+\z") & ~entity.rlike(rf"\A{HEXADECIMAL}\z"), entity).otherwise(F.lower(entity)))
 
 
+def script_of(text: Column) -> Column:
+    return F.when(text.rlike(r"\p{IsCyrillic}"), "cyrillic").when(text.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+
+
+def parts_of(entity: Column) -> Column:
+    """What gets a surrogate of its own, as structs (entity, kind, plain): the words of a name, else the whole find.
+
+    Words of kind ``kept`` stay as they are, and an ``initial`` is too short to be told from others.
+    """
+    def known(word: Column, gender: str) -> Column:
+        return F.lower(word).isin([n.lower() for (_, g), names in FIRST_NAMES.items() if g == gender for n in names])
+
+    title = F.regexp_extract(entity, r"\A\p{L}+", 0)
+    titled = title.isin([t for titles in TITLES.values() for t in titles])
+    words = F.split(entity, " ")
+
+    def part(word: Column, i: Column) -> Column:
+        first = F.regexp_extract(word, r"\A\p{L}+", 0)
+        # A known first name tells its gender; for others the title does, or else their last letter.
+        female = known(first, "female") | (~known(first, "male") & (title.isin(TITLES["female"]) | (~title.isin(TITLES["male"]) & F.lower(word).rlike("[aаяαη]\\z"))))
+        kind = (F.when(((i == 0) & titled) | word.rlike(r"\A\p{Ll}"), "kept").when(word.endswith("."), "initial")
+                .when(i == F.size(words) - 1, "family").when(female, "female").otherwise("male"))
+        return F.struct(word.alias("entity"), kind.alias("kind"), F.concat(kind, F.lit(" "), F.regexp_replace(F.lower(word), "[^\\p{L}-]", "")).alias("plain"))
+
+    kind = kind_of(entity)
+    return F.when(kind == "name", F.transform(words, part)).otherwise(F.array(F.struct(entity.alias("entity"), kind.alias("kind"), plain_form(entity).alias("plain"))))
+
+
 def _pick(number: Column, choices: str) -> Column:
     return F.substr(F.lit(choices), number % len(choices) + 1, F.lit(1))
 
 
 def _letter(char: Column, number: Column) -> Column:
     """A letter, digit or hexadecimal digit like ``char``; other characters stay."""
-    lower = F.when(char.rlike(r"\p{IsCyrillic}"), _pick(number, LOWER["cyrillic"])).otherwise(_pick(number, LOWER["latin"]))
+    lower = (F.when(char.rlike(r"\p{IsCyrillic}"), _pick(number, LOWER["cyrillic"])).when(char.rlike(r"\p{IsGreek}"), _pick(number, LOWER["greek"]))
+             .otherwise(_pick(number, LOWER["latin"])))
     return (F.when(char.rlike("[0-9]"), _pick(number, "0123456789")).when(char.rlike(r"\p{Lu}"), F.upper(lower))
             .when(char.rlike(r"\p{L}"), lower).otherwise(char))
 
 
-def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Column:
+def surrogate(entity: Column, kind: Column, plain: Column, attempt: Column, key: str) -> Column:
     """The surrogate of one spelling of an entity; ``attempt`` counts how often it was drawn before."""
     def number(i: Column | int, part: str = "") -> Column:
         secret = F.sha2(F.concat_ws("|", F.lit(key), plain, attempt.cast("string"), F.lit(part), (i if isinstance(i, Column) else F.lit(i)).cast("string")), 256)
@@ -107,18 +149,14 @@ def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Colum
         at = F.transform(F.split(text, ""), lambda c, i: F.struct(c.alias("c"), F.length(F.regexp_replace(F.substr(text, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")).alias("n")))
         return F.array_join(F.transform(at, lambda x: _letter(x["c"], number(x["n"], part))), "")
 
-    title = F.regexp_extract(entity, r"\A\p{L}+\.? ", 0)
-    person = F.regexp_replace(entity, r"\A\p{L}+\.? ", "")
-    gender = F.regexp_extract(title, r"\p{L}+", 0).isin(TITLES["male"])
-    script = person.rlike(r"\p{IsCyrillic}")
-    first = F.when(script & gender, F.lit(0)).when(script, 1).when(gender, 2).otherwise(3)
-    lists = [FIRST_NAMES[g, s] for s in ("cyrillic", "latin") for g in ("male", "female")]
-    names = F.element_at(F.array(*[F.array(*map(F.lit, names)) for names in lists]), first + 1)
-    given = F.element_at(names, (number(0, "name") % F.size(names) + 1).cast("int"))
-    family = F.regexp_extract(person, r"(\p{L}+)\z", 1)
-    family = drawn(F.concat(family, F.repeat(F.right(family, F.lit(1)), attempt)))
+    script = script_of(entity)
+    lists = F.create_map(*[x for (s, g), names in FIRST_NAMES.items() for x in (F.lit(f"{s} {g}"), F.array(*map(F.lit, names)))])
+    names = F.element_at(lists, F.concat_ws(" ", script, kind))
+    # Another name is added with each draw, so there are always enough.
+    given = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.get(names, (number(i, "name") % F.size(names)).cast("int"))), "-")
+    given = F.when((F.length(entity) > 1) & (entity == F.upper(entity)), F.upper(given)).otherwise(given)
+    family = drawn(F.concat(entity, F.repeat(F.right(entity, F.lit(1)), attempt)))
     local = F.concat(F.regexp_extract(entity, r"\A([^@]*)@", 1), F.repeat(F.lit("a"), attempt))
-    kind = kind_of(entity)
     domain = F.concat(drawn(F.regexp_extract(entity, r"@(.*)\.", 1), "domain"), F.lit(".example."), F.regexp_extract(entity, r"([^.]*)\z", 1))
     octets = F.array_join(F.array(*[(number(i) % 254 + 1).cast("string") for i in range(4)]), ".")
     digits = "0123456789abcdef"
@@ -126,7 +164,9 @@ def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Colum
     hexadecimal = F.when(entity.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal)
     kept = F.regexp_extract(entity, DIALLED, 0)
     # Counted from the end, digits fall on the same places however the country code is written.
-    phone = F.concat(kept, F.reverse(drawn(F.reverse(F.substr(entity, F.length(kept) + 1, F.length(entity))))))
+    # After three draws its range may be full, and the number gets longer.
+    longer = F.repeat(F.lit("0"), F.greatest(attempt - 3, F.lit(0)))
+    phone = F.concat(kept, F.reverse(drawn(F.reverse(F.concat(F.substr(entity, F.length(kept) + 1, F.length(entity)), longer)))))
     # The issuer's digit stays, and the last one is the check digit of those before it.
     card = F.concat(F.left(entity, F.lit(1)), drawn(F.substr(entity, F.lit(2), F.length(entity) - 2)))
     check = F.filter(F.array(*map(F.lit, "0123456789")), lambda d: F.call_function("luhn_check", F.concat(digits_of(card), d)))
@@ -134,21 +174,23 @@ def surrogate(entity: Column, plain: Column, attempt: Column, key: str) -> Colum
             .when(kind == "ip", octets).when(kind == "secret", hexadecimal)
             .when(kind == "phone", phone)
             .when(kind == "card", F.concat(card, check[0])).when(kind == "number", entity)
-            .when(kind == "name", F.concat(title, F.when(person.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), family)).otherwise(drawn(entity)))
+            .when(kind.isin("male", "female"), given).when(kind == "family", family).when(kind == "kept", entity).otherwise(drawn(entity)))
 
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
-    """``plain, attempt`` of the entities whose first surrogates clash; ``entities`` has distinct ``plain`` and a spelling ``entity``."""
-    drawn = entities.select("plain", "entity", F.lit(0).alias("attempt"))
+    """``plain, attempt`` of the entities whose first surrogates clash; ``entities`` has distinct ``plain``, a spelling ``entity`` and its ``kind``."""
+    drawn = entities.select("plain", "entity", "kind", F.lit(0).alias("attempt"))
+    word, first_name = F.col("kind").isin("male", "female", "family"), F.col("kind").isin("male", "female")
     while True:
-        named = drawn.withColumn("new", plain_form(surrogate(F.col("entity"), F.col("plain"), F.col("attempt"), key))).checkpoint()
+        named = drawn.withColumn("made", surrogate(F.col("entity"), F.col("kind"), F.col("plain"), F.col("attempt"), key))
+        named = named.withColumn("new", F.when(word, F.concat("kind", F.lit(" "), F.regexp_replace(F.lower("made"), "[^\\p{L}-]", ""))).otherwise(plain_form(F.col("made")))).drop("made").checkpoint()
         shared = named.groupBy("new").agg(F.min("plain").alias("first"), F.count("*").alias("n")).where("n > 1").select("new", "first")
-        real = named.select(F.col("plain").alias("new")).withColumn("real", F.lit(True))
+        real = named.where(~first_name).select(F.col("plain").alias("new")).withColumn("real", F.lit(True))
         clash = (named.join(shared, "new", "left").join(real, "new", "left")
                  .withColumn("again", F.coalesce("real", F.lit(False)) | F.coalesce(F.col("first") != F.col("plain"), F.lit(False))))
         if clash.where("again").isEmpty():
             return named.where("attempt > 0").select("plain", "attempt")
-        drawn = clash.select("plain", "entity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
+        drawn = clash.select("plain", "entity", "kind", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
 def replace_private_data(docs: DataFrame, key: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -158,21 +200,22 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", doc_id:
     null, and a text without entities stays as it is.
     """
     work_root(docs.sparkSession)
-    entities = (docs.select(F.explode(entities_in(text)).alias("entity")).where(kind_of(F.col("entity")) != "number").groupBy(plain_form(F.col("entity")).alias("plain"))
-                .agg(F.min("entity").alias("entity")))
+    found = docs.select(F.explode(F.flatten(F.transform(entities_in(text), parts_of))).alias("part"))
+    entities = (found.where(~F.col("part.kind").isin("number", "kept", "initial")).groupBy("part.plain")
+                .agg(F.min("part.entity").alias("entity"), F.min("part.kind").alias("kind")))
     again = redraws(entities, key)
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(c) for c in names]).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("body"))
     # A generator row keeps the search from being repeated wherever its result is used.
-    rows = rows.select("*", F.inline(F.array(F.struct(entities_in("body").alias("hits")))))
-    hits = F.col("hits")
+    rows = rows.select("*", F.inline(F.array(F.struct(F.transform(entities_in("body"), parts_of).alias("hits")))))
     if again.isEmpty():
         rows = rows.withColumn("attempts", F.create_map().cast("map<string,int>"))
     else:
-        attempts = (rows.select("id", F.explode(F.array_distinct(F.transform(hits, plain_form))).alias("plain")).join(again, "plain")
+        attempts = (rows.select("id", F.explode(F.array_distinct(F.transform(F.flatten("hits"), lambda p: p["plain"]))).alias("plain")).join(again, "plain")
                     .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("plain", "attempt"))).alias("attempts")))
         rows = rows.join(attempts, "id", "left")
-    new = F.transform(hits, lambda e: surrogate(e, plain_form(e), F.coalesce(F.try_element_at("attempts", plain_form(e)), F.lit(0)), key))
+    new = F.transform("hits", lambda parts: F.array_join(F.transform(parts, lambda p: surrogate(
+        p["entity"], p["kind"], p["plain"], F.coalesce(F.try_element_at("attempts", p["plain"]), F.lit(0)), key)), " "))
     pieces = F.zip_with(F.split("body", ENTITY, -1), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
-    replaced = F.when(F.size(hits) > 0, F.array_join(pieces, "")).otherwise(F.col("body"))
+    replaced = F.when(F.size("hits") > 0, F.array_join(pieces, "")).otherwise(F.col("body"))
     return rows.select(*[replaced.alias(c) if c == text else F.col("row")[c].alias(c) for c in names])
