@@ -158,7 +158,7 @@ def range_bounds(placed: DataFrame, parts: int | None) -> np.ndarray:
     size = sample["size"].to_numpy(np.float64) + 1
     if parts is None:
         whole = size.sum() / sample["share"].iloc[0] if len(sample) else 0
-        parts = max(placed.sparkSession.sparkContext.defaultParallelism, int(whole // RANGE_BYTES) + 1)
+        parts = max(3 * placed.sparkSession.sparkContext.defaultParallelism, int(whole // RANGE_BYTES) + 1)
     at = np.searchsorted(np.cumsum(size), size.sum() * np.arange(1, parts) / parts)
     return sample["place"].to_numpy(np.int64)[at] if len(sample) else np.zeros(parts - 1, np.int64)
 
@@ -170,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     One row per piece: key, start, length, ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id, offset.  A null or empty text is its end id alone.  Equal documents share a place on the
     curve and are ordered by a hash of ``key``, so a large group of copies is spread over several ranges.
-    There are ``parts`` ranges, by default one for each 128 MB of text, or for each core if that is more.
+    There are ``parts`` ranges, by default one for each 128 MB of text, or three for each core if that is more.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()

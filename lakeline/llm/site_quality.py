@@ -81,9 +81,9 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit(texts: pa.Array, good: np.ndarray, steps: int = 300) -> Classifier:
     """Logistic regression on style and on the words that tell the classes apart."""
     found, at = [], 0
-    for part in slices([pa.record_batch({"text": texts})]):
+    for part in slices([pa.record_batch({"text": texts})], limit=1 << 19):
         style, owner, word = features(part.column("text"))
-        found.append((style, owner + at, word))
+        found.append((style, (owner + at).astype(np.int32), word.astype(np.int32)))
         at += part.num_rows
     style, owner, word = (np.concatenate(x) for x in zip(*found or [features(texts)], strict=True))
     total = np.bincount(word, minlength=1 << WORD_BITS)

@@ -66,23 +66,28 @@ def _sums(source: np.ndarray, target: np.ndarray, values: np.ndarray, size: int,
     return total
 
 
-def same_texts(owner: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def same_texts(found: list[tuple[np.ndarray, np.ndarray]], texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Join parts that occur in exactly the same texts; training treats them alike.
 
-    Most parts are in one text or two, so few groups are left.  Returns the (text, group) pairs, the parts
-    of each group, and the group of each part (-1 if it does not occur).
+    Most parts are in one text or two, so few groups are left.  ``found`` has (text, part) pairs in pieces.
+    Returns the (text, group) pairs, the parts of each group, and the group of each part (-1 if it does
+    not occur).  Texts are summed up as random numbers, small enough for sums to be exact in doubles.
     """
-    order = np.argsort(part, kind="stable")
-    owner, part = owner[order], part[order]
-    first = np.flatnonzero(np.diff(part, prepend=-1))
-    tags = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(owner.astype(np.uint64) + np.uint64(1)))])
-    ends = np.append(first[1:], len(part))
-    _, chosen, group, parts = np.unique(tags[ends] - tags[first], return_index=True, return_inverse=True, return_counts=True)
-    sizes = (ends - first)[chosen]
-    at = np.repeat(first[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    group_of = np.full(1 << PART_BITS, -1)
-    group_of[part[first]] = group
-    return owner[at], np.repeat(np.arange(len(chosen)), sizes), parts, group_of
+    size = 1 << PART_BITS
+    tags = [(mix(np.arange(1, texts + 1, dtype=np.uint64) + np.uint64(i << 40)) >> np.uint64(28)).astype(float) + 1 for i in range(2)]
+    sums = np.zeros((2, size))
+    for owner, part in found:
+        for i in range(2):
+            sums[i] += np.bincount(part, tags[i][owner], size)
+    held = np.flatnonzero(sums[0])
+    low, high = sums[:, held].astype(np.uint64)
+    _, chosen, group, parts = np.unique(mix(low) + high, return_index=True, return_inverse=True, return_counts=True)
+    group_of, number = np.full((2, size), -1)
+    group_of[held] = group
+    number[held[chosen]] = np.arange(len(chosen))
+    number = number.astype(np.int32)
+    pairs = [(owner[number[part] >= 0], number[part][number[part] >= 0]) for owner, part in found]
+    return np.concatenate([x for x, _ in pairs]), np.concatenate([x for _, x in pairs]), parts, group_of
 
 
 def _weights(owner: np.ndarray, group: np.ndarray, parts: np.ndarray, toxic: np.ndarray, used: np.ndarray, steps: int = 60) -> np.ndarray:
@@ -127,13 +132,12 @@ def fit_fold(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], fo
     if min(toxic.sum(), len(toxic) - toxic.sum()) < 2:
         return None
     found, at = [], 0
-    for batch in slices([pa.record_batch({"text": texts})]):
+    for batch in slices([pa.record_batch({"text": texts})], limit=1 << 19):
         owner, part = word_parts(batch.column("text"))
         found.append(((owner + at).astype(np.int32), part.astype(np.int32)))
         at += batch.num_rows
-    owner, part = (np.concatenate(x) for x in zip(*found, strict=True))
+    owner, group, parts, group_of = same_texts(found, len(toxic))
     del found
-    owner, group, parts, group_of = same_texts(owner, part)
     # Each label is dealt evenly to all parts.
     dealt = np.empty(len(toxic), int)
     dealt[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % FOLDS
