@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000
 
     ``good`` is a condition on ``labels`` (doc_id, ...); labels where it is null are passed over.
     ``toxic`` is another condition, null where nothing is known; with it, toxic texts of each language are told apart as well.
-    The models are fitted on the executors, each in a task of its own that reads the sample; only weights come to the driver.
+    The models are fitted on the executors, each in a task of its own that reads the sample, and joined there; the driver gets the finished classifier.
     """
     ship_package(docs.sparkSession)
     picked = labels.select("doc_id", good.alias("good"), (F.lit(None).cast("boolean") if toxic is None else toxic).alias("toxic")).where("good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -137,11 +137,15 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 10_000
             fitted = toxicity.fit_fold(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(float), rows.column("lang").to_pylist(), model - 1)
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.int32()), pa.array([pickle.dumps(fitted)], pa.binary())], ["model", "fitted"])
 
-    fitted = {r["model"]: pickle.loads(bytes(r["fitted"])) for r in rows.mapInArrow(run, "model int, fitted binary").collect()}
-    classifier = fitted.pop(0, None) or fit(pa.array([], pa.string()), np.empty(0))
-    folds = [f for f in fitted.values() if f]
-    classifier.toxicity = toxicity.join_folds(folds) if folds else None
-    return classifier
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = {m.as_py(): pickle.loads(x.as_py()) for batch in batches for m, x in zip(*batch.columns, strict=True)}
+        if fitted:
+            classifier, folds = fitted.pop(0), [f for f in fitted.values() if f]
+            classifier.toxicity = toxicity.join_folds(folds) if folds else None
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(classifier)], pa.binary())], ["classifier"])
+
+    found = rows.mapInArrow(run, "model int, fitted binary").repartition(1).mapInArrow(join, "classifier binary").first()
+    return pickle.loads(bytes(found["classifier"])) if found else fit(pa.array([], pa.string()), np.empty(0))
 
 
 def _strength(groups: DataFrame, prior: Column) -> float:
