@@ -46,7 +46,7 @@ class Tokenizer(dict):
     gaps or with special tokens in them are given to the library whole.
     """
 
-    def __init__(self, definition: str, keep_words: int = 1_000_000):
+    def __init__(self, definition: str, keep_words: int = 200_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the unit of parallel work
         self.library = tokenizers.Tokenizer.from_str(definition)

@@ -69,7 +69,8 @@ def _sums(source: np.ndarray, target: np.ndarray, values: np.ndarray, size: int,
 def same_texts(found: list[tuple[np.ndarray, np.ndarray]], texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Join parts that occur in exactly the same texts; training treats them alike.
 
-    Most parts are in one text or two, so few groups are left.  ``found`` has (text, part) pairs in pieces.
+    Most parts are in one text or two, so few groups are left.  ``found`` has (text, part) pairs in pieces
+    and is emptied.
     Returns the (text, group) pairs, the parts of each group, and the group of each part (-1 if it does
     not occur).  Texts are summed up as random numbers, small enough for sums to be exact in doubles.
     """
@@ -86,8 +87,13 @@ def same_texts(found: list[tuple[np.ndarray, np.ndarray]], texts: int) -> tuple[
     group_of[held] = group
     number[held[chosen]] = np.arange(len(chosen))
     number = number.astype(np.int32)
-    pairs = [(owner[number[part] >= 0], number[part][number[part] >= 0]) for owner, part in found]
-    return np.concatenate([x for x, _ in pairs]), np.concatenate([x for _, x in pairs]), parts, group_of
+    owners, groups = [], []
+    while found:  # a piece is freed once it was used
+        owner, part = found.pop(0)
+        part = number[part]
+        owners.append(owner[part >= 0])
+        groups.append(part[part >= 0])
+    return np.concatenate(owners), np.concatenate(groups), parts, group_of
 
 
 def _weights(owner: np.ndarray, group: np.ndarray, parts: np.ndarray, toxic: np.ndarray, used: np.ndarray, steps: int = 60) -> np.ndarray:
@@ -137,7 +143,6 @@ def fit_fold(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], fo
         found.append(((owner + at).astype(np.int32), part.astype(np.int32)))
         at += batch.num_rows
     owner, group, parts, group_of = same_texts(found, len(toxic))
-    del found
     # Each label is dealt evenly to all parts.
     dealt = np.empty(len(toxic), int)
     dealt[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % FOLDS
