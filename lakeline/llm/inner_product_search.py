@@ -59,20 +59,25 @@ def rotation(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def _pack(vectors: DataFrame, parts: int) -> DataFrame:
-    """Blocks of vectors by descending length: part, longest, ids and v."""
+    """Blocks of vectors by descending length: lane, longest, ids and v.
+
+    Blocks are dealt to ``parts`` lanes in turn, so every lane holds vectors of all lengths and raises
+    the scores to beat with its first blocks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId()
+        lane = TaskContext.get().partitionId()
         for batch in batches:
             for i in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(i, BLOCK)
+                lane = (lane + 1) % parts
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([at], pa.int32()), "longest": [block.column("length")[0].as_py()],
+                    "lane": pa.array([lane], pa.int32()), "longest": [block.column("length")[0].as_py()],
                     "ids": [block.column("id").to_numpy().astype("<i8").tobytes()], "v": [matrix(block.column("v")).astype("<f8").tobytes()]})
 
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     ordered = (vectors.withColumn("length", length).repartitionByRange(parts, F.desc("length"), "id")
                .sortWithinPartitions(F.desc("length"), "id"))
-    return ordered.mapInArrow(run, "part int, longest double, ids binary, v binary")
+    return ordered.mapInArrow(run, "lane int, longest double, ids binary, v binary")
 
 
 def _exact(q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -142,7 +147,8 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 10, part
         turn = rotation(same, dims)
         groups = -(-queries // BLOCK)
         asked = (same.where(is_query).groupBy(F.pmod(F.xxhash64("id"), F.lit(max(groups, 1))).cast("int").alias("group"))
-                 .agg(F.collect_list("id").alias("query_ids"), F.flatten(F.collect_list("v")).alias("q")))
+                 .agg(F.collect_list("id").alias("query_ids"), F.flatten(F.collect_list("v")).alias("q"))
+                 .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
         blocks = _pack(same, parts).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))))
 
         def run(batches: Iterator[pa.RecordBatch], dims: int = dims, turn: np.ndarray = turn) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,7 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 10, part
                 row, found, score = b.found
                 yield pa.RecordBatch.from_pydict({"query_id": b.ids[row], "vec_id": found, "score": score})
 
-        met = blocks.join(asked, "group").sortWithinPartitions("group", F.desc("longest"))
+        met = blocks.join(asked, ["group", "lane"]).sortWithinPartitions("group", F.desc("longest"))
         found = met.mapInArrow(run, "query_id long, vec_id long, score long")
         out = found if out is None else out.unionByName(found)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -79,9 +79,16 @@ def language_model_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by rule, else by the list of URLs on spam hosts."""
+    """Allow or block every page by rule, else by a list of URLs.
+
+    The list holds the pages on spam hosts, and the ``url`` column of the Parquet table that the session
+    setting ``spark.lakeline.blockedUrls`` names, if it is set.
+    """
     pages = table(spark, root, "pages")
-    return url_filter.judge_urls(pages, url_filter.spam_urls(pages))
+    listed, own = url_filter.spam_urls(pages), spark.conf.get("spark.lakeline.blockedUrls", None)
+    if own:
+        listed = listed.unionByName(url_filter.listed_urls(spark.read.parquet(own)))
+    return url_filter.judge_urls(pages, listed)
 
 
 def site_quality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ only lets more URLs through to the exact join, which removes false positives.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,15 @@ BITS = 4
 #: Blocks of the filter: 2^16 rows of 16 bytes, about 1 MB when broadcast.
 BLOCKS = 1 << 16
 
-#: Words between hyphens or dots of a host that mark gambling, pills, advertising, spam and adult sites.
-SPAM_HOST_WORDS = ["adult", "ads", "bets", "casino", "pills", "spam"]
+#: Words between hyphens or dots of a host that mark sites of these trades.
+SPAM_HOST_WORDS = {
+    "gambling": ["bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slot", "slots", "wager"],
+    "medicines": ["cialis", "diet", "pharmacy", "pill", "pills", "steroids", "viagra", "weightloss"],
+    "advertising": ["ad", "ads", "adserver", "banner", "banners", "clicks", "popup", "popups", "tracker", "trackers"],
+    "spam": ["backlinks", "giveaway", "linkfarm", "prizes", "spam", "warez"],
+    "loans": ["cash", "forex", "loan", "loans", "payday"],
+    "adult": ["adult", "cams", "escort", "escorts", "porn", "sex", "xxx"],
+}
 
 
 @dataclass(frozen=True)
@@ -98,8 +106,19 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule] | None = N
         F.coalesce("found.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")
 
 
-def spam_urls(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Canonical URLs of pages on hosts named after a spam trade, as a list to block."""
+def spam_urls(pages: DataFrame, url: str = "url", words: Iterable[str] | None = None) -> DataFrame:
+    """Canonical URLs of pages on hosts named after a spam trade, as a list to block.
+
+    ``words`` replaces the words that mark such hosts; none of them gives an empty list.
+    """
+    words = [w for trade in SPAM_HOST_WORDS.values() for w in trade] if words is None else list(words)
     host = host_of(F.col(url))
-    return (pages.where(F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, SPAM_HOST_WORDS))))
+    marks = F.array(*map(F.lit, words)).cast("array<string>")
+    return (pages.where(F.arrays_overlap(F.split(host, "[.-]"), marks))
             .select(canonical(host, path_of(F.col(url))).alias("canonical")).distinct())
+
+
+def listed_urls(urls: DataFrame, url: str = "url") -> DataFrame:
+    """A user's own list of URLs in the form that :func:`judge_urls` compares; entries without ``://`` are left out."""
+    host = host_of(F.col(url))
+    return urls.select(canonical(host, path_of(F.col(url))).alias("canonical")).where("canonical <> ''").distinct()
