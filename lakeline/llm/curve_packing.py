@@ -60,16 +60,17 @@ class Tokenizer(dict):
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words.  They go to the library as the lines of one text, which costs far less than a text each.
 
-        Its ids are cut at the line ends.  A word that ends in white space would merge with its line end, so it goes alone.
+        Its ids are cut at the line ends.  A word that ends in white space would merge with its line end, and an
+        empty one would merge the line ends around it, so these go alone.
         """
         texts = [w[1:] if w[:1] == BARE else " " + w for w in words]
-        alone = [i for i, t in enumerate(texts) if len(self.line_end) != 1 or t[-1:].isspace()]
+        alone = [i for i, t in enumerate(texts) if len(self.line_end) != 1 or not t[-1:].strip()]
         self.update(zip([words[i] for i in alone], self._library_ids([texts[i] for i in alone]), strict=True))
-        lines = [i for i, t in enumerate(texts) if len(self.line_end) == 1 and not t[-1:].isspace()]
+        lines = [i for i, t in enumerate(texts) if len(self.line_end) == 1 and t[-1:].strip()]
         ids = self._library_ids(["\n".join([texts[i] for i in lines] + [""])])[0]
         ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
         starts = [0, *(ends + 4).tolist()]
-        self.update((words[i], ids[a:b]) for i, a, b in zip(lines, starts, ends.tolist(), strict=False))
+        self.update((words[i], ids[a:b]) for i, a, b in zip(lines, starts[:-1], ends.tolist(), strict=True))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them without added special tokens."""

@@ -57,6 +57,18 @@ def test_packed_pieces_join_to_the_library_ids(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_word_ids_whatever_is_learnt_last():
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        tokenizer = curve_packing.Tokenizer(f.read())
+    bare = curve_packing.BARE
+    for words in (["one", "two", bare], [bare, "one", "two"], [bare]):
+        tokenizer.clear()
+        tokenizer.learn(words)
+        for word in words:
+            text = word[1:] if word[:1] == bare else f" {word}"
+            assert np.frombuffer(tokenizer[word], "<u4").tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert sentencepiece_codec.encoded_digests(none, f"{TOKENIZERS}/piece_bpe_32k.model").count() == 0
