@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from lakeline.config import list_dirs, list_files
 from lakeline.functions.json import object_fields
+from lakeline.sources.files import RECORD_START
 from lakeline.versions import table_path
 
 _REPORT_SCHEMA = "dataset string, format string, column string, type string"
@@ -44,7 +45,8 @@ def _union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> Dat
 # ---- discovery ----------------------------------------------------------------------------------
 
 def _json_layout(spark: SparkSession, path: str) -> str:
-    """``lines`` (a JSON object on every line), ``array`` (an array in every file) or ``document``.
+    """``lines`` (a JSON object on every line), ``array`` (an array in every file) or ``document``
+    (files of one JSON document or of a sequence of them, each over any number of lines).
 
     Every file counts; the texts are looked at on the executors.
     """
@@ -81,7 +83,9 @@ def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines"
     reader = spark.read.option("recursiveFileLookup", "true")
     if fmt == "csv":
         return reader.options(header="true", inferSchema="true").csv(path).schema
-    return reader.option("multiLine", str(layout != "lines").lower()).option("inferTimestamp", "true").json(path).schema
+    if layout == "document":  # a file without the mark is one record, whatever its lines
+        reader = reader.option("lineSep", RECORD_START)
+    return reader.option("multiLine", str(layout == "array").lower()).option("inferTimestamp", "true").json(path).schema
 
 
 def discover(spark: SparkSession, root: str) -> DataFrame:

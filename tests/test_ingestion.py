@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.plans.catalog import discover
 from lakeline.plans.consolidation import consolidate
 from lakeline.plans.ingest import ingest_api, ingest_api_with_retries
 from lakeline.schemas import PURCHASES, Source
-from lakeline.sources.files import read_table
+from lakeline.sources.files import read_source, read_table
 from lakeline.sources.http import Response, fetch
 from lakeline.streaming.jobs import ingest_new_files
 from tests.test_readers_writers import HEADER, write
@@ -94,6 +95,16 @@ def test_requests_of_one_partition_are_spread(spark):
     assert tasks.count() > 1
 
 
+def test_landing_file_with_a_sequence_of_texts(spark, tmp):
+    """Made-up payloads over several lines, cut off or empty share a file, and each is read as it is."""
+    bodies = ['{\n "cep": "1"\n}', '{"cep": "2', "", '{"cep": "3", "late": 1}', "[1]\n\n"]
+    write(f"{tmp}/raw/landing/a", "many.json", "".join(f"\x1e{b}\n" for b in bodies))
+    write(f"{tmp}/raw/landing/a", "one.json", '{\n "cep": "4"\n}\n')
+    rows = read_source(spark, Source("lookups", "landing", f"{tmp}/raw/landing")).collect()
+    assert {r.landing_key: r.body for r in rows} == {f"many.json#{i}": f"{b}\n" for i, b in enumerate(bodies, 1)} | {"one.json": '{\n "cep": "4"\n}\n'}
+    assert {("json:document", "cep"), ("json:document", "late")} <= {(r.format, r.column) for r in discover(spark, f"{tmp}/raw").collect()}
+
+
 def test_missing_landing_location_fails_before_fetching(spark):
     calls = []
 
