@@ -1,8 +1,9 @@
 """Exact top-k search by inner product over integer vectors.
 
 The covariance of all vectors gives a rotation that gathers most of their length in the first
-dimensions.  Vectors are range-sorted by descending length and packed into blocks.  Blocks of
-queries meet blocks of vectors in that order, so the k-th best score of each query rises early:
+dimensions.  Vectors are range-sorted by descending length, packed into blocks and dealt to lanes.
+A task holds the blocks of one lane, of bounded size, while all queries pass by.  Each block of
+queries meets the blocks in that order, so the k-th best score of each query rises early:
 
 - a run ends once the query's length times the longest remaining vector cannot reach that score;
 - else the rotated first dimensions give a partial sum, and by Cauchy-Schwarz the rest adds at most
@@ -26,6 +27,8 @@ from lakeline.config import ship_package
 
 #: Vectors packed into one row, and queries compared with them at a time.
 BLOCK = 2048
+#: Bytes of vectors that a task holds.
+LANE_BYTES = 64 << 20
 
 
 def integer_vectors(rows: DataFrame, scale: int = 1024, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -58,11 +61,12 @@ def rotation(vectors: DataFrame, dims: int) -> np.ndarray:
     return np.linalg.eigh(total.reshape(dims, dims))[1][:, ::-1]
 
 
-def _pack(vectors: DataFrame, parts: int) -> DataFrame:
-    """Blocks of vectors by descending length: lane, longest, ids and v.
+def _pack(vectors: DataFrame, is_query: Column, parts: int) -> DataFrame:
+    """Blocks of vectors by descending length: lane, asks, longest, ids and v.
 
     Blocks are dealt to ``parts`` lanes in turn, so every lane holds vectors of all lengths and raises
-    the scores to beat with its first blocks.
+    the scores to beat with its first blocks.  The queries of a block follow it as a row of their own,
+    with ``asks`` true, and go to every lane.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = TaskContext.get().partitionId()
@@ -70,14 +74,18 @@ def _pack(vectors: DataFrame, parts: int) -> DataFrame:
             for i in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(i, BLOCK)
                 lane = (lane + 1) % parts
-                yield pa.RecordBatch.from_pydict({
-                    "lane": pa.array([lane], pa.int32()), "longest": [block.column("length")[0].as_py()],
-                    "ids": [block.column("id").to_numpy().astype("<i8").tobytes()], "v": [matrix(block.column("v")).astype("<f8").tobytes()]})
+                for asks, rows in ((False, block), (True, block.filter(block.column("asks")))):
+                    if rows.num_rows:
+                        yield pa.RecordBatch.from_pydict({
+                            "lane": pa.array([lane], pa.int32()), "asks": [asks], "longest": [rows.column("length")[0].as_py()],
+                            "ids": [rows.column("id").to_numpy().astype("<i8").tobytes()], "v": [matrix(rows.column("v")).astype("<f8").tobytes()]})
 
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    ordered = (vectors.withColumn("length", length).repartitionByRange(parts, F.desc("length"), "id")
-               .sortWithinPartitions(F.desc("length"), "id"))
-    return ordered.mapInArrow(run, "lane int, longest double, ids binary, v binary")
+    ordered = (vectors.select("id", "v", length.alias("length"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+               .repartitionByRange(parts, F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id"))
+    every = F.when(F.col("asks"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array("lane"))
+    return (ordered.mapInArrow(run, "lane int, asks boolean, longest double, ids binary, v binary")
+            .withColumn("lane", F.explode(every)))
 
 
 def _exact(q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -116,7 +124,8 @@ class Best:
         if k == 0:
             return
         floor = self.least
-        if scores.shape[1] > self.k:  # one place more, as the query itself may be among them
+        if scores.shape[1] > self.k and np.count_nonzero(scores >= floor[:, None]) > self.k * len(scores):
+            # One place more, as the query itself may be among them.
             own = np.partition(scores, -(k + 1), axis=1)[:, -(k + 1)]
             floor = np.maximum(floor, own)
         row, column = np.nonzero((scores >= floor[:, None]) & other)
@@ -139,38 +148,40 @@ def top_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 10, part
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = None
-    sizes = vectors.groupBy(F.size("v").alias("dims")).agg(F.count_if(is_query).alias("queries")).collect()
-    for dims, queries in sizes or [(1, 0)]:
+    sizes = vectors.groupBy(F.size("v").alias("dims")).count().collect()
+    for dims, total in sizes or [(1, 0)]:
         same = vectors.where(F.size("v") == dims)
         turn = rotation(same, dims)
-        groups = -(-queries // BLOCK)
-        asked = (same.where(is_query).groupBy(F.pmod(F.xxhash64("id"), F.lit(max(groups, 1))).cast("int").alias("group"))
-                 .agg(F.collect_list("id").alias("query_ids"), F.flatten(F.collect_list("v")).alias("q"))
-                 .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-        blocks = _pack(same, parts).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))))
+        lanes = parts or max(spark.sparkContext.defaultParallelism, total * dims * 8 // LANE_BYTES + 1)
 
         def run(batches: Iterator[pa.RecordBatch], dims: int = dims, turn: np.ndarray = turn) -> Iterator[pa.RecordBatch]:
-            best: dict[int, Best] = {}
+            blocks, waiting, size = [], [], 0
+
+            def search() -> pa.RecordBatch:
+                ids, q = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                best = Best(ids, q, turn, k)
+                for block in blocks:
+                    best.add(*block)
+                row, found, score = best.found
+                return pa.RecordBatch.from_pydict({"query_id": ids[row], "vec_id": found, "score": score})
+
             for batch in batches:
-                for i in range(batch.num_rows):
-                    group = batch.column("group")[i].as_py()
-                    if group not in best:
-                        yield from results(best)
-                        best = {group: Best(batch.column("query_ids")[i].values.to_numpy(),
-                                            batch.column("q")[i].values.to_numpy().reshape(-1, dims), turn, k)}
-                    best[group].add(np.frombuffer(batch.column("ids")[i].as_py(), "<i8"),
-                                    np.frombuffer(batch.column("v")[i].as_py(), "<f8").reshape(-1, dims), batch.column("longest")[i].as_py())
-            yield from results(best)
-
-        def results(best: dict[int, Best]) -> Iterator[pa.RecordBatch]:
-            for b in best.values():
-                row, found, score = b.found
-                yield pa.RecordBatch.from_pydict({"query_id": b.ids[row], "vec_id": found, "score": score})
-
-        met = blocks.join(asked, ["group", "lane"]).sortWithinPartitions("group", F.desc("longest"))
-        found = met.mapInArrow(run, "query_id long, vec_id long, score long")
+                for row in batch.to_pylist():
+                    ids, v = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["v"], "<f8").reshape(-1, dims)
+                    if not row["asks"]:
+                        blocks.append((ids, v, row["longest"]))
+                        continue
+                    waiting.append((ids, v))
+                    size += len(ids)
+                    if size >= BLOCK:
+                        yield search()
+                        waiting, size = [], 0
+            if waiting:
+                yield search()
+
+        dealt = _pack(same, is_query, lanes).repartitionById(lanes, "lane").sortWithinPartitions("asks", F.desc("longest"))
+        found = dealt.mapInArrow(run, "query_id long, vec_id long, score long")
         out = found if out is None else out.unionByName(found)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

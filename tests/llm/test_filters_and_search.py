@@ -162,3 +162,11 @@ def test_quality_without_labels_keeps_texts(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     classifier = site_quality.train(docs, labels, F.col("quality") == 1)
     assert [r.kept for r in site_quality.judge_documents(docs, classifier).collect()] == [True, True]
+
+
+def test_vectors_are_sent_once_however_many_queries_there_are(spark, monkeypatch):
+    monkeypatch.setattr(inner_product_search, "BLOCK", 16)
+    vectors = spark.range(200).selectExpr("id", "array(double(id), 1D) AS v")
+    rows = inner_product_search._pack(vectors, F.col("id") % 2 == 0, 3).collect()
+    sent = [len(r.ids) // 8 for r in rows if not r.asks]
+    assert sum(sent) == 200 and sum(len(r.ids) // 8 for r in rows if r.asks) == 3 * 100
