@@ -1,7 +1,6 @@
 """Consolidation: raw sources to processed Parquet snapshots plus one run-log row per run.
 
-Each source is read with its declared layout and schema, checked for emptiness with a short
-``isEmpty`` probe, tagged with lineage and written as a new version of its table (see
+Each source is read with its declared layout and schema, checked for emptiness by its first row, tagged with lineage and written as a new version of its table (see
 ``write_snapshot``), which also yields its row count.  Sources are independent: a source that is
 missing or empty counts 0 and keeps its previous output; a source that fails marks the run
 ``PARTIAL`` and keeps its previous output as well.  Lookup payloads that are not one JSON object
@@ -17,7 +16,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.plans.lookups import parse_payloads
+from lakeline.config import small_files
+from lakeline.plans.lookups import parse_payloads, quarantined
 from lakeline.schemas import LOOKUPS, RUN_LOG, Source, with_lineage
 from lakeline.sinks.writers import append_run_log, tag_lineage, write_snapshot
 from lakeline.sources.files import read_or_empty, read_table
@@ -47,14 +47,14 @@ def consolidate_source(spark: SparkSession, source: Source, table_path: str, run
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processed_at").parquet(quarantine_path))
 
     try:
-        if df.isEmpty():
+        if not df.take(1):  # isEmpty would open every file
             return out
         set_aside = divert if quarantine_path else None
         if source.fmt == "landing":
             rows = tag_lineage(parse_payloads(df), source.name, run_ts)
             out.rows = write_snapshot(
                 spark, rows, table_path, keep_history, F.col("reason").isNull(), LOOKUP_TABLE_COLUMNS,
-                set_aside and (lambda bad: set_aside(bad.select("landing_key", "body", "landed_at", "reason", "processed_at"))))
+                set_aside and (lambda _: set_aside(tag_lineage(quarantined(df), source.name, run_ts).drop("source"))))
         elif source.set_aside:
             rows = tag_lineage(df, source.name, run_ts)
             out.rows = write_snapshot(spark, rows, table_path, keep_history, F.col("bad_text").isNull(),
@@ -76,9 +76,10 @@ def consolidate(spark: SparkSession, job_name: str, sources: list[Source], proce
     returned) when every source is empty without error.
     """
     root = processed_root.rstrip("/")
-    outcomes = [consolidate_source(spark, s, f"{root}/{s.name}", run_ts, keep_history,
-                                   quarantine_path=f"{root}/quarantine/{s.name}")
-                for s in sources]
+    with small_files(spark):
+        outcomes = [consolidate_source(spark, s, f"{root}/{s.name}", run_ts, keep_history,
+                                       quarantine_path=f"{root}/quarantine/{s.name}")
+                    for s in sources]
     if all(o.rows == 0 and o.error is None for o in outcomes):
         return spark.createDataFrame([], RUN_LOG)
     status = "PARTIAL" if any(o.error for o in outcomes) else "SUCCESS"

@@ -220,3 +220,13 @@ def test_source_of_unreadable_rows_only_keeps_the_old_table(spark, tmp):
     run(spark, tmp, T2, sources=[source])
     assert read_table(spark, f"{tmp}/out/purchases").count() == 1
     assert spark.read.parquet(f"{tmp}/out/quarantine/purchases").count() == 1
+
+
+def test_small_files_share_tasks(spark, tmp):
+    for i in range(150):
+        write(f"{tmp}/raw/purchases", f"{i:03}.csv", HEADER + f"{i},1,p,0.10,2024-01-31,00420001,f{i},2024-02-01T00:00:00\n")
+    run(spark, tmp, T1, sources=default_sources(f"{tmp}/raw")[:1])
+    table = read_table(spark, f"{tmp}/out/purchases")
+    assert table.count() == 150
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
