@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from lakeline.config import list_dirs, list_files
+from lakeline.config import list_dirs, list_files, small_files
 from lakeline.functions.json import object_fields
 from lakeline.sources.files import RECORD_START
 from lakeline.versions import table_path
@@ -77,15 +77,22 @@ def _datasets(spark: SparkSession, root: str) -> list[str]:
 
 
 def infer_schema(spark: SparkSession, path: str, fmt: str, layout: str = "lines") -> StructType:
-    """Schema inferred by Spark's readers from every file; for Parquet this reads the footers only."""
+    """Schema inferred by Spark's readers from every file; for Parquet this reads the footers only.
+
+    Files of JSON arrays are read as text first; from their folder, the reader would take in all of them in
+    one task.
+    """
     if fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(path).schema
     reader = spark.read.option("recursiveFileLookup", "true")
     if fmt == "csv":
         return reader.options(header="true", inferSchema="true").csv(path).schema
+    if layout == "array":
+        files = reader.text(path, wholetext=True).select(F.regexp_replace("value", r"\A\uFEFF", ""))
+        return spark.read.option("inferTimestamp", "true").json(files.rdd.map(lambda row: row[0])).schema
     if layout == "document":  # a file without the mark is one record, whatever its lines
         reader = reader.option("lineSep", RECORD_START)
-    return reader.option("multiLine", str(layout == "array").lower()).option("inferTimestamp", "true").json(path).schema
+    return reader.option("inferTimestamp", "true").json(path).schema
 
 
 def discover(spark: SparkSession, root: str) -> DataFrame:
@@ -94,11 +101,12 @@ def discover(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     for dataset in _datasets(spark, base):
         path = table_path(spark, dataset)
-        kind = _dataset_format(spark, path)
-        if kind is None:
-            continue
-        fmt, layout = kind
-        schema = infer_schema(spark, path, fmt, layout)
+        with small_files(spark):
+            kind = _dataset_format(spark, path)
+            if kind is None:
+                continue
+            fmt, layout = kind
+            schema = infer_schema(spark, path, fmt, layout)
         rel = dataset[len(base) + 1:]
         label = f"{fmt}:{layout}" if layout else fmt
         rows.extend((rel, label, f.name, f.dataType.simpleString()) for f in schema.fields)

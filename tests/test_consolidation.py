@@ -230,3 +230,18 @@ def test_small_files_share_tasks(spark, tmp):
     assert table.count() == 150
     assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_array_files_are_inferred_in_several_tasks(spark, tmp):
+    # Made-up records; the first file starts with a byte-order mark.
+    for i in range(40):
+        write(f"{tmp}/raw/shoppers", f"{i:02}.json", ("" if i else "\ufeff") + f'[\n {{"id": {i}, "day": "2024-01-31"}},\n {{"c{i % 3}": 1.5}}\n]\n')
+    tasks = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("infer-arrays", "schema of array files")
+    try:
+        schema = catalog.infer_schema(spark, f"{tmp}/raw/shoppers", "json", "array")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {f.name: f.dataType.simpleString() for f in schema} == {"c0": "double", "c1": "double", "c2": "double", "day": "timestamp", "id": "bigint"}
+    stages = [tasks.getStageInfo(s) for j in tasks.getJobIdsForGroup("infer-arrays") for s in tasks.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) > 1
