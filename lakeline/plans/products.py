@@ -31,18 +31,20 @@ def bought_together(purchases: DataFrame, least_customers: int = 2, basket_part:
 
     A customer's purchases first shrink to the distinct products, so an account with a tenth of all sales
     is no larger than the catalogue.  Where that is still many, the second product of its pairs is dealt
-    to parts of about ``basket_part`` products, which are paired in different tasks.
+    to parts of about ``basket_part`` products, which are paired in different tasks.  Products with fewer than
+    ``least_customers`` buyers are in no such pair and are left out of the baskets.
     """
     forms = clean_forms(purchases, "product").select("product", "folded")
     bought = (purchases.where("customer_id IS NOT NULL AND product IS NOT NULL").select("customer_id", "product").distinct()
               .join(forms, "product").select("customer_id", F.col("folded").alias("product")).distinct())
-    parts = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / basket_part).cast("int").alias("parts"))
-    baskets = bought.join(parts, "customer_id")
+    buyers = bought.groupBy("product").agg(F.count("*").alias("n"))
+    shared = bought.join(buyers.where(F.col("n") >= least_customers), "product", "left_semi")
+    parts = shared.groupBy("customer_id").agg(F.ceil(F.count("*") / basket_part).cast("int").alias("parts"))
+    baskets = shared.join(parts, "customer_id")
     first = baskets.select("customer_id", F.col("product").alias("product_a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     second = baskets.select("customer_id", F.col("product").alias("product_b"), F.pmod(F.xxhash64("product"), F.col("parts")).cast("int").alias("part"))
     pairs = (first.join(second, ["customer_id", "part"]).where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_customers))
-    buyers = bought.groupBy("product").agg(F.count("*").alias("n"))
     customers = bought.select(F.count_distinct("customer_id")).scalar()
     return (pairs.join(buyers.select(F.col("product").alias("product_a"), F.col("n").alias("n_a")), "product_a")
             .join(buyers.select(F.col("product").alias("product_b"), F.col("n").alias("n_b")), "product_b")

@@ -55,3 +55,9 @@ def test_stale_period_over_several_months(spark):
     at = [row[1] for row in log]
     assert got == [("j", "purchases", at[0], at[0], 1, None, at[1]), ("j", "purchases", at[2], at[21], 20, at[1], at[22]),
                    ("j", "purchases", at[23], at[23], 1, at[22], None)]
+
+
+def test_products_of_one_buyer_are_in_no_pair_but_their_buyers_count(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (1, "only one buyer"), (3, "the same here")]
+    got = products.bought_together(spark.createDataFrame(rows, "customer_id long, product string"), basket_part=1).collect()
+    assert [tuple(r) for r in got] == [("a", "b", 2, 2, 2, 1.5)]
