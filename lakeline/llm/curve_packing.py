@@ -43,7 +43,8 @@ class Tokenizer(dict):
 
     Such a tokenizer starts a new unit at every space before a word and at every line end, so a text's
     ids are those of its words, each with the space before it, and of its line ends.  Texts with longer
-    gaps or with special tokens in them are given to the library whole.
+    gaps or with special tokens in them are given to the library whole.  When more than ``keep_words`` are
+    remembered, only those that came up again stay.
     """
 
     def __init__(self, definition: str, keep_words: int = 200_000):
@@ -52,7 +53,7 @@ class Tokenizer(dict):
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.line_end = self.library.encode("\n", add_special_tokens=False).ids
-        self.keep_words = keep_words
+        self.keep_words, self.again = keep_words, set()
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -75,11 +76,16 @@ class Tokenizer(dict):
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them without added special tokens."""
         if len(self) > self.keep_words:
+            kept = {w: self[w] for w in self.again} if 2 * len(self.again) < self.keep_words else {}
             self.clear()
+            self.update(kept)
+            self.again = set()
         split = [[t] if BARE in t or LONG_GAP.search(t) or any(s in t for s in self.special)
                  else t.replace("\n", f" {BARE}\n {BARE}").split(" ") for t in texts]
         heads = self._library_ids([words[0] for words in split])
-        self.learn(list({w for words in split for w in words[1:] if w not in self}))
+        used = {w for words in split for w in words[1:]}
+        self.again |= used & self.keys()
+        self.learn(list(used - self.keys()))
         return [np.frombuffer(head + b"".join(map(self.__getitem__, words[1:])), "<u4") for head, words in zip(heads, split, strict=True)]
 
 

@@ -81,3 +81,13 @@ def test_curve_visits_neighbouring_cells():
     keys = curve_packing.hilbert_key(cells, levels=3)
     assert sorted(keys) == list(range(len(cells)))
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_words_that_come_up_again_stay_remembered():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        tokenizer = curve_packing.Tokenizer(f.read(), keep_words=10)
+    tokenizer.encode_all(["x the cat"])
+    tokenizer.encode_all(["x the " + " ".join(f"w{i}" for i in range(20))])
+    got = tokenizer.encode_all(["x dog"])
+    assert set(tokenizer) == {"the", "dog"}
+    assert got[0].tolist() == tokenizer.library.encode("x dog", add_special_tokens=False).ids
