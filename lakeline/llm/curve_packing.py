@@ -11,7 +11,6 @@ sequences whose lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import os
-import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +27,8 @@ from lakeline.config import ship_package
 from lakeline.llm.text import find_words, slices
 
 #: Runs of white space that byte-level tokenizers may keep in one piece.
-LONG_GAP = re.compile(r"\s\s\s|\s\s\Z")
+SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+LONG_GAP = rf"{SPACE}{{3}}|{SPACE}{{2}}\z"
 #: Marks a word that has no space before it; texts that hold it are not split.
 BARE = "\0"
 DIMS, LEVELS = 4, 10
@@ -38,55 +38,103 @@ TIE_BITS = 62 - DIMS * LEVELS
 RANGE_BYTES, SAMPLE = 128 << 20, 20_000
 
 
-class Tokenizer(dict):
+class Tokenizer:
     """A byte-level BPE tokenizer of the tokenizers library that remembers the ids of recent words.
 
     Such a tokenizer starts a new unit at every space before a word and at every line end, so a text's
     ids are those of its words, each with the space before it, and of its line ends.  Texts with longer
-    gaps or with special tokens in them are given to the library whole.  When more than ``keep_words`` are
-    remembered, only those that came up again stay.
+    gaps or with special tokens in them are given to the library whole.
+
+    Words and ids lie in flat arrays, about 40 bytes for a word.  When more than ``keep_words`` are
+    remembered, those that came up again most often stay, up to half as many.
     """
 
-    def __init__(self, definition: str, keep_words: int = 200_000):
-        super().__init__()
+    def __init__(self, definition: str, keep_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the unit of parallel work
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.special = [BARE, *(t.content for t in self.library.get_added_tokens_decoder().values())]
         self.line_end = self.library.encode("\n", add_special_tokens=False).ids
-        self.keep_words, self.again = keep_words, set()
+        self.keep_words = keep_words
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words."""
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.size, self.again = np.empty(0, "<u4"), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.words.to_pylist())
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def __getitem__(self, word: str) -> np.ndarray:
+        at = self.words.index(word).as_py()
+        if at < 0:
+            raise KeyError(word)
+        return self.ids[self.size[:at].sum() :][: self.size[at]]
+
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of words.  They go to the library as the lines of one text, which costs far less than a text each.
+        """Remember the ids of words.  They go to the library as the lines of few texts, which costs far less than a text each.
 
-        Its ids are cut at the line ends.  A word that ends in white space would merge with its line end, and an
-        empty one would merge the line ends around it, so these go alone.
+        The ids are cut at the line ends.  White space at either end of a word could merge with a line end, and
+        an empty word would merge the line ends around it, so these words go alone.
         """
-        texts = [w[1:] if w[:1] == BARE else " " + w for w in words]
-        alone = [i for i, t in enumerate(texts) if len(self.line_end) != 1 or not t[-1:].strip()]
-        self.update(zip([words[i] for i in alone], self._library_ids([texts[i] for i in alone]), strict=True))
-        lines = [i for i, t in enumerate(texts) if len(self.line_end) == 1 and t[-1:].strip()]
-        ids = self._library_ids(["\n".join([texts[i] for i in lines] + [""])])[0]
-        ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
-        starts = [0, *(ends + 4).tolist()]
-        self.update((words[i], ids[a:b]) for i, a, b in zip(lines, starts[:-1], ends.tolist(), strict=True))
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        bare = [w[1:] if w[:1] == BARE else w for w in words]
+        inner = np.array([len(self.line_end) == 1 and 0 < len(t) == len(t.strip()) for t in bare], bool)
+        texts = [t if w[:1] == BARE else " " + w for w, t in zip(words, bare, strict=True)]
+        lines, alone = np.flatnonzero(inner), np.flatnonzero(~inner)
+        parts = ["\n".join([texts[i] for i in lines[a : a + 300]] + [""]) for a in range(0, len(lines), 300)]
+        ids = np.concatenate([np.empty(0, "<u4"), *self._library_ids(parts)])
+        ends = np.flatnonzero(ids == self.line_end[0])
+        if len(ends) != len(lines):
+            raise ValueError("this tokenizer joins line ends with the words beside them")
+        others = self._library_ids([texts[i] for i in alone])
+        self.words = pa.concat_arrays([self.words, pa.array([words[i] for i in [*lines, *alone]], pa.large_string())])
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends), *others])
+        self.size = np.concatenate([self.size, np.diff(ends, prepend=-1) - 1, [len(o) for o in others]]).astype(np.int32)
+        self.again = np.append(self.again, np.zeros(len(words), np.int32))
+
+    def _forget(self) -> None:
+        """Keep the words that came up again most often."""
+        order = np.argsort(-self.again, kind="stable")[: self.keep_words // 2]
+        kept = np.zeros(len(self.again), bool)
+        kept[order[self.again[order] > 0]] = True
+        self.words, self.ids = self.words.filter(pa.array(kept)), self.ids[np.repeat(kept, self.size)]
+        self.size, self.again = self.size[kept], np.zeros(kept.sum(), np.int32)
+
+    def encode_all(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them without added special tokens."""
-        if len(self) > self.keep_words:
-            kept = {w: self[w] for w in self.again} if 2 * len(self.again) < self.keep_words else {}
-            self.clear()
-            self.update(kept)
-            self.again = set()
-        split = [[t] if BARE in t or LONG_GAP.search(t) or any(s in t for s in self.special)
-                 else t.replace("\n", f" {BARE}\n {BARE}").split(" ") for t in texts]
-        heads = self._library_ids([words[0] for words in split])
-        used = {w for words in split for w in words[1:]}
-        self.again |= used & self.keys()
-        self.learn(list(used - self.keys()))
-        return [np.frombuffer(head + b"".join(map(self.__getitem__, words[1:])), "<u4") for head, words in zip(heads, split, strict=True)]
+        if len(self.words) > self.keep_words:
+            self._forget()
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts)).cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring_regex(texts, LONG_GAP)
+        for mark in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, mark))
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), "\n", f" {BARE}\n {BARE}"), " ")
+        words, count = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        # The first word of a text has no space before it.
+        first = np.zeros(len(words), bool)
+        first[np.cumsum(count) - count] = True
+        heads = self._library_ids(pc.if_else(whole, texts, words.filter(pa.array(first))).to_pylist())
+
+        coded = words.filter(pa.array(~first)).dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=self.words)
+        unknown, known = coded.dictionary.filter(at.is_null()), len(self.words)
+        self.again[at.drop_null().to_numpy()] += 1
+        if len(unknown):
+            self.learn(unknown.to_pylist())
+            new = pc.index_in(unknown, value_set=self.words[known:]).to_numpy().astype(np.int32) + known
+            at = pc.replace_with_mask(at, at.is_null(), pa.array(new))
+        word = at.to_numpy()[coded.indices.to_numpy()]
+
+        # Where each word's ids begin among those remembered, less where they go in the result.
+        size = self.size[word].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(size)])
+        begin = np.cumsum(self.size, dtype=np.int64) - self.size
+        ids = self.ids[np.repeat(begin[word] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(count - 1)])]
+        return [np.concatenate([head, ids[a:b]]) for head, a, b in zip(heads, bounds[:-1], bounds[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -190,12 +238,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
         return (curve_keys(batch.column("text")) << TIE_BITS) | batch.column("tie").to_numpy(zero_copy_only=False)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             size = pc.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(places(batch)), size, pa.array(np.full(len(size), share))], ["place", "size", "share"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             at = places(batch)
             part = np.searchsorted(bounds, at).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text"), pa.array(at), pa.array(part)], ["key", "text", "place", "part"])
@@ -210,10 +258,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], fields)
 
         key_type = None
-        for batch in slices(batches, limit=1 << 20):
+        for batch in slices(batches):
             key_type = batch.column("key").type
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc, ids in zip(batch.column("key").to_pylist(), tokenizer.encode_all(texts), strict=True):
+            for doc, ids in zip(batch.column("key").to_pylist(), tokenizer.encode_all(batch.column("text")), strict=True):
                 layout.add(doc, np.append(ids, np.uint32(end_id)))
             yield rows([length] * (layout.size // length), key_type)
         if layout.size:

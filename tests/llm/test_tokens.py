@@ -91,3 +91,23 @@ def test_words_that_come_up_again_stay_remembered():
     got = tokenizer.encode_all(["x dog"])
     assert set(tokenizer) == {"the", "dog"}
     assert got[0].tolist() == tokenizer.library.encode("x dog", add_special_tokens=False).ids
+
+
+def test_the_most_used_words_stay_when_too_many_came_up_again():
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        tokenizer = curve_packing.Tokenizer(f.read(), keep_words=4)
+    for text in ("x a b c", "x a b c", "x a b", "x d e", "x"):
+        tokenizer.encode_all([text])
+    assert set(tokenizer) == {"a", "b"}
+
+
+def test_white_space_of_every_kind_beside_words():
+    """Made-up texts of odd white space, marks and letters."""
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        tokenizer = curve_packing.Tokenizer(f.read(), keep_words=500)
+    parts = np.array(["a", "B", "ü", "'s", "12", ",", " ", " ", "\n", "\t", "\r", "\u00a0", "\x0b", "\x1c", "\x85", "\u3000", "\u200b", "日本", "\0"])
+    picks = np.random.default_rng(3).integers(0, len(parts), (4000, 9))
+    for rows in np.split(picks, 8):
+        texts = ["".join(parts[row]) for row in rows]
+        expected = [e.ids for e in tokenizer.library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in tokenizer.encode_all(texts)] == expected
