@@ -28,13 +28,15 @@ def parse_payloads(payloads: DataFrame, with_other_fields: bool = True) -> DataF
 
     ``reason`` is null for a body that is one JSON object, else ``not_json`` or ``not_object``.
     The typed record columns are null when the body is not an object.  The parse runs in one
-    projection and is expanded with ``inline``: filters on the outcome then stay above the
-    expansion instead of being pushed down as further copies of the parse.
+    projection and is expanded with ``inline``: columns made from its outcome, and filters on them, then
+    stay above the expansion instead of holding further copies of the parse.
     """
+    keep = ["landing_key", "landed_at", "body"]
     v = json_value(F.col("body"))
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    outcome = F.struct(v.isNotNull().alias("_is_json"), F.try_variant_get(v, "$", "map<string,variant>").alias("_fields"))
+    fields = F.col("_fields")
     parts = [
-        F.when(v.isNull(), F.lit("not_json")).when(fields.isNull(), F.lit("not_object")).alias("reason"),
+        F.when(~F.col("_is_json"), F.lit("not_json")).when(fields.isNull(), F.lit("not_object")).alias("reason"),
         field_text(fields, "cep").alias("postal_code"),
         field_text(fields, "city").alias("city"),
         field_text(fields, "state").alias("state"),
@@ -45,9 +47,9 @@ def parse_payloads(payloads: DataFrame, with_other_fields: bool = True) -> DataF
         parts.append(other_fields(fields, KNOWN_FIELDS).alias("other_fields"))
     else:
         parts.append(F.lit(None).cast("map<string,string>").alias("other_fields"))
-    keep = ["landing_key", "landed_at", "body"]
-    return (payloads.select(*keep, F.struct(*parts).alias("_parsed"))
-            .select(*keep, F.inline(F.array(F.col("_parsed")))))
+    return (payloads.select(*keep, outcome.alias("_outcome"))
+            .select(*keep, F.inline(F.array(F.col("_outcome"))))
+            .select(*keep, *parts))
 
 
 def lookup_records(payloads: DataFrame, keep_body: bool = False, with_other_fields: bool = True) -> DataFrame:

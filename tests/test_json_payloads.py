@@ -62,3 +62,11 @@ def test_stamp_keeps_fields_and_accents(spark):
     text = df.select(stamp_fields(object_fields(F.col("body")), F.lit("2024-02-03T04:05:06.000007")).alias("s")).first().s
     assert "\n" not in text and "São" in text
     assert json.loads(text) == {"cep": "1", "city": "São", "fetched_at": "2024-02-03T04:05:06.000007", "x": {"y": None}}
+
+
+def test_open_fields_do_not_parse_the_body_again(spark):
+    def parses(with_other_fields):
+        plan = parse_payloads(payloads(spark), with_other_fields)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("end-of-body")
+
+    assert 0 < parses(True) == parses(False)
